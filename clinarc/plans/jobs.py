@@ -90,7 +90,10 @@ def fact_encounters(spark, source_dir):
 
 
 def fact_encounters_previous_anchor(spark, source_dir):
-    return model(spark, source_dir).fact_encounters("previous")
+    return model(spark, source_dir).fact_encounters("previous").select(
+        "encounter_id", "patient_id", "organization_id", "encounter_class", "start_at", "start_date",
+        "days_between_encounters", "past_encounter_number",
+    )
 
 
 def fact_conditions(spark, source_dir):
