@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinarc.plans import reports
+from clinarc.plans import checks, reports
 from clinarc.plans.model import Model, folder_reader
 from clinarc.session import new_run_folder, prepare
+from clinarc.sources.raw import ENTITIES
 from clinarc.sources.store import TableStore
 
 
@@ -163,3 +164,35 @@ def patient_preview(spark, source_dir):
 
 def monthly_preview(spark, source_dir):
     return reports.monthly_preview(model(spark, source_dir).encounters_by_month())
+
+
+def band_dropped_facts(spark, source_dir):
+    m = model(spark, source_dir)
+    latest = {e: m.latest(e) for e in ("encounters", "conditions", "medications")}
+    return reports.band_dropped_facts(latest, m.current_patients())
+
+
+def raw_batch_row_counts(spark, source_dir):
+    m = model(spark, source_dir)
+    return reports.raw_batch_row_counts({e: m.raw(e) for e in ENTITIES})
+
+
+# Data checks.
+def check_staged_not_null(spark, source_dir):
+    return checks.staged_not_null(model(spark, source_dir))
+
+
+def check_version_uniqueness(spark, source_dir):
+    return checks.version_uniqueness(model(spark, source_dir))
+
+
+def check_date_formats(spark, source_dir):
+    return checks.date_formats(model(spark, source_dir))
+
+
+def check_current_key_uniqueness(spark, source_dir):
+    return checks.current_key_uniqueness(model(spark, source_dir))
+
+
+def quality_report(spark, source_dir):
+    return checks.quality_report(model(spark, source_dir, materialize=True))

@@ -17,7 +17,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from clinarc.plans import current, marts
-from clinarc.plans.staging import stage
+from clinarc.operators.incremental import latest_per_key
+from clinarc.plans.staging import STAGED_KEYS, stage
 from clinarc.sources.raw import read_raw, read_raw_table
 from clinarc.sources.store import TableStore
 
@@ -61,6 +62,10 @@ class Model:
     def staged(self, entity: str) -> DataFrame:
         return self._get(f"staged_{entity}", lambda: stage(self.raw(entity), entity))
 
+    def latest(self, entity: str) -> DataFrame:
+        """Newest staged version per key, before any enrichment."""
+        return self._get(f"latest_{entity}", lambda: latest_per_key(self.staged(entity), STAGED_KEYS[entity]))
+
     # Current tables, in dependency order: patients before any fact.
     def current_patients(self) -> DataFrame:
         return self._get("current_patients", lambda: current.current_patients(self.staged("patients")))

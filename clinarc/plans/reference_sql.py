@@ -298,3 +298,71 @@ RAW_BATCH_ROW_COUNTS = "\nUNION ALL\n".join(
     f"CAST(count(DISTINCT ({k})) AS BIGINT) AS distinct_keys FROM raw_{e} GROUP BY ingested_at"
     for e, k in _RAW_KEYS.items()
 )
+
+BAND_DROPPED_FACTS = "\nUNION ALL\n".join(
+    f"""
+SELECT '{entity}' AS entity, reason, CAST(count(*) AS BIGINT) AS rows FROM (
+  SELECT CASE WHEN p.patient_id IS NULL THEN 'unknown_patient'
+              WHEN {_age('p.birth_date', 'f.' + start)} IS NULL THEN 'no_age'
+              ELSE 'out_of_range' END AS reason
+  FROM ({latest}) f LEFT JOIN ({CURRENT_PATIENTS}) p ON f.patient_id = p.patient_id
+  WHERE NOT EXISTS (SELECT 1 FROM {_BANDS} WHERE bands.min_age < {_age('p.birth_date', 'f.' + start)}
+                    AND {_age('p.birth_date', 'f.' + start)} <= bands.max_age)
+) GROUP BY reason
+"""
+    for entity, latest, start in [
+        ("encounters", _LATEST_ENCOUNTERS, "start_at"),
+        ("conditions", _LATEST_CONDITIONS, "start_date"),
+        ("medications", _LATEST_MEDICATIONS, "start_at"),
+    ]
+)
+
+_NOT_NULL = {
+    "patients": (STAGED_PATIENTS, ["patient_id", "birth_date", "social_security_number", "first_name", "last_name"]),
+    "organizations": (STAGED_ORGANIZATIONS, ["organization_id", "name"]),
+    "providers": (STAGED_PROVIDERS, ["provider_id", "name"]),
+    "encounters": (STAGED_ENCOUNTERS, ["encounter_id"]),
+    "conditions": (STAGED_CONDITIONS, ["patient_id", "encounter_id", "condition_code", "start_date"]),
+    "medications": (STAGED_MEDICATIONS, ["patient_id", "encounter_id", "medication_code", "start_date"]),
+}
+
+CHECK_STAGED_NOT_NULL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS failures, "
+    f"count(*) FILTER (WHERE {c} IS NULL) = 0 AS passed FROM ({sql})"
+    for t, (sql, cols) in _NOT_NULL.items() for c in cols
+)
+
+_VERSION_KEYS = {
+    "patients": (STAGED_PATIENTS, "patient_id"),
+    "organizations": (STAGED_ORGANIZATIONS, "organization_id"),
+    "providers": (STAGED_PROVIDERS, "provider_id"),
+    "encounters": (STAGED_ENCOUNTERS, "encounter_id"),
+    "conditions": (STAGED_CONDITIONS, "encounter_id, condition_code"),
+    "medications": (STAGED_MEDICATIONS, "encounter_id, medication_code, start_at, stop_at, base_cost, dispenses"),
+}
+
+CHECK_VERSION_UNIQUENESS = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS violating_groups, "
+    f"CAST(coalesce(sum(n), 0) AS BIGINT) AS violating_rows, count(*) = 0 AS passed FROM ("
+    f"SELECT count(*) AS n FROM ({sql}) GROUP BY {keys}, ingested_at HAVING count(*) > 1)"
+    for t, (sql, keys) in _VERSION_KEYS.items()
+)
+
+_CHECK_DATE = r"[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])"
+_CHECK_INSTANT = _CHECK_DATE + r"T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z?"
+
+CHECK_DATE_FORMATS = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count(*) FILTER (WHERE {cond}) AS BIGINT) AS failures, "
+    f"count(*) FILTER (WHERE {cond}) = 0 AS passed FROM ({sql})"
+    for t, sql, c, shape, exempt in [
+        ("patients", STAGED_PATIENTS, "birth_date_string", _CHECK_DATE, False),
+        ("patients", STAGED_PATIENTS, "death_date_string", _CHECK_DATE, True),
+        ("encounters", STAGED_ENCOUNTERS, "start_at_string", _CHECK_INSTANT, False),
+        ("encounters", STAGED_ENCOUNTERS, "stop_at_string", _CHECK_INSTANT, True),
+        ("conditions", STAGED_CONDITIONS, "start_date_string", _CHECK_DATE, False),
+        ("conditions", STAGED_CONDITIONS, "stop_date_string", _CHECK_DATE, True),
+        ("medications", STAGED_MEDICATIONS, "start_at_string", _CHECK_INSTANT, False),
+        ("medications", STAGED_MEDICATIONS, "stop_at_string", _CHECK_INSTANT, True),
+    ]
+    for cond in [f"{c} IS NOT NULL AND NOT regexp_full_match({c}, '{shape}')" + (f" AND {c} <> ''" if exempt else "")]
+)

@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinarc.functions.bands import band_of
+from clinarc.functions.columns import age_years
 from clinarc.operators.encounter_gap import first_peer
+from clinarc.sources.raw import RAW_KEYS
 
 
 def top_medications(by_age_group: DataFrame, n: int = 200) -> DataFrame:
@@ -102,3 +105,54 @@ def patient_preview(staged: DataFrame, n: int = 8) -> DataFrame:
 def monthly_preview(by_month: DataFrame, n: int = 100) -> DataFrame:
     """A sample of up to n rows of the monthly mart."""
     return by_month.select("encounter_class", "encounter_month_timestamp", "encounter_count", "total_claim_cost").limit(n)
+
+
+# Start column of each fact, the instant its band is taken at.
+FACT_STARTS = {"encounters": "start_at", "conditions": "start_date", "medications": "start_at"}
+
+
+def band_dropped_facts(latest_by_entity: dict[str, DataFrame], patients: DataFrame) -> DataFrame:
+    """Counts of newest fact versions that get no age band, by entity and reason.
+
+    reason is 'unknown_patient' when no current patient has the fact's
+    patient_id, else 'no_age' when the start age is NULL, else
+    'out_of_range'.  Facts in a band, including the invalid band, are not
+    counted.
+    """
+    births = patients.select(
+        F.col("patient_id").alias("_pid"), F.col("birth_date").alias("_birth"), F.lit(True).alias("_known")
+    )
+    frames = []
+    for entity, latest in latest_by_entity.items():
+        start = FACT_STARTS[entity]
+        j = latest.select("patient_id", start).join(births, F.col("patient_id") == F.col("_pid"), "left")
+        j = j.withColumn("_age", age_years("_birth", start)).where(band_of("_age").isNull())
+        reason = (
+            F.when(F.col("_known").isNull(), F.lit("unknown_patient"))
+            .when(F.col("_age").isNull(), F.lit("no_age"))
+            .otherwise(F.lit("out_of_range"))
+        )
+        frames.append(
+            j.groupBy(F.lit(entity).alias("entity"), reason.alias("reason")).agg(F.count(F.lit(1)).alias("rows"))
+        )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def raw_batch_row_counts(raw_by_entity: dict[str, DataFrame], with_keys: bool = True) -> DataFrame:
+    """Rows (and distinct record keys) each batch brought, per entity.
+
+    Keys are compared on the raw text; NULL parts are values of their own.
+    """
+    frames = []
+    for entity, raw in raw_by_entity.items():
+        aggs = [F.count(F.lit(1)).alias("rows")]
+        if with_keys:
+            aggs.append(F.count_distinct(F.struct(*RAW_KEYS[entity])).alias("distinct_keys"))
+        frames.append(raw.groupBy(F.lit(entity).alias("entity"), "ingested_at").agg(*aggs))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

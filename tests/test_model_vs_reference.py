@@ -50,3 +50,27 @@ def test_matches_reference_odd(spark, odd, duck_odd, name):
     df = getattr(jobs, name)(spark, odd)
     cols = [c for c in df.columns if c not in DROP.get(name, [])]
     assert_same_rows(rows_of_spark(df, cols), rows_of_duck(duck_odd, CASES[name], cols))
+
+MORE = {
+    "band_dropped_facts": ref.BAND_DROPPED_FACTS,
+    "raw_batch_row_counts": ref.RAW_BATCH_ROW_COUNTS,
+    "check_staged_not_null": ref.CHECK_STAGED_NOT_NULL,
+    "check_version_uniqueness": ref.CHECK_VERSION_UNIQUENESS,
+    "check_date_formats": ref.CHECK_DATE_FORMATS,
+}
+
+
+@pytest.mark.parametrize("name", sorted(MORE))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_checks_match_reference(spark, name, scale):
+    from tests.conftest import data_dir, duck
+
+    folder = data_dir(scale)
+    df = getattr(jobs, name)(spark, folder)
+    assert_same_rows(rows_of_spark(df), rows_of_duck(duck(folder), MORE[name], df.columns))
+
+
+def test_current_keys_are_unique(spark, sf001):
+    rows = jobs.check_current_key_uniqueness(spark, sf001).collect()
+    assert len(rows) == 6
+    assert all(r["passed"] for r in rows)
