@@ -177,6 +177,20 @@ def is_batch_stamp(c) -> Column:
     return F.coalesce(c.rlike(STAMP_SHAPE) & parsed.isNotNull(), F.lit(False))
 
 
+def is_stamp_text(text: str) -> bool:
+    """The driver-side twin of is_batch_stamp, for a single parameter value."""
+    import datetime
+    import re
+
+    if not isinstance(text, str) or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z", text):
+        return False
+    try:
+        datetime.datetime.strptime(text, "%Y-%m-%dT%H:%M:%SZ")
+    except ValueError:
+        return False
+    return True
+
+
 def stamp_instant(c) -> Column:
     """A batch stamp text as a UTC timestamp, NULL when it is not valid."""
     c = _col(c)

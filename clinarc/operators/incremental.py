@@ -17,26 +17,32 @@ EARLIEST_MARK = "1800-01-01 00:00:00"
 
 
 def high_water_mark(target: DataFrame | None, col: str = "ingested_at"):
-    """Greatest value of col in target, or None for an absent or empty table.
+    """Greatest value of col in target as epoch microseconds; None when empty or absent.
 
     The mark is one scalar; reading it is a single aggregate that Parquet
     answers from footers when the column has statistics.
     """
     if target is None:
         return None
-    return target.agg(F.max(col).alias("m")).first()["m"]
+    return target.agg(F.unix_micros(F.max(col)).alias("m")).first()["m"]
+
+
+def mark_literal(micros: int):
+    """A mark from high_water_mark as a timestamp literal."""
+    return F.timestamp_micros(F.lit(micros))
 
 
 def new_rows(source: DataFrame, target: DataFrame | None, col: str = "ingested_at") -> DataFrame:
     """Rows of source strictly above the target's mark; all rows on a first build.
 
-    The mark becomes a literal, so on a partitioned raw table the filter
-    prunes whole batch folders.
+    The mark becomes a literal (epoch microseconds, so no time zone is
+    involved), and on a partitioned raw table the filter prunes whole batch
+    folders.
     """
     mark = high_water_mark(target, col)
     if mark is None:
         return source
-    return source.where(F.col(col) > F.lit(mark))
+    return source.where(F.col(col) > mark_literal(mark))
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: str = "ingested_at") -> DataFrame:
