@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinarc.plans import checks, reports
+from clinarc.plans import checks, refresh, reports
 from clinarc.plans.model import Model, folder_reader
 from clinarc.session import new_run_folder, prepare
 from clinarc.sources.raw import ENTITIES
@@ -196,3 +196,55 @@ def check_current_key_uniqueness(spark, source_dir):
 
 def quality_report(spark, source_dir):
     return checks.quality_report(model(spark, source_dir, materialize=True))
+
+
+# Incremental refresh.  The stored tables start as a build over the batches
+# up to HISTORY_MARK; the refresh then applies every later batch.
+HISTORY_MARK = "2026-03-12T02:00:00Z"
+
+
+def refresh_current_table(spark: SparkSession, source_dir: str, entity: str, mark: str = HISTORY_MARK) -> DataFrame:
+    prepare(spark)
+    raw = folder_reader(spark, source_dir)
+    store = TableStore(spark, new_run_folder(spark, "refresh"))
+    refresh.build_history(spark, raw, store, mark, [entity])
+    return refresh.refresh_current(spark, raw, store, [entity])[entity]
+
+
+def refresh_current_patients(spark, source_dir):
+    return refresh_current_table(spark, source_dir, "patients")
+
+
+def refresh_current_organizations(spark, source_dir):
+    return refresh_current_table(spark, source_dir, "organizations")
+
+
+def refresh_current_providers(spark, source_dir):
+    return refresh_current_table(spark, source_dir, "providers")
+
+
+def refresh_current_encounters(spark, source_dir):
+    return refresh_current_table(spark, source_dir, "encounters")
+
+
+def refresh_current_conditions(spark, source_dir):
+    return refresh_current_table(spark, source_dir, "conditions")
+
+
+def refresh_current_medications(spark, source_dir):
+    return refresh_current_table(spark, source_dir, "medications")
+
+
+def build_star_schema(spark, source_dir):
+    """Full daily model build: current tables, then dimensions, facts and marts, then checks.
+
+    Returns (relation, row_count) for every published relation.  The
+    declared data checks run after the build and are stored beside it.
+    """
+    prepare(spark)
+    store = TableStore(spark, new_run_folder(spark, "star"))
+    m = Model(spark, folder_reader(spark, source_dir), store=store, materialize=True)
+    currents = {e: m.current(e) for e in ENTITIES}
+    relations = refresh.publish_marts(spark, currents, store)
+    store.write(checks.quality_report(m), "quality_report")
+    return refresh.relation_counts(spark, relations)

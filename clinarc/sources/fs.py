@@ -49,3 +49,32 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs, p = _fs_and_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of the files under path, recursively (empty if absent)."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    out = []
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        out.append(it.next().getPath().toString())
+    return sorted(out)
+
+
+def move(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename src to dst, replacing dst; creates dst's folder."""
+    fs, s = _fs_and_path(spark, src)
+    _, d = _fs_and_path(spark, dst)
+    fs.mkdirs(d.getParent())
+    if fs.exists(d):
+        fs.delete(d, False)
+    if not fs.rename(s, d):
+        raise OSError(f"could not move {src} to {dst}")
+
+
+def delete_file(spark: SparkSession, path: str) -> None:
+    fs, p = _fs_and_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, False)
