@@ -28,7 +28,8 @@ def build_session(app_name: str = "clinarc", master: str | None = None,
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**JOB_CONFIG, "spark.ui.enabled": "false", **(extra or {})}.items():
+    defaults = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+    for key, value in {**JOB_CONFIG, **defaults, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     prepare(spark)

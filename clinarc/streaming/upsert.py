@@ -28,8 +28,8 @@ ENRICHERS = {"encounters": enrich_encounters, "conditions": enrich_conditions, "
 
 
 def raw_file_stream(spark: SparkSession, folder: str, entity: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw rows of an entity arriving as Parquet files in a folder."""
-    reader = spark.readStream.schema(raw_schema(entity))
+    """Raw rows of an entity arriving as Parquet files anywhere under a folder."""
+    reader = spark.readStream.schema(raw_schema(entity)).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
