@@ -94,6 +94,22 @@ def surrogate_key(*cols) -> Column:
     return F.md5(F.to_json(F.array(*parts)))
 
 
+# Name of the row fingerprint column carried from the raw scan to the dedup step.
+FINGERPRINT = "_fp"
+
+
+def row_fingerprint(cols) -> Column:
+    """Hex MD5 of a row's text values, NULL and blank kept apart.
+
+    Used to break ties between different versions delivered in the same
+    batch.  Because it is computed at the scan, the dedup that follows only
+    has to carry the columns its consumer needs plus these 32 characters,
+    instead of every column of the row.
+    """
+    parts = [F.coalesce(_col(c), F.lit("\x02")) for c in cols]
+    return F.md5(F.concat_ws("\x01", *parts))
+
+
 def age_years(birth, at) -> Column:
     """Age as calendar-month boundaries between birth and at, divided by 12.
 

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clinarc.functions.columns import FINGERPRINT
+
 EARLIEST_MARK = "1800-01-01 00:00:00"
 
 
@@ -48,16 +50,22 @@ def new_rows(source: DataFrame, target: DataFrame | None, col: str = "ingested_a
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: str = "ingested_at") -> DataFrame:
     """One row per key: the one with the greatest order value.
 
-    Rows tied on the order value are broken by the remaining columns, so the
-    choice is the same on every run and every partitioning.  The filter on
-    row_number = 1 plans as a window group limit, which also runs before the
-    shuffle and so trims hot keys map-side.
+    Rows tied on the order value are broken by the row fingerprint when the
+    rows carry one (and it is dropped from the result), else by the
+    remaining columns; either way the choice is the same on every run and
+    every partitioning.  With a fingerprint, columns the consumer does not
+    need are pruned before the shuffle.  The filter on row_number = 1 plans
+    as a window group limit, which also runs before the shuffle and so trims
+    hot keys map-side.
     """
-    rest = [c for c in df.columns if c not in set(keys) and c != order]
-    w = Window.partitionBy(*keys).orderBy(
-        F.col(order).desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in rest]
-    )
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    if FINGERPRINT in df.columns:
+        ties = [F.col(FINGERPRINT).asc_nulls_first()]
+    else:
+        rest = [c for c in df.columns if c not in set(keys) and c != order]
+        ties = [F.col(c).asc_nulls_first() for c in rest]
+    w = Window.partitionBy(*keys).orderBy(F.col(order).desc_nulls_last(), *ties)
+    ranked = df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    return ranked.drop("_rn", FINGERPRINT)
 
 
 def upsert(target: DataFrame | None, delta: DataFrame, keys: Sequence[str]) -> DataFrame:

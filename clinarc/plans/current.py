@@ -54,7 +54,7 @@ def current_patients(staged: DataFrame, target: DataFrame | None = None) -> Data
 
 
 def current_organizations(staged: DataFrame, target: DataFrame | None = None) -> DataFrame:
-    delta = _refresh(staged.drop("utilization"), "organizations", target)
+    delta = _refresh(staged, "organizations", target).drop("utilization")
     return upsert(target, delta, STAGED_KEYS["organizations"])
 
 

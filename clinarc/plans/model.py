@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clinarc.plans import current, marts
 from clinarc.operators.incremental import latest_per_key
 from clinarc.plans.staging import STAGED_KEYS, stage
-from clinarc.sources.raw import read_raw, read_raw_table
+from clinarc.sources.raw import read_raw, read_raw_table, with_fingerprint
 from clinarc.sources.store import TableStore
 
 RawReader = Callable[[str], DataFrame]
@@ -60,38 +60,43 @@ class Model:
         return df
 
     def staged(self, entity: str) -> DataFrame:
+        """Every delivered version, typed and renamed."""
         return self._get(f"staged_{entity}", lambda: stage(self.raw(entity), entity))
 
+    def versions(self, entity: str) -> DataFrame:
+        """Staged versions carrying their row fingerprint, the input of every dedup."""
+        return self._get(f"versions_{entity}", lambda: stage(with_fingerprint(self.raw(entity), entity), entity))
+
     def latest(self, entity: str) -> DataFrame:
         """Newest staged version per key, before any enrichment."""
-        return self._get(f"latest_{entity}", lambda: latest_per_key(self.staged(entity), STAGED_KEYS[entity]))
+        return self._get(f"latest_{entity}", lambda: latest_per_key(self.versions(entity), STAGED_KEYS[entity]))
 
     # Current tables, in dependency order: patients before any fact.
     def current_patients(self) -> DataFrame:
-        return self._get("current_patients", lambda: current.current_patients(self.staged("patients")))
+        return self._get("current_patients", lambda: current.current_patients(self.versions("patients")))
 
     def current_organizations(self) -> DataFrame:
-        return self._get("current_organizations", lambda: current.current_organizations(self.staged("organizations")))
+        return self._get("current_organizations", lambda: current.current_organizations(self.versions("organizations")))
 
     def current_providers(self) -> DataFrame:
-        return self._get("current_providers", lambda: current.current_providers(self.staged("providers")))
+        return self._get("current_providers", lambda: current.current_providers(self.versions("providers")))
 
     def current_encounters(self) -> DataFrame:
         return self._get(
             "current_encounters",
-            lambda: current.current_encounters(self.staged("encounters"), self.current_patients()),
+            lambda: current.current_encounters(self.versions("encounters"), self.current_patients()),
         )
 
     def current_conditions(self) -> DataFrame:
         return self._get(
             "current_conditions",
-            lambda: current.current_conditions(self.staged("conditions"), self.current_patients()),
+            lambda: current.current_conditions(self.versions("conditions"), self.current_patients()),
         )
 
     def current_medications(self) -> DataFrame:
         return self._get(
             "current_medications",
-            lambda: current.current_medications(self.staged("medications"), self.current_patients()),
+            lambda: current.current_medications(self.versions("medications"), self.current_patients()),
         )
 
     # Dimensions, facts and marts.

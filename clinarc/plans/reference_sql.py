@@ -29,24 +29,47 @@ def _instant(c: str) -> str:
     return f"{q} AS {c}_at_string, {at} AS {c}_at, CAST(timezone('UTC', {at}) AS DATE) AS {c}_date"
 
 
+_RAW_COLUMNS = {
+    "patients": ["id", "birthdate", "deathdate", "ssn", "drivers", "passport", "prefix", "first", "last", "suffix",
+                 "maiden", "marital", "race", "ethnicity", "gender", "birthplace", "address", "city", "state",
+                 "county", "zip", "lat", "lon", "healthcare_expenses", "healthcare_coverage"],
+    "organizations": ["id", "name", "address", "city", "state", "zip", "lat", "lon", "phone", "revenue",
+                      "utilization"],
+    "providers": ["id", "organization", "name", "gender", "speciality", "address", "city", "state", "zip", "lat",
+                  "lon"],
+    "encounters": ["id", "start", "stop", "patient", "organization", "provider", "payer", "encounterclass", "code",
+                   "description", "base_encounter_cost", "total_claim_cost", "payer_coverage", "reasoncode",
+                   "reasondescription"],
+    "conditions": ["start", "stop", "patient", "encounter", "code", "description"],
+    "medications": ["start", "stop", "patient", "payer", "encounter", "code", "description", "base_cost",
+                    "payer_coverage", "dispenses", "totalcost", "reasoncode", "reasondescription"],
+}
+
+
+def _fp(entity: str) -> str:
+    """The row fingerprint: MD5 of the delivered texts, which breaks ties between versions of one batch."""
+    parts = ", ".join(f'coalesce("{c}", chr(2))' for c in _RAW_COLUMNS[entity])
+    return f"md5(concat_ws(chr(1), {parts})) AS _fp"
+
+
 STAGED_PATIENTS = f"""
 SELECT id AS patient_id, {_date('birthdate', 'birth')}, {_date('deathdate', 'death')},
   ssn AS social_security_number, drivers AS drivers_license, passport AS passport_number, prefix,
   "first" AS first_name, "last" AS last_name, suffix, maiden AS maiden_name, marital AS marital_status,
   race, ethnicity, gender, birthplace, address, city, state, county, zip AS zip_code,
-  {_num('lat')}, {_num('lon')}, {_num('healthcare_expenses')}, {_num('healthcare_coverage')}, ingested_at
+  {_num('lat')}, {_num('lon')}, {_num('healthcare_expenses')}, {_num('healthcare_coverage')}, ingested_at, {_fp('patients')}
 FROM raw_patients
 """
 
 STAGED_ORGANIZATIONS = f"""
 SELECT id AS organization_id, name, address, city, state, zip AS zip_code, {_num('lat')}, {_num('lon')},
-  phone, {_num('revenue')}, {_num('utilization')}, ingested_at
+  phone, {_num('revenue')}, {_num('utilization')}, ingested_at, {_fp('organizations')}
 FROM raw_organizations
 """
 
 STAGED_PROVIDERS = f"""
 SELECT id AS provider_id, organization AS organization_id, name, gender, speciality, address, city, state,
-  zip AS zip_code, {_num('lat')}, {_num('lon')}, ingested_at
+  zip AS zip_code, {_num('lat')}, {_num('lon')}, ingested_at, {_fp('providers')}
 FROM raw_providers
 """
 
@@ -55,13 +78,13 @@ SELECT id AS encounter_id, {_instant('start')}, {_instant('stop')}, patient AS p
   organization AS organization_id, provider AS provider_id, payer AS payer_id,
   encounterclass AS encounter_class, code AS encounter_code, description AS encounter_description,
   {_num('base_encounter_cost')}, {_num('total_claim_cost')}, {_num('payer_coverage')},
-  reasoncode AS reason_code, reasondescription AS reason_description, ingested_at
+  reasoncode AS reason_code, reasondescription AS reason_description, ingested_at, {_fp('encounters')}
 FROM raw_encounters
 """
 
 STAGED_CONDITIONS = f"""
 SELECT patient AS patient_id, encounter AS encounter_id, code AS condition_code,
-  description AS condition_description, {_date('"start"', 'start')}, {_date('"stop"', 'stop')}, ingested_at
+  description AS condition_description, {_date('"start"', 'start')}, {_date('"stop"', 'stop')}, ingested_at, {_fp('conditions')}
 FROM raw_conditions
 """
 
@@ -69,7 +92,7 @@ _STAGED_MEDICATIONS_TYPED = f"""
 SELECT patient AS patient_id, payer AS payer_id, encounter AS encounter_id, code AS medication_code,
   description AS medication_description, {_num('base_cost')}, {_num('payer_coverage')}, {_num('dispenses')},
   {_num('totalcost', 'total_cost')}, {_instant('start')}, {_instant('stop')},
-  reasoncode AS reason_code, reasondescription AS reason_description, ingested_at
+  reasoncode AS reason_code, reasondescription AS reason_description, ingested_at, {_fp('medications')}
 FROM raw_medications
 """
 
@@ -97,11 +120,10 @@ _BANDS = """
 
 
 def _latest(staged: str, keys: str, columns: str) -> str:
-    """Newest row per key; ties broken by the remaining columns ascending, NULL first."""
-    order = ", ".join(f"{c} ASC NULLS FIRST" for c in columns.split(", "))
+    """Newest row per key; ties broken by the row fingerprint."""
     return f"""
-SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY ingested_at DESC, {order}) AS rn FROM ({staged})
+SELECT * EXCLUDE (rn, _fp) FROM (
+  SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY ingested_at DESC, _fp) AS rn FROM ({staged})
 ) WHERE rn = 1
 """
 
@@ -114,10 +136,10 @@ _PATIENT_REST = (
 
 CURRENT_PATIENTS = _latest(STAGED_PATIENTS, "patient_id", _PATIENT_REST)
 
-CURRENT_ORGANIZATIONS = _latest(
-    f"SELECT * EXCLUDE (utilization) FROM ({STAGED_ORGANIZATIONS})", "organization_id",
+CURRENT_ORGANIZATIONS = "SELECT * EXCLUDE (utilization) FROM (" + _latest(
+    STAGED_ORGANIZATIONS, "organization_id",
     "name, address, city, state, zip_code, lat, lon, phone, revenue",
-)
+) + ")"
 
 CURRENT_PROVIDERS = _latest(
     STAGED_PROVIDERS, "provider_id",

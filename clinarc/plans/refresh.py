@@ -41,7 +41,7 @@ def refresh_current(spark: SparkSession, raw: RawReader, store: TableStore,
     order = sorted(wanted, key=lambda e: 0 if e == "patients" else 1)
     for entity in order:
         target = store.read(f"current_{entity}")
-        staged = model.staged(entity)
+        staged = model.versions(entity)
         if entity == "patients":
             df = current.current_patients(staged, target)
         elif entity == "organizations":

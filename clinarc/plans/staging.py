@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinarc.functions.columns import expand_date, expand_instant, safe_numeric, surrogate_key
+from clinarc.functions.columns import FINGERPRINT, expand_date, expand_instant, safe_numeric, surrogate_key
 from clinarc.sources.raw import text_or_null
 
 
@@ -24,6 +24,11 @@ def _n(raw: DataFrame, name: str, alias: str | None = None):
     return safe_numeric(text_or_null(raw, name)).alias(alias or name)
 
 
+def _carried(raw: DataFrame) -> list:
+    """Columns carried through staging unchanged: the row fingerprint, when present."""
+    return [F.col(FINGERPRINT)] if FINGERPRINT in raw.columns else []
+
+
 def _with_text(raw: DataFrame, names: list[str]) -> DataFrame:
     """raw with every listed column present (NULL text where missing)."""
     missing = [n for n in names if n not in raw.columns]
@@ -61,6 +66,7 @@ def stage_patients(raw: DataFrame) -> DataFrame:
         _n(raw, "healthcare_expenses"),
         _n(raw, "healthcare_coverage"),
         F.col("ingested_at"),
+        *_carried(raw),
     )
 
 
@@ -78,6 +84,7 @@ def stage_organizations(raw: DataFrame) -> DataFrame:
         _n(raw, "revenue"),
         _n(raw, "utilization"),
         F.col("ingested_at"),
+        *_carried(raw),
     )
 
 
@@ -95,6 +102,7 @@ def stage_providers(raw: DataFrame) -> DataFrame:
         _n(raw, "lat"),
         _n(raw, "lon"),
         F.col("ingested_at"),
+        *_carried(raw),
     )
 
 
@@ -117,6 +125,7 @@ def stage_encounters(raw: DataFrame) -> DataFrame:
         _t(raw, "reasoncode", "reason_code"),
         _t(raw, "reasondescription", "reason_description"),
         F.col("ingested_at"),
+        *_carried(raw),
     )
 
 
@@ -130,6 +139,7 @@ def stage_conditions(raw: DataFrame) -> DataFrame:
         *expand_date("start", "start"),
         *expand_date("stop", "stop"),
         F.col("ingested_at"),
+        *_carried(raw),
     )
 
 
@@ -166,6 +176,7 @@ def stage_medications(raw: DataFrame) -> DataFrame:
         _t(raw, "reasoncode", "reason_code"),
         _t(raw, "reasondescription", "reason_description"),
         F.col("ingested_at"),
+        *_carried(raw),
     )
     return typed.select(medication_key(typed).alias("patient_medication_id"), *typed.columns)
 

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clinarc.functions.columns import FINGERPRINT, row_fingerprint
+
 ENTITIES = ["patients", "organizations", "providers", "encounters", "conditions", "medications"]
 
 # Columns of each entity's delivery, lower-cased header names.
@@ -81,6 +83,12 @@ def read_raw(spark: SparkSession, root: str, entity: str) -> DataFrame:
     )
 
 
+def with_fingerprint(raw: DataFrame, entity: str) -> DataFrame:
+    """raw with the fingerprint of each row's delivered text (see row_fingerprint)."""
+    cols = [text_or_null(raw, c) for c in RAW_COLUMNS[entity]]
+    return raw.withColumn(FINGERPRINT, row_fingerprint(cols))
+
+
 def text_or_null(df: DataFrame, name: str):
     """A column of df, or NULL text when an older delivery lacks it."""
     return F.col(name) if name in df.columns else F.lit(None).cast("string")

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clinarc.operators.incremental import latest_per_key
 from clinarc.plans.current import enrich_conditions, enrich_encounters, enrich_medications
 from clinarc.plans.staging import STAGED_KEYS, stage
-from clinarc.sources.raw import raw_schema
+from clinarc.sources.raw import raw_schema, with_fingerprint
 from clinarc.sources.store import TableStore
 
 ENRICHERS = {"encounters": enrich_encounters, "conditions": enrich_conditions, "medications": enrich_medications}
@@ -51,7 +51,7 @@ class KeyedMerge:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         keys = STAGED_KEYS[self.entity]
-        staged = stage(batch, self.entity)
+        staged = stage(with_fingerprint(batch, self.entity), self.entity)
         if self.entity == "organizations":
             staged = staged.drop("utilization")
         delta = latest_per_key(staged, keys)
