@@ -23,6 +23,11 @@ def model(spark: SparkSession, source_dir: str, materialize: bool = False) -> Mo
     return Model(spark, folder_reader(spark, source_dir), store=store, materialize=materialize)
 
 
+def lead_columns(df: DataFrame, first: list[str]) -> DataFrame:
+    """df with the given columns first, in that order, and the others after them."""
+    return df.select(*first, *[c for c in df.columns if c not in first])
+
+
 def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return TableStore(spark, new_run_folder(spark, "marts")).write(df, name)
 
@@ -86,8 +91,18 @@ def dim_medications(spark, source_dir):
     return model(spark, source_dir).dim_medications()
 
 
+FACT_ENCOUNTER_LEAD = [
+    "encounter_id", "patient_id", "organization_id", "encounter_class", "start_at", "start_date",
+    "total_claim_cost", "age_group_id", "ingested_at", "days_between_encounters", "past_encounter_number",
+]
+FACT_CONDITION_LEAD = [
+    "encounter_id", "condition_code", "patient_id", "condition_description", "condition_description_type",
+    "start_date", "age_group_id", "encounter_class",
+]
+
+
 def fact_encounters(spark, source_dir):
-    return model(spark, source_dir).fact_encounters("first")
+    return lead_columns(model(spark, source_dir).fact_encounters("first"), FACT_ENCOUNTER_LEAD)
 
 
 def fact_encounters_previous_anchor(spark, source_dir):
@@ -98,7 +113,7 @@ def fact_encounters_previous_anchor(spark, source_dir):
 
 
 def fact_conditions(spark, source_dir):
-    return model(spark, source_dir).fact_conditions()
+    return lead_columns(model(spark, source_dir).fact_conditions(), FACT_CONDITION_LEAD)
 
 
 def orphan_conditions(spark, source_dir):
@@ -203,12 +218,26 @@ def quality_report(spark, source_dir):
 HISTORY_MARK = "2026-03-12T02:00:00Z"
 
 
+# Columns each refreshed table lists first; all other columns follow.
+REFRESH_LEAD = {
+    "patients": ["patient_id", "birth_date", "first_name", "last_name", "address", "city", "ingested_at"],
+    "organizations": ["organization_id", "name", "city", "revenue", "ingested_at"],
+    "providers": ["provider_id", "organization_id", "name", "speciality", "ingested_at"],
+    "encounters": ["encounter_id", "patient_id", "start_at", "encounter_class", "total_claim_cost",
+                   "patient_age_at_encounter_start_years", "age_group_id", "ingested_at"],
+    "conditions": ["encounter_id", "condition_code", "patient_id", "condition_description",
+                   "condition_description_type", "start_date", "age_group_id", "ingested_at"],
+    "medications": ["patient_medication_id", "patient_id", "encounter_id", "medication_code", "dispenses",
+                    "start_at", "age_group_id", "ingested_at"],
+}
+
+
 def refresh_current_table(spark: SparkSession, source_dir: str, entity: str, mark: str = HISTORY_MARK) -> DataFrame:
     prepare(spark)
     raw = folder_reader(spark, source_dir)
     store = TableStore(spark, new_run_folder(spark, "refresh"))
     refresh.build_history(spark, raw, store, mark, [entity])
-    return refresh.refresh_current(spark, raw, store, [entity])[entity]
+    return lead_columns(refresh.refresh_current(spark, raw, store, [entity])[entity], REFRESH_LEAD[entity])
 
 
 def refresh_current_patients(spark, source_dir):

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinarc.plans import current, marts
 from clinarc.operators.incremental import latest_per_key
+from clinarc.operators.quality import key_summary
 from clinarc.plans.staging import STAGED_KEYS, stage
 from clinarc.sources.raw import read_raw, read_raw_table, with_fingerprint
 from clinarc.sources.store import TableStore
@@ -35,6 +36,17 @@ def partitioned_reader(spark: SparkSession, root: str) -> RawReader:
     return lambda entity: read_raw(spark, root, entity)
 
 
+class KeyViolation(RuntimeError):
+    pass
+
+
+def verify_key(df: DataFrame, name: str, keys: list[str]) -> None:
+    """Fail when a stored keyed table has a repeated or NULL key."""
+    row = key_summary(name, df, keys).first()
+    if not row["passed"]:
+        raise KeyViolation(f"{name}: {row['duplicate_keys']} repeated keys, {row['null_keys']} rows with a NULL key")
+
+
 class Model:
     def __init__(self, spark: SparkSession, raw: RawReader, store: TableStore | None = None,
                  materialize: bool = False, raw_filter=None):
@@ -50,6 +62,7 @@ class Model:
             df = build()
             if self.materialize and name.startswith("current_"):
                 df = self.store.write(df, name)
+                verify_key(df, name, STAGED_KEYS[name[len("current_"):]])
             self._memo[name] = df
         return self._memo[name]
 
