@@ -93,40 +93,61 @@ def current_key_uniqueness(model: Model) -> DataFrame:
     ])
 
 
+def table_report(layer: str, table: str, df: DataFrame, group_keys: list[str], unique_check: str,
+                 not_null_cols: list[str], shapes: list[tuple[str, str, bool]], nulls_group: bool) -> DataFrame:
+    """Every declared check of one table from a single grouped aggregate.
+
+    The table is grouped once by its uniqueness key; the same pass counts
+    the rows failing each not-null and shape check, so each table is
+    scanned and shuffled once however many checks it declares.  When
+    nulls_group is False, keys with a NULL part are counted as failures of
+    their own instead of as repeats.
+    """
+    conds = [("not_null", c, F.col(c).isNull()) for c in not_null_cols]
+    conds += [("matches_regex", c, quality.shape_failure(c, shape, exempt)) for c, shape, exempt in shapes]
+    null_key = None
+    for k in group_keys:
+        term = F.col(k).isNull()
+        null_key = term if null_key is None else null_key | term
+    grouped = df.groupBy(*group_keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(cond).alias(f"_c{i}") for i, (_, _, cond) in enumerate(conds)],
+    )
+    repeat = (F.col("_n") > 1) if nulls_group else ((F.col("_n") > 1) & ~null_key)
+    totals = grouped.agg(
+        F.count_if(repeat).alias("_dup"),
+        F.sum(F.when(null_key, F.col("_n")).otherwise(0)).alias("_nullkey"),
+        *[F.sum(f"_c{i}").alias(f"_c{i}") for i in range(len(conds))],
+    )
+    entries = [(unique_check, ",".join(group_keys), "_dup")]
+    if not nulls_group:
+        entries.append(("not_null", ",".join(group_keys), "_nullkey"))
+    entries += [(check, col, f"_c{i}") for i, (check, col, _) in enumerate(conds)]
+    stack = ", ".join(f"'{check}', '{col}', CAST(coalesce({c}, 0) AS BIGINT)" for check, col, c in entries)
+    rows = totals.selectExpr(f"stack({len(entries)}, {stack}) AS (check_name, column_name, failures)")
+    return rows.select(
+        F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "check_name", "column_name",
+        "failures", (F.col("failures") == 0).alias("passed"),
+    )
+
+
 def quality_report(model: Model) -> DataFrame:
     """Every declared check of staged, current and fact tables, one row per check.
 
     Columns: layer, table_name, check_name, column_name, failures, passed.
     For uniqueness checks column_name lists the key columns and failures
-    counts the repeated key values.
+    counts the repeated key values.  Each table is read once.
     """
     frames = []
-
-    def tag(df: DataFrame, layer: str, check: str) -> DataFrame:
-        return df.select(F.lit(layer).alias("layer"), "table_name", F.lit(check).alias("check_name"),
-                         "column_name", "failures", "passed")
-
-    frames.append(tag(staged_not_null(model), "staged", "not_null"))
-    frames.append(tag(date_formats(model), "staged", "matches_regex"))
-    for e, keys in VERSION_KEYS.items():
-        dup = quality.duplicate_summary(e, model.staged(e), keys + ["ingested_at"])
-        frames.append(tag(dup.select("table_name", F.lit(",".join(keys + ["ingested_at"])).alias("column_name"),
-                                     F.col("violating_groups").alias("failures"), "passed"),
-                          "staged", "unique_combination"))
     for e in ENTITIES:
-        cur = model.current(e)
-        if CURRENT_NOT_NULL[e]:
-            frames.append(tag(quality.not_null_summary(model.spark, f"current_{e}", cur, CURRENT_NOT_NULL[e]),
-                              "current", "not_null"))
-        keys = STAGED_KEYS[e]
-        dup = quality.key_summary(f"current_{e}", cur, keys)
-        frames.append(tag(dup.select("table_name", F.lit(",".join(keys)).alias("column_name"),
-                                     F.col("duplicate_keys").alias("failures"), "passed"),
-                          "current", "unique"))
-    facts = model.fact_encounters("first")
-    frames.append(tag(quality.not_null_summary(model.spark, "fact_encounters", facts, FACT_ENCOUNTER_NOT_NULL),
-                      "fact", "not_null"))
-    dup = quality.key_summary("fact_encounters", facts, ["encounter_id"])
-    frames.append(tag(dup.select("table_name", F.lit("encounter_id").alias("column_name"),
-                                 F.col("duplicate_keys").alias("failures"), "passed"), "fact", "unique"))
+        shapes = [(c, shape, exempt) for t, c, shape, exempt in TEXT_SHAPES if t == e]
+        frames.append(table_report("staged", e, model.staged(e), VERSION_KEYS[e] + ["ingested_at"],
+                                   "unique_combination", STAGED_NOT_NULL[e], shapes, nulls_group=True))
+    for e in ENTITIES:
+        extra = [c for c in CURRENT_NOT_NULL[e] if c not in STAGED_KEYS[e]]
+        frames.append(table_report("current", f"current_{e}", model.current(e), STAGED_KEYS[e], "unique",
+                                   extra, [], nulls_group=False))
+    extra = [c for c in FACT_ENCOUNTER_NOT_NULL if c != "encounter_id"]
+    frames.append(table_report("fact", "fact_encounters", model.fact_encounters("first"), ["encounter_id"],
+                               "unique", extra, [], nulls_group=False))
     return _union(frames)
