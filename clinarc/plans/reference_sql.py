@@ -388,3 +388,33 @@ CHECK_DATE_FORMATS = "\nUNION ALL\n".join(
     ]
     for cond in [f"{c} IS NOT NULL AND NOT regexp_full_match({c}, '{shape}')" + (f" AND {c} <> ''" if exempt else "")]
 )
+
+ENCOUNTER_PAIRS = f"""
+WITH e AS ({CURRENT_ENCOUNTERS}),
+firsts AS (
+  SELECT cur.encounter_id, arg_min(past.encounter_id, (past.start_at, past.encounter_id)) AS past_encounter_id
+  FROM e cur JOIN e past
+    ON cur.patient_id = past.patient_id AND cur.organization_id = past.organization_id
+   AND cur.encounter_class = past.encounter_class AND cur.start_at > past.start_at
+  GROUP BY cur.encounter_id
+)
+SELECT e.encounter_id, e.patient_id, e.start_at, e.stop_at, f.past_encounter_id,
+  p.start_at AS past_start_at, p.stop_at AS past_stop_at
+FROM e LEFT JOIN firsts f USING (encounter_id) LEFT JOIN e p ON p.encounter_id = f.past_encounter_id
+ORDER BY e.patient_id DESC NULLS LAST, e.start_at ASC NULLS LAST, e.encounter_id
+LIMIT 200
+"""
+
+TOP_MEDICATIONS = f"""
+SELECT medication_description, CAST(sum(total_dispenses) AS DECIMAL(38,9)) AS total_dispenses
+FROM ({MEDICATIONS_BY_AGE_GROUP}) GROUP BY medication_description
+ORDER BY total_dispenses DESC NULLS LAST, medication_description
+LIMIT 200
+"""
+
+PATIENT_PREVIEW = f"""
+SELECT patient_id, first_name, last_name, birth_date, city, ingested_at FROM ({STAGED_PATIENTS})
+ORDER BY patient_id NULLS LAST, first_name NULLS LAST, last_name NULLS LAST, birth_date NULLS LAST,
+  city NULLS LAST, ingested_at NULLS LAST
+LIMIT 8
+"""

@@ -76,9 +76,6 @@ STAR_RELATIONS = [
     "fact_conditions", "readmissions_daily", "encounters_by_month", "medications_by_age_group",
 ]
 
-STORED_MARTS = ("readmissions_daily", "encounters_by_month")
-
-
 def publish_marts(spark: SparkSession, currents: dict[str, DataFrame], store: TableStore,
                   view_prefix: str = "") -> dict[str, DataFrame]:
     """Dimensions, facts and marts over stored current tables.
@@ -94,7 +91,13 @@ def publish_marts(spark: SparkSession, currents: dict[str, DataFrame], store: Ta
     rel["readmissions_daily"] = store.write(marts.readmissions_daily(rel["fact_encounters"]), "readmissions_daily")
     rel["encounters_by_month"] = store.write(marts.encounters_by_month(currents["encounters"]), "encounters_by_month")
     rel["medications_by_age_group"] = marts.medications_by_age_group(currents["medications"])
-    for name, df in rel.items():
+    views = dict(rel)
+    # Dimensions that are the current tables themselves, and the medication fact.
+    views["dim_patients"] = currents["patients"]
+    views["dim_organizations"] = currents["organizations"]
+    views["dim_providers"] = currents["providers"]
+    views["fact_medications"] = marts.fact_medications(currents["medications"])
+    for name, df in views.items():
         df.createOrReplaceTempView(f"{view_prefix}{name}")
     return rel
 

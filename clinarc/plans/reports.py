@@ -97,9 +97,8 @@ def raw_row_count(raw: DataFrame, alias: str = "patient_rows") -> DataFrame:
 
 def patient_preview(staged: DataFrame, n: int = 8) -> DataFrame:
     """The first n staged patient rows by patient id."""
-    return staged.orderBy(F.col("patient_id").asc_nulls_last(), F.col("ingested_at")).select(
-        "patient_id", "first_name", "last_name", "birth_date", "city", "ingested_at"
-    ).limit(n)
+    cols = ["patient_id", "first_name", "last_name", "birth_date", "city", "ingested_at"]
+    return staged.select(*cols).orderBy(*[F.col(c).asc_nulls_last() for c in cols]).limit(n)
 
 
 def monthly_preview(by_month: DataFrame, n: int = 100) -> DataFrame:

@@ -31,6 +31,9 @@ CASES = {
     "encounter_date_range": ref.ENCOUNTER_DATE_RANGE,
     "organization_cities": ref.ORGANIZATION_CITIES,
     "raw_patient_count": ref.RAW_PATIENT_COUNT,
+    "encounter_pairs": ref.ENCOUNTER_PAIRS,
+    "top_medications": ref.TOP_MEDICATIONS,
+    "patient_preview": ref.PATIENT_PREVIEW,
 }
 
 # Medication rows are compared without the surrogate key, whose hex value is
