@@ -52,7 +52,7 @@ def _fp(entity: str) -> str:
     return f"md5(concat_ws(chr(1), {parts})) AS _fp"
 
 
-STAGED_PATIENTS = f"""
+_PATIENTS_VERSIONS = f"""
 SELECT id AS patient_id, {_date('birthdate', 'birth')}, {_date('deathdate', 'death')},
   ssn AS social_security_number, drivers AS drivers_license, passport AS passport_number, prefix,
   "first" AS first_name, "last" AS last_name, suffix, maiden AS maiden_name, marital AS marital_status,
@@ -60,20 +60,23 @@ SELECT id AS patient_id, {_date('birthdate', 'birth')}, {_date('deathdate', 'dea
   {_num('lat')}, {_num('lon')}, {_num('healthcare_expenses')}, {_num('healthcare_coverage')}, ingested_at, {_fp('patients')}
 FROM raw_patients
 """
+STAGED_PATIENTS = f"SELECT * EXCLUDE (_fp) FROM ({_PATIENTS_VERSIONS})"
 
-STAGED_ORGANIZATIONS = f"""
+_ORGANIZATIONS_VERSIONS = f"""
 SELECT id AS organization_id, name, address, city, state, zip AS zip_code, {_num('lat')}, {_num('lon')},
   phone, {_num('revenue')}, {_num('utilization')}, ingested_at, {_fp('organizations')}
 FROM raw_organizations
 """
+STAGED_ORGANIZATIONS = f"SELECT * EXCLUDE (_fp) FROM ({_ORGANIZATIONS_VERSIONS})"
 
-STAGED_PROVIDERS = f"""
+_PROVIDERS_VERSIONS = f"""
 SELECT id AS provider_id, organization AS organization_id, name, gender, speciality, address, city, state,
   zip AS zip_code, {_num('lat')}, {_num('lon')}, ingested_at, {_fp('providers')}
 FROM raw_providers
 """
+STAGED_PROVIDERS = f"SELECT * EXCLUDE (_fp) FROM ({_PROVIDERS_VERSIONS})"
 
-STAGED_ENCOUNTERS = f"""
+_ENCOUNTERS_VERSIONS = f"""
 SELECT id AS encounter_id, {_instant('start')}, {_instant('stop')}, patient AS patient_id,
   organization AS organization_id, provider AS provider_id, payer AS payer_id,
   encounterclass AS encounter_class, code AS encounter_code, description AS encounter_description,
@@ -81,12 +84,14 @@ SELECT id AS encounter_id, {_instant('start')}, {_instant('stop')}, patient AS p
   reasoncode AS reason_code, reasondescription AS reason_description, ingested_at, {_fp('encounters')}
 FROM raw_encounters
 """
+STAGED_ENCOUNTERS = f"SELECT * EXCLUDE (_fp) FROM ({_ENCOUNTERS_VERSIONS})"
 
-STAGED_CONDITIONS = f"""
+_CONDITIONS_VERSIONS = f"""
 SELECT patient AS patient_id, encounter AS encounter_id, code AS condition_code,
   description AS condition_description, {_date('"start"', 'start')}, {_date('"stop"', 'stop')}, ingested_at, {_fp('conditions')}
 FROM raw_conditions
 """
+STAGED_CONDITIONS = f"SELECT * EXCLUDE (_fp) FROM ({_CONDITIONS_VERSIONS})"
 
 _STAGED_MEDICATIONS_TYPED = f"""
 SELECT patient AS patient_id, payer AS payer_id, encounter AS encounter_id, code AS medication_code,
@@ -98,9 +103,8 @@ FROM raw_medications
 
 # The surrogate key's hex value is an implementation choice, so the
 # reference identifies a medication record by its six typed fields instead.
-STAGED_MEDICATIONS = f"""
-SELECT * FROM ({_STAGED_MEDICATIONS_TYPED})
-"""
+_MEDICATIONS_VERSIONS = _STAGED_MEDICATIONS_TYPED
+STAGED_MEDICATIONS = f"SELECT * EXCLUDE (_fp) FROM ({_STAGED_MEDICATIONS_TYPED})"
 
 _AGE = "((year({at}) - year({birth})) * 12 + (month({at}) - month({birth}))) / 12.0"
 
@@ -134,20 +138,20 @@ _PATIENT_REST = (
     "gender, birthplace, address, city, state, county, zip_code, lat, lon, healthcare_expenses, healthcare_coverage"
 )
 
-CURRENT_PATIENTS = _latest(STAGED_PATIENTS, "patient_id", _PATIENT_REST)
+CURRENT_PATIENTS = _latest(_PATIENTS_VERSIONS, "patient_id", _PATIENT_REST)
 
 CURRENT_ORGANIZATIONS = "SELECT * EXCLUDE (utilization) FROM (" + _latest(
-    STAGED_ORGANIZATIONS, "organization_id",
+    _ORGANIZATIONS_VERSIONS, "organization_id",
     "name, address, city, state, zip_code, lat, lon, phone, revenue",
 ) + ")"
 
 CURRENT_PROVIDERS = _latest(
-    STAGED_PROVIDERS, "provider_id",
+    _PROVIDERS_VERSIONS, "provider_id",
     "organization_id, name, gender, speciality, address, city, state, zip_code, lat, lon",
 )
 
 _LATEST_ENCOUNTERS = _latest(
-    STAGED_ENCOUNTERS, "encounter_id",
+    _ENCOUNTERS_VERSIONS, "encounter_id",
     "start_at_string, start_at, start_date, stop_at_string, stop_at, stop_date, patient_id, organization_id, "
     "provider_id, payer_id, encounter_class, encounter_code, encounter_description, base_encounter_cost, "
     "total_claim_cost, payer_coverage, reason_code, reason_description",
@@ -178,7 +182,7 @@ JOIN {_BANDS} ON b.min_age < {_age('p.birth_date', 'e.start_at')} AND {_age('p.b
 """.replace("AS bands(", "AS b(")
 
 _LATEST_CONDITIONS = _latest(
-    STAGED_CONDITIONS, "encounter_id, condition_code",
+    _CONDITIONS_VERSIONS, "encounter_id, condition_code",
     "patient_id, condition_description, start_date_string, start_date, stop_date_string, stop_date",
 )
 
@@ -202,7 +206,7 @@ JOIN {_BANDS} ON b.min_age < {_age('p.birth_date', 'c.start_date')}
 """.replace("AS bands(", "AS b(")
 
 _LATEST_MEDICATIONS = _latest(
-    STAGED_MEDICATIONS, "encounter_id, medication_code, start_at, stop_at, base_cost, dispenses",
+    _MEDICATIONS_VERSIONS, "encounter_id, medication_code, start_at, stop_at, base_cost, dispenses",
     "patient_id, payer_id, medication_description, payer_coverage, total_cost, start_at_string, start_date, "
     "stop_at_string, stop_date, reason_code, reason_description",
 )
@@ -219,7 +223,7 @@ JOIN {_BANDS} ON b.min_age < {_age('p.birth_date', 'm.start_at')} AND {_age('p.b
 """.replace("AS bands(", "AS b(")
 
 # The encounter gap as the self-join it is defined by.
-FACT_ENCOUNTERS = f"""
+_FACT_ENCOUNTERS_ALL = f"""
 WITH e AS ({CURRENT_ENCOUNTERS}),
 firsts AS (
   SELECT cur.encounter_id, min(past.start_at) AS first_start
@@ -233,6 +237,16 @@ SELECT e.*, (epoch(e.start_at) - epoch(f.first_start)) / 86400.0 AS days_between
 FROM e LEFT JOIN firsts f USING (encounter_id)
 """
 
+# Columns listed first in the encounter fact, then the other current-encounter columns.
+_FACT_ENCOUNTER_ORDER = (
+    "encounter_id, patient_id, organization_id, encounter_class, start_at, start_date, total_claim_cost, "
+    "age_group_id, ingested_at, days_between_encounters, past_encounter_number, stop_at, stop_date, "
+    "patient_age_at_encounter_start_years, patient_age_at_encounter_stop_years, encounter_duration_hours, "
+    "encounter_duration_days, provider_id, payer_id, encounter_code, encounter_description, base_encounter_cost, "
+    "payer_coverage, reason_code, reason_description, age_group_name, age_group_description"
+)
+FACT_ENCOUNTERS = f"SELECT {_FACT_ENCOUNTER_ORDER} FROM ({_FACT_ENCOUNTERS_ALL})"
+
 FACT_ENCOUNTERS_PREVIOUS_ANCHOR = f"""
 WITH e AS ({CURRENT_ENCOUNTERS}),
 prevs AS (
@@ -255,7 +269,7 @@ SELECT encounter_class, start_date,
 FROM ({facts}) GROUP BY encounter_class, start_date
 """
 
-READMISSIONS_DAILY = _DAILY.format(facts=FACT_ENCOUNTERS)
+READMISSIONS_DAILY = _DAILY.format(facts=_FACT_ENCOUNTERS_ALL)
 READMISSIONS_DAILY_PREVIOUS_ANCHOR = _DAILY.format(facts=FACT_ENCOUNTERS_PREVIOUS_ANCHOR)
 
 READMISSIONS_BY_CLASS = f"""
@@ -289,7 +303,10 @@ SELECT DISTINCT medication_code, medication_description FROM ({CURRENT_MEDICATIO
 """
 
 FACT_CONDITIONS = f"""
-SELECT c.*, e.encounter_class
+SELECT c.encounter_id, c.condition_code, c.patient_id, c.condition_description, c.condition_description_type,
+  c.start_date, c.age_group_id, e.encounter_class, c.stop_date, c.ingested_at,
+  c.patient_age_at_condition_start_years, c.patient_age_at_condition_stop_years, c.condition_duration_hours,
+  c.age_group_name, c.age_group_description
 FROM ({CURRENT_CONDITIONS}) c JOIN ({CURRENT_ENCOUNTERS}) e ON c.encounter_id = e.encounter_id
 """
 
