@@ -9,6 +9,9 @@ shape of the text and only then casts.
 
 from __future__ import annotations
 
+import datetime
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -195,9 +198,6 @@ def is_batch_stamp(c) -> Column:
 
 def is_stamp_text(text: str) -> bool:
     """The driver-side twin of is_batch_stamp, for a single parameter value."""
-    import datetime
-    import re
-
     if not isinstance(text, str) or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z", text):
         return False
     try:
