@@ -435,3 +435,55 @@ ORDER BY patient_id NULLS LAST, first_name NULLS LAST, last_name NULLS LAST, bir
   city NULLS LAST, ingested_at NULLS LAST
 LIMIT 8
 """
+
+
+def _as_of(sql: str, tables: dict[str, str]) -> str:
+    """sql with each named raw table replaced by the given filtered relation."""
+    for table, where in tables.items():
+        sql = sql.replace(f"FROM {table}\n", f"FROM (SELECT * FROM {table} WHERE {where}) {table}\n")
+    return sql
+
+
+# Incremental refresh from the state at a mark: the facts built from batches
+# up to the mark, then the newest later version of each key, enriched with
+# patients as they are after all batches, replaces the stored row when it
+# has an age band.
+REFRESH_MARK = "2026-03-12T02:00:00Z"
+_UP_TO_MARK = f"ingested_at <= TIMESTAMPTZ '{REFRESH_MARK}'"
+
+
+def _refreshed(current_sql: str, fact_table: str, keys: list[str]) -> str:
+    history = _as_of(current_sql, {fact_table: _UP_TO_MARK, "raw_patients": _UP_TO_MARK})
+    after = "ingested_at > (SELECT coalesce(max(ingested_at), TIMESTAMPTZ '1800-01-01') FROM history)"
+    fresh = _as_of(current_sql, {fact_table: after})
+    same_key = " AND ".join(f"f.{k} = h.{k}" for k in keys)
+    return f"""
+WITH history AS ({history}),
+fresh AS ({fresh})
+SELECT * FROM history h WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE {same_key})
+UNION ALL
+SELECT * FROM fresh
+"""
+
+
+# Refreshed tables list the columns a reader looks at first, then the others.
+_REFRESH_ENCOUNTER_ORDER = (
+    "encounter_id, patient_id, start_at, encounter_class, total_claim_cost, "
+    "patient_age_at_encounter_start_years, age_group_id, ingested_at, start_date, stop_at, stop_date, "
+    "patient_age_at_encounter_stop_years, encounter_duration_hours, encounter_duration_days, organization_id, "
+    "provider_id, payer_id, encounter_code, encounter_description, base_encounter_cost, payer_coverage, "
+    "reason_code, reason_description, age_group_name, age_group_description"
+)
+_REFRESH_CONDITION_ORDER = (
+    "encounter_id, condition_code, patient_id, condition_description, condition_description_type, start_date, "
+    "age_group_id, ingested_at, stop_date, patient_age_at_condition_start_years, "
+    "patient_age_at_condition_stop_years, condition_duration_hours, age_group_name, age_group_description"
+)
+REFRESH_CURRENT_ENCOUNTERS = (
+    f"SELECT {_REFRESH_ENCOUNTER_ORDER} FROM ("
+    + _refreshed(CURRENT_ENCOUNTERS, "raw_encounters", ["encounter_id"]) + ")"
+)
+REFRESH_CURRENT_CONDITIONS = (
+    f"SELECT {_REFRESH_CONDITION_ORDER} FROM ("
+    + _refreshed(CURRENT_CONDITIONS, "raw_conditions", ["encounter_id", "condition_code"]) + ")"
+)

@@ -34,6 +34,8 @@ CASES = {
     "encounter_pairs": ref.ENCOUNTER_PAIRS,
     "top_medications": ref.TOP_MEDICATIONS,
     "patient_preview": ref.PATIENT_PREVIEW,
+    "refresh_current_encounters": ref.REFRESH_CURRENT_ENCOUNTERS,
+    "refresh_current_conditions": ref.REFRESH_CURRENT_CONDITIONS,
 }
 
 # Medication rows are compared without the surrogate key, whose hex value is
