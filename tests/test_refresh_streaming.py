@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from clinarc.functions.columns import stamp_instant
+from clinarc.functions.columns import stamp_instant, stamp_text
 from clinarc.operators.incremental import new_rows
 from clinarc.plans import jobs, refresh
 from clinarc.plans.model import Model, folder_reader, partitioned_reader
@@ -111,3 +111,31 @@ def test_new_rows_prunes_batch_folders(spark, sf001):
     plan = fresh._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(ingested_at" in plan
     assert fresh.select("ingested_at").distinct().count() == 4
+
+
+def test_batch_by_batch_equals_full_build(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    raw = folder_reader(spark, folder)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="batches-"))
+    stamps = [r[0] for r in raw("patients").select(stamp_text("ingested_at")).distinct().orderBy(1).collect()]
+    entities = ["patients", "providers"]
+    for stamp in stamps:
+        def limited(entity, upto=stamp):
+            return raw(entity).where(F.col("ingested_at") <= stamp_instant(F.lit(upto)))
+
+        refresh.refresh_current(spark, limited, store, entities)
+    full = Model(spark, raw)
+    for e in entities:
+        assert same_rows(store.read(f"current_{e}"), full.current(e))
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("1", "7", "16"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(sorted(tuple(r) for r in jobs.readmissions_daily_previous_anchor(spark, sf001).collect()))
+        assert results[0] == results[1] == results[2]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
