@@ -83,18 +83,29 @@ def expand_instant(name: str, source: str | None = None) -> list[Column]:
     ]
 
 
+def encode_values(cols) -> Column:
+    """One text holding several values unambiguously.
+
+    Each value becomes '<length>:<text>' and NULL becomes '~', joined by ',';
+    the length prefixes mean no character inside a value can make two
+    different tuples encode alike.  Only codegen-friendly expressions.
+    """
+    parts = [
+        F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), c), F.lit("~"))
+        for c in (_col(c).cast("string") for c in cols)
+    ]
+    return F.concat_ws(",", *parts)
+
+
 def surrogate_key(*cols) -> Column:
     """32-character hex key of typed values.
 
-    Equal keys exactly when every value is equal, NULL matching NULL.  The
-    values are encoded as a JSON array of text, so no separator inside a
-    value can make two different tuples collide.  Pass typed columns:
-    decimals then enter in their canonical typed form (12.5 and 12.50 are
-    one value) and timestamps as epoch microseconds, whatever the session
-    time zone.
+    Equal keys exactly when every value is equal, NULL matching NULL (up to
+    MD5 collisions).  Pass typed columns: decimals then enter in their
+    canonical typed form (12.5 and 12.50 are one value) and timestamps as
+    epoch microseconds, whatever the session time zone.
     """
-    parts = [_col(c).cast("string") for c in cols]
-    return F.md5(F.to_json(F.array(*parts)))
+    return F.md5(encode_values(cols))
 
 
 # Name of the row fingerprint column carried from the raw scan to the dedup step.
@@ -109,8 +120,7 @@ def row_fingerprint(cols) -> Column:
     has to carry the columns its consumer needs plus these 32 characters,
     instead of every column of the row.
     """
-    parts = [F.coalesce(_col(c), F.lit("\x02")) for c in cols]
-    return F.md5(F.concat_ws("\x01", *parts))
+    return F.md5(encode_values(cols))
 
 
 def age_years(birth, at) -> Column:
@@ -140,9 +150,10 @@ def duration_days(start, stop) -> Column:
     return duration_hours(start, stop) / F.lit(24.0)
 
 
-# Characters after which a letter starts a new word: white space and
-# punctuation, ASCII and Unicode.
-_WORD_BREAK = r"(?<=[\s\p{Punct}\p{IsPunctuation}])"
+# Characters other than a plain space after which a letter starts a new
+# word: other white space and punctuation, ASCII and Unicode.
+_WORD_BREAK = r"([\t\n\x0B\f\r\p{Punct}\p{IsPunctuation}])"
+_MARK = "\u0001"
 
 
 def title_case(c) -> Column:
@@ -150,13 +161,13 @@ def title_case(c) -> Column:
 
     Words start at the beginning and after white space or punctuation, so
     'urgent-care' becomes 'Urgent-Care'.  Spaces are kept as they are.
+    Spark's initcap starts words after a space only, so a marked space is
+    put after every other word break, initcap runs, and the marks are taken
+    out again; every step is a plain string expression.
     """
     c = _col(c)
-    pieces = F.split(c, _WORD_BREAK)
-    cased = F.transform(
-        pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substr(p, F.lit(2))))
-    )
-    return F.when(c.isNotNull(), F.array_join(cased, ""))
+    marked = F.regexp_replace(c, _WORD_BREAK, "$1" + _MARK + " ")
+    return F.regexp_replace(F.initcap(marked), _MARK + " ", "")
 
 
 _FIRST_NONEMPTY_PARENS = r"\(([^)]+)\)"
