@@ -118,9 +118,13 @@ def row_fingerprint(cols) -> Column:
     Used to break ties between different versions delivered in the same
     batch.  Because it is computed at the scan, the dedup that follows only
     has to carry the columns its consumer needs plus these 32 characters,
-    instead of every column of the row.
+    instead of every column of the row.  Values are joined by the ASCII
+    unit separator (NULL as the record separator), which delivered text
+    does not contain; any deterministic choice among tied rows is allowed,
+    so this cheaper encoding is enough here.
     """
-    return F.md5(encode_values(cols))
+    parts = [F.coalesce(_col(c), F.lit("\x1e")) for c in cols]
+    return F.md5(F.concat_ws("\x1f", *parts))
 
 
 def age_years(birth, at) -> Column:

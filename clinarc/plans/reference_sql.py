@@ -48,8 +48,8 @@ _RAW_COLUMNS = {
 
 def _fp(entity: str) -> str:
     """The row fingerprint: MD5 of the delivered texts, which breaks ties between versions of one batch."""
-    parts = ", ".join(f"""coalesce(length("{c}") || ':' || "{c}", '~')""" for c in _RAW_COLUMNS[entity])
-    return f"md5(concat_ws(',', {parts})) AS _fp"
+    parts = ", ".join(f'coalesce("{c}", chr(30))' for c in _RAW_COLUMNS[entity])
+    return f"md5(concat_ws(chr(31), {parts})) AS _fp"
 
 
 _PATIENTS_VERSIONS = f"""
