@@ -21,16 +21,16 @@ STAGED_NOT_NULL = {
     "medications": ["patient_id", "encounter_id", "medication_code", "start_date"],
 }
 
-# Record key of each staged table; with ingested_at it must be unique.
+# Record key of each staged table; with ingested_at it must be unique.  The
+# medication surrogate key is a function of its six identity fields, so
+# grouping by those six alone gives the same groups without hashing.
 VERSION_KEYS = {
     "patients": ["patient_id"],
     "organizations": ["organization_id"],
     "providers": ["provider_id"],
     "encounters": ["encounter_id"],
     "conditions": ["encounter_id", "condition_code"],
-    "medications": [
-        "patient_medication_id", "encounter_id", "medication_code", "start_at", "stop_at", "base_cost", "dispenses",
-    ],
+    "medications": ["encounter_id", "medication_code", "start_at", "stop_at", "base_cost", "dispenses"],
 }
 
 # Delivered date and instant texts that must have the required shape:
