@@ -22,7 +22,7 @@ from clinarc.functions.columns import stamp_instant
 from clinarc.plans import current, marts
 from clinarc.plans.model import Model, RawReader
 from clinarc.sources.raw import ENTITIES
-from clinarc.sources.store import TableStore
+from clinarc.sources.store import TableStore, publish
 
 FACTS = ("encounters", "conditions", "medications")
 
@@ -88,8 +88,10 @@ def publish_marts(spark: SparkSession, currents: dict[str, DataFrame], store: Ta
     rel["dim_medications"] = marts.dim_medications(currents["medications"])
     rel["fact_encounters"] = marts.fact_encounters(currents["encounters"])
     rel["fact_conditions"] = marts.fact_conditions(currents["conditions"], currents["encounters"])
-    rel["readmissions_daily"] = store.write(marts.readmissions_daily(rel["fact_encounters"]), "readmissions_daily")
-    rel["encounters_by_month"] = store.write(marts.encounters_by_month(currents["encounters"]), "encounters_by_month")
+    rel["readmissions_daily"] = publish(marts.readmissions_daily(rel["fact_encounters"]), "readmissions_daily",
+                                        "table", store)
+    rel["encounters_by_month"] = publish(marts.encounters_by_month(currents["encounters"]), "encounters_by_month",
+                                         "table", store)
     rel["medications_by_age_group"] = marts.medications_by_age_group(currents["medications"])
     views = dict(rel)
     # Dimensions that are the current tables themselves, and the medication fact.

@@ -11,6 +11,7 @@ from __future__ import annotations
 import csv
 import io
 import os
+import uuid
 import zipfile
 from collections.abc import Iterable, Iterator
 
@@ -124,20 +125,30 @@ def landing_names(routed: DataFrame, stamp: str) -> DataFrame:
 
 
 def _write_member(root: str, rel: str, data: bytes) -> None:
+    """Write one landed file atomically: a hidden temporary name, then a rename.
+
+    A retried task rewrites the same bytes, and a reader listing the landing
+    zone (which skips names starting with '.') never sees a half-written file.
+    """
     target = f"{root.rstrip('/')}/{rel}"
     if target.startswith("file:"):
         target = target[len("file:"):]
+    folder, name = target.rsplit("/", 1)
+    temp = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
     if "://" in target:
         from pyarrow import fs as pafs
 
-        filesystem, inner = pafs.FileSystem.from_uri(target)
-        filesystem.create_dir(inner.rsplit("/", 1)[0], recursive=True)
-        with filesystem.open_output_stream(inner) as fh:
+        filesystem, inner_temp = pafs.FileSystem.from_uri(temp)
+        _, inner_target = pafs.FileSystem.from_uri(target)
+        filesystem.create_dir(inner_temp.rsplit("/", 1)[0], recursive=True)
+        with filesystem.open_output_stream(inner_temp) as fh:
             fh.write(data)
+        filesystem.move(inner_temp, inner_target)
         return
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    with open(target, "wb") as fh:
+    os.makedirs(folder, exist_ok=True)
+    with open(temp, "wb") as fh:
         fh.write(data)
+    os.replace(temp, target)
 
 
 def _land(landing_root: str):

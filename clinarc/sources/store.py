@@ -56,3 +56,20 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return self.spark.read.parquet(path)
+
+
+def publish(df: DataFrame, name: str, mode: str = "view", store: TableStore | None = None) -> DataFrame:
+    """Expose a relation under a name: as a temporary view, or rebuilt as a stored table.
+
+    A view is computed by each reader; a table is written once (a new
+    version in the store) and readers scan the files.  Either way the
+    relation is also registered as a temporary view under its name.
+    """
+    if mode == "table":
+        if store is None:
+            raise ValueError("publishing a table needs a TableStore")
+        df = store.write(df, name)
+    elif mode != "view":
+        raise ValueError(f"mode must be 'view' or 'table', not {mode!r}")
+    df.createOrReplaceTempView(name)
+    return df

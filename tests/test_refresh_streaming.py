@@ -139,3 +139,17 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         assert results[0] == results[1] == results[2]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_failed_write_leaves_the_stored_table_alone(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.write(spark.createDataFrame([(1,), (2,)], "k int"), "t")
+    bad = spark.createDataFrame([(3,)], "k int").select(
+        F.when(F.col("k") == 3, F.raise_error(F.lit("made-up failure for the test"))).otherwise(F.col("k")).alias("k"))
+    try:
+        store.write(bad, "t")
+    except Exception:
+        pass
+    assert sorted(r["k"] for r in store.read("t").collect()) == [1, 2]
+    store.write(spark.createDataFrame([(5,)], "k int"), "t")
+    assert [r["k"] for r in store.read("t").collect()] == [5]
