@@ -83,3 +83,28 @@ def upsert(target: DataFrame | None, delta: DataFrame, keys: Sequence[str]) -> D
         cond = term if cond is None else cond & term
     keep = target.join(renamed, on=cond, how="left_anti")
     return keep.unionByName(delta.select(*target.columns))
+
+
+def merge_newest(target: DataFrame | None, delta: DataFrame, keys: Sequence[str],
+                 order: str = "ingested_at") -> DataFrame:
+    """Merge delta into target keeping, per key, the row with the greatest order value.
+
+    Unlike upsert, an older or replayed delta row never replaces a newer
+    stored one, so applying the same delta twice, or deltas out of order,
+    gives the same table.  Only the stored rows whose key occurs in delta
+    take part in the comparison; the rest of the table passes through an
+    anti join, which adaptive execution plans as a broadcast of the delta's
+    keys when they are small, so the stored table is not shuffled.
+    """
+    if target is None:
+        return latest_per_key(delta, keys, order)
+    delta = delta.select(*target.columns, *[c for c in delta.columns if c == FINGERPRINT])
+    renamed = delta.select(*[F.col(k).alias(f"_merge_k{i}") for i, k in enumerate(keys)]).distinct()
+    cond = None
+    for i, k in enumerate(keys):
+        term = F.col(k) == F.col(f"_merge_k{i}")
+        cond = term if cond is None else cond & term
+    untouched = target.join(renamed, on=cond, how="left_anti")
+    touched = target.join(renamed, on=cond, how="left_semi")
+    contenders = touched.unionByName(delta.drop(FINGERPRINT) if FINGERPRINT in delta.columns else delta)
+    return untouched.unionByName(latest_per_key(contenders, keys, order))

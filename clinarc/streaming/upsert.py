@@ -3,7 +3,8 @@
 Raw batches arrive as files; each micro-batch is staged, reduced to the
 newest version per key, and merged into the stored table by keeping, per
 key, the row with the greatest ingested_at among the stored row and the new
-ones.  That merge is idempotent and order-free: a replayed micro-batch, a
+ones (merge_newest: only stored rows whose key is in the batch are
+compared; the rest of the table is carried over without a shuffle).  That merge is idempotent and order-free: a replayed micro-batch, a
 batch delivered twice, or an old batch arriving late can never replace a
 newer version, so the table after the stream drains equals a full build.
 The stream's checkpoint records which files were applied; a restart
@@ -18,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from clinarc.operators.incremental import latest_per_key
+from clinarc.operators.incremental import latest_per_key, merge_newest
 from clinarc.plans.current import enrich_conditions, enrich_encounters, enrich_medications
 from clinarc.plans.staging import STAGED_KEYS, stage
 from clinarc.sources.raw import raw_schema, with_fingerprint
@@ -61,8 +62,7 @@ class KeyedMerge:
                 patients = batch.sparkSession.createDataFrame([], "patient_id string, birth_date date")
             delta = ENRICHERS[self.entity](delta, patients)
         target = self.store.read(self.table)
-        merged = delta if target is None else latest_per_key(target.unionByName(delta.select(*target.columns)), keys)
-        self.store.write(merged, self.table)
+        self.store.write(merge_newest(target, delta, keys), self.table)
 
 
 def start_upsert_stream(spark: SparkSession, source_folder: str, entity: str, store: TableStore,

@@ -194,3 +194,16 @@ def test_top_medications_orders_before_limit(spark):
     df = spark.createDataFrame(rows, "medication_description string, total_dispenses decimal(38,9)")
     top = [r["medication_description"] for r in reports.top_medications(df, 3).collect()]
     assert top == ["m9", "m8", "m7"]
+
+
+def test_merge_newest_ignores_replays_and_old_rows(spark):
+    t1, t2, t3 = (dt.datetime(2026, 3, d, 2) for d in (1, 2, 3))
+    target = spark.createDataFrame([("a", "v2", t2), ("b", "v1", t1), ("c", "keep", t1)],
+                                   "k string, v string, ingested_at timestamp")
+    delta = spark.createDataFrame([("a", "old", t1), ("b", "new", t3), ("d", "ins", t1)],
+                                  "k string, v string, ingested_at timestamp")
+    merged = incremental.merge_newest(target, delta, ["k"])
+    got = sorted((r["k"], r["v"]) for r in merged.collect())
+    assert got == [("a", "v2"), ("b", "new"), ("c", "keep"), ("d", "ins")]
+    again = sorted((r["k"], r["v"]) for r in incremental.merge_newest(merged, delta, ["k"]).collect())
+    assert again == got
