@@ -25,7 +25,10 @@ def _date(c: str, prefix: str) -> str:
 
 def _instant(c: str) -> str:
     q = f'"{c}"'
-    at = f"CASE WHEN regexp_full_match({q}, '{_INSTANT}') THEN try_cast({q} AS TIMESTAMPTZ) END"
+    # Text without an offset is UTC whatever the session's time zone.
+    parsed = (f"CASE WHEN regexp_matches({q}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') THEN try_cast({q} AS TIMESTAMPTZ) "
+              f"ELSE timezone('UTC', try_cast({q} AS TIMESTAMP)) END")
+    at = f"CASE WHEN regexp_full_match({q}, '{_INSTANT}') THEN {parsed} END"
     return f"{q} AS {c}_at_string, {at} AS {c}_at, CAST(timezone('UTC', {at}) AS DATE) AS {c}_date"
 
 
