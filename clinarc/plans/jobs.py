@@ -17,10 +17,12 @@ from clinarc.sources.raw import ENTITIES
 from clinarc.sources.store import TableStore
 
 
-def model(spark: SparkSession, source_dir: str, materialize: bool = False) -> Model:
+def model(spark: SparkSession, source_dir: str, materialize: bool = False, verify_keys: bool = True) -> Model:
+    """The model over a folder of raw tables; materialize stores the current tables as they are built."""
     prepare(spark)
     store = TableStore(spark, new_run_folder(spark, "model")) if materialize else None
-    return Model(spark, folder_reader(spark, source_dir), store=store, materialize=materialize)
+    return Model(spark, folder_reader(spark, source_dir), store=store, materialize=materialize,
+                 verify_keys=verify_keys)
 
 
 def lead_columns(df: DataFrame, first: list[str]) -> DataFrame:
@@ -210,7 +212,8 @@ def check_current_key_uniqueness(spark, source_dir):
 
 
 def quality_report(spark, source_dir):
-    return checks.quality_report(model(spark, source_dir, materialize=True))
+    # The report checks the current tables' keys itself.
+    return checks.quality_report(model(spark, source_dir, materialize=True, verify_keys=False))
 
 
 # Incremental refresh.  The stored tables start as a build over the batches
@@ -272,7 +275,8 @@ def build_star_schema(spark, source_dir):
     """
     prepare(spark)
     store = TableStore(spark, new_run_folder(spark, "star"))
-    m = Model(spark, folder_reader(spark, source_dir), store=store, materialize=True)
+    # Key checks of the stored tables are part of the quality report run after the build.
+    m = Model(spark, folder_reader(spark, source_dir), store=store, materialize=True, verify_keys=False)
     currents = {e: m.current(e) for e in ENTITIES}
     relations = refresh.publish_marts(spark, currents, store)
     store.write(checks.quality_report(m), "quality_report")

@@ -49,8 +49,9 @@ def verify_key(df: DataFrame, name: str, keys: list[str]) -> None:
 
 class Model:
     def __init__(self, spark: SparkSession, raw: RawReader, store: TableStore | None = None,
-                 materialize: bool = False, raw_filter=None):
+                 materialize: bool = False, raw_filter=None, verify_keys: bool = True):
         self.spark = spark
+        self.verify_keys = verify_keys
         self._raw = raw
         self.store = store
         self.materialize = materialize and store is not None
@@ -62,7 +63,8 @@ class Model:
             df = build()
             if self.materialize and name.startswith("current_"):
                 df = self.store.write(df, name)
-                verify_key(df, name, STAGED_KEYS[name[len("current_"):]])
+                if self.verify_keys:
+                    verify_key(df, name, STAGED_KEYS[name[len("current_"):]])
             self._memo[name] = df
         return self._memo[name]
 
