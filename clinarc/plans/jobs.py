@@ -134,6 +134,10 @@ def encounters_by_month(spark, source_dir):
     return _stored(spark, model(spark, source_dir).encounters_by_month(), "encounters_by_month")
 
 
+def encounters_by_facility_month(spark, source_dir):
+    return model(spark, source_dir).encounters_by_facility_month()
+
+
 def medications_by_age_group(spark, source_dir):
     return model(spark, source_dir).medications_by_age_group()
 

@@ -79,3 +79,25 @@ def medications_by_age_group(medications: DataFrame) -> DataFrame:
     return medications.groupBy(*MEDICATION_GROUP).agg(
         F.sum("dispenses").cast("decimal(38,9)").alias("total_dispenses")
     )
+
+
+def encounters_by_facility_month(encounters: DataFrame, organizations: DataFrame, providers: DataFrame) -> DataFrame:
+    """Monthly encounter count and claim cost per facility, provider speciality and class.
+
+    The facility and speciality grain the monthly mart leaves out.  Both
+    dimensions are current tables joined on their keys (left joins, so an
+    encounter whose organization or provider is unknown is kept with NULL
+    attributes); adaptive execution broadcasts them when they are small.
+    """
+    orgs = organizations.select(F.col("organization_id").alias("_oid"), F.col("name").alias("organization_name"))
+    provs = providers.select(F.col("provider_id").alias("_pid"), "speciality")
+    e = encounters.join(orgs, encounters["organization_id"] == orgs["_oid"], "left")
+    e = e.join(provs, e["provider_id"] == provs["_pid"], "left")
+    month = month_start(F.col("start_date").cast("timestamp"))
+    return e.groupBy(
+        "organization_id", "organization_name", "speciality", "encounter_class",
+        month.alias("encounter_month_timestamp"),
+    ).agg(
+        F.count(F.lit(1)).alias("encounter_count"),
+        F.sum("total_claim_cost").cast("decimal(38,9)").alias("total_claim_cost"),
+    )

@@ -138,6 +138,14 @@ class Model:
     def encounters_by_month(self) -> DataFrame:
         return self._get("encounters_by_month", lambda: marts.encounters_by_month(self.current_encounters()))
 
+    def encounters_by_facility_month(self) -> DataFrame:
+        return self._get(
+            "encounters_by_facility_month",
+            lambda: marts.encounters_by_facility_month(
+                self.current_encounters(), self.current_organizations(), self.current_providers()
+            ),
+        )
+
     def medications_by_age_group(self) -> DataFrame:
         return self._get(
             "medications_by_age_group", lambda: marts.medications_by_age_group(self.current_medications())

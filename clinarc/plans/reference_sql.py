@@ -490,3 +490,13 @@ REFRESH_CURRENT_CONDITIONS = (
     f"SELECT {_REFRESH_CONDITION_ORDER} FROM ("
     + _refreshed(CURRENT_CONDITIONS, "raw_conditions", ["encounter_id", "condition_code"]) + ")"
 )
+
+ENCOUNTERS_BY_FACILITY_MONTH = f"""
+SELECT e.organization_id, o.name AS organization_name, p.speciality, e.encounter_class,
+  CAST(date_trunc('month', e.start_date) AS TIMESTAMP) AS encounter_month_timestamp,
+  CAST(count(*) AS BIGINT) AS encounter_count, CAST(sum(e.total_claim_cost) AS DECIMAL(38,9)) AS total_claim_cost
+FROM ({CURRENT_ENCOUNTERS}) e
+LEFT JOIN ({CURRENT_ORGANIZATIONS}) o ON e.organization_id = o.organization_id
+LEFT JOIN ({CURRENT_PROVIDERS}) p ON e.provider_id = p.provider_id
+GROUP BY 1, 2, 3, 4, 5
+"""

@@ -35,6 +35,7 @@ CASES = {
     "top_medications": ref.TOP_MEDICATIONS,
     "patient_preview": ref.PATIENT_PREVIEW,
     "refresh_current_encounters": ref.REFRESH_CURRENT_ENCOUNTERS,
+    "encounters_by_facility_month": ref.ENCOUNTERS_BY_FACILITY_MONTH,
     "refresh_current_conditions": ref.REFRESH_CURRENT_CONDITIONS,
 }
 
