@@ -63,10 +63,15 @@ def convert_files(spark: SparkSession, todo: DataFrame, dest_root: str, multilin
         r["path"]: tuple(r["header"] or [])
         for r in csv_files.probe_headers(spark.createDataFrame([(f["path"],) for f in files], "path string")).collect()
     }
+    failed_stamps: set[str] = set()
     by_entity: dict[str, list] = defaultdict(list)
     for r in files:
-        by_entity[r["entity"]].append(r)
-    failed_stamps: set[str] = set()
+        if not headers.get(r["path"]):
+            # An empty or unreadable file fails its batch like a file that does not parse.
+            failed_stamps.add(r["stamp"])
+            report.failed_files.append((r["path"], r["stamp"], "no header record"))
+        else:
+            by_entity[r["entity"]].append(r)
     for entity in sorted(by_entity):
         rows = by_entity[entity]
         try:

@@ -37,7 +37,9 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Paths of every file under root, recursively; file content is not read.
 
     Folder names may contain ':' (batch stamps), which globbing cannot take,
-    so the root is listed recursively instead of matched by pattern.
+    so the root is listed recursively instead of matched by pattern.  Like
+    every Spark file source it skips hidden names (starting with '.' or
+    '_') and zero-byte files, which hold no records.
     """
     return (
         spark.read.format("binaryFile")

@@ -179,3 +179,20 @@ def test_archives_land_and_convert(spark):
     assert names == [("1", "a"), ("2", "b")]
     with pytest.raises(ValueError):
         archives.land_archives(arch, root, "2023-01-05T00:00:00Z", allow=[])
+
+
+def test_file_without_header_fails_its_batch_but_not_the_others(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    write(root, "2023-01-01T00:00:00Z/patients.csv", CSV_A)
+    # Made-up broken delivery: blank lines and no header record.
+    write(root, "2023-01-01T00:00:00Z/encounters.csv", "\n\n")
+    # Zero-byte files are not listed at all: they hold no records to convert.
+    write(root, "2023-01-01T00:00:00Z/providers.csv", "")
+    write(root, "2023-01-02T00:00:00Z/patients.csv", CSV_B)
+    dest = tempfile.mkdtemp(prefix="raw-")
+    ledger = Ledger(TableStore(spark, tempfile.mkdtemp(prefix="tables-")))
+    report = conversion.convert_batches(spark, root, dest, ledger)
+    assert [(f[1], f[2]) for f in report.failed_files] == [("2023-01-01T00:00:00Z", "no header record")]
+    assert sorted(report.converted) == [("patients", "2023-01-01T00:00:00Z"), ("patients", "2023-01-02T00:00:00Z")]
+    assert report.recorded == []
+    assert ledger.read() is None or ledger.read().count() == 0
