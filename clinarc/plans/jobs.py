@@ -8,16 +8,20 @@ root (see clinarc.session.storage_root) and return it read back.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clinarc.plans import checks, refresh, reports
 from clinarc.plans.model import Model, folder_reader
 from clinarc.session import new_run_folder, prepare
-from clinarc.sources.raw import ENTITIES
+from clinarc.sources import fs
+from clinarc.sources.raw import ENTITIES, raw_table_path
 from clinarc.sources.store import TableStore
 
 
-def model(spark: SparkSession, source_dir: str, materialize: bool = False, verify_keys: bool = True) -> Model:
+def model(spark: SparkSession, source_dir: str, materialize: bool | Collection[str] = False,
+          verify_keys: bool = True) -> Model:
     """The model over a folder of raw tables; materialize stores the current tables as they are built."""
     prepare(spark)
     store = TableStore(spark, new_run_folder(spark, "model")) if materialize else None
@@ -30,6 +34,29 @@ def lead_columns(df: DataFrame, first: list[str]) -> DataFrame:
     return df.select(*first, *[c for c in df.columns if c not in first])
 
 
+# Raw encounter bytes above which gap jobs store the current encounters first.
+GAP_STORE_ABOVE_BYTES = 256 * 1024 * 1024
+
+
+def gap_model(spark: SparkSession, source_dir: str) -> Model:
+    """The model for jobs that measure the encounter gap.
+
+    The gap reads the current encounters twice (once for the per-group
+    anchor, once for the rows it is joined back to), and Spark does not
+    share the two dedup shuffles because each side keeps different columns.
+    Once the raw encounters exceed GAP_STORE_ABOVE_BYTES (session setting
+    ``clinarc.gap.storeAboveBytes``), the current encounters are stored
+    first, so the newest-version dedup of encounters and patients runs once
+    and both sides scan the stored files.  Below it, the fixed cost of a
+    write job outweighs repeating a small dedup.  The keys are unique by
+    construction, so the stored table is not checked again.
+    """
+    limit = int(spark.conf.get("clinarc.gap.storeAboveBytes", str(GAP_STORE_ABOVE_BYTES)))
+    if fs.total_size(spark, raw_table_path(source_dir, "encounters")) > limit:
+        return model(spark, source_dir, materialize={"current_encounters"}, verify_keys=False)
+    return model(spark, source_dir)
+
+
 def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return TableStore(spark, new_run_folder(spark, "marts")).write(df, name)
 
@@ -104,11 +131,11 @@ FACT_CONDITION_LEAD = [
 
 
 def fact_encounters(spark, source_dir):
-    return lead_columns(model(spark, source_dir).fact_encounters("first"), FACT_ENCOUNTER_LEAD)
+    return lead_columns(gap_model(spark, source_dir).fact_encounters("first"), FACT_ENCOUNTER_LEAD)
 
 
 def fact_encounters_previous_anchor(spark, source_dir):
-    return model(spark, source_dir).fact_encounters("previous").select(
+    return gap_model(spark, source_dir).fact_encounters("previous").select(
         "encounter_id", "patient_id", "organization_id", "encounter_class", "start_at", "start_date",
         "days_between_encounters", "past_encounter_number",
     )
@@ -123,11 +150,11 @@ def orphan_conditions(spark, source_dir):
 
 
 def readmissions_daily(spark, source_dir):
-    return _stored(spark, model(spark, source_dir).readmissions_daily("first"), "readmissions_daily")
+    return _stored(spark, gap_model(spark, source_dir).readmissions_daily("first"), "readmissions_daily")
 
 
 def readmissions_daily_previous_anchor(spark, source_dir):
-    return model(spark, source_dir).readmissions_daily("previous")
+    return gap_model(spark, source_dir).readmissions_daily("previous")
 
 
 def encounters_by_month(spark, source_dir):
@@ -148,15 +175,15 @@ def top_medications(spark, source_dir):
 
 
 def readmissions_by_class(spark, source_dir):
-    return reports.readmissions_by_class(model(spark, source_dir).readmissions_daily("first"))
+    return reports.readmissions_by_class(gap_model(spark, source_dir).readmissions_daily("first"))
 
 
 def encounter_pairs(spark, source_dir):
-    return reports.encounter_pairs(model(spark, source_dir).current_encounters())
+    return reports.encounter_pairs(gap_model(spark, source_dir).current_encounters())
 
 
 def short_gap_encounters(spark, source_dir):
-    return reports.short_gap_encounters(model(spark, source_dir).fact_encounters("first"))
+    return reports.short_gap_encounters(gap_model(spark, source_dir).fact_encounters("first"))
 
 
 def duplicate_medications(spark, source_dir):

@@ -7,12 +7,13 @@ the whole chain from the raw scan to the result (column pruning reaches the
 Parquet reader through staging).  ``materialize`` stores the current tables
 as they are built, which is what the daily build does: facts are then
 enriched against stored, complete patients, and every later plan starts
-from those files instead of from the raw versions.
+from those files instead of from the raw versions.  It may also name the
+relations to store, so a job stores only what it reads more than once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,25 +50,30 @@ def verify_key(df: DataFrame, name: str, keys: list[str]) -> None:
 
 class Model:
     def __init__(self, spark: SparkSession, raw: RawReader, store: TableStore | None = None,
-                 materialize: bool = False, raw_filter=None, verify_keys: bool = True):
+                 materialize: bool | Collection[str] = False, raw_filter=None, verify_keys: bool = True):
         self.spark = spark
         self.verify_keys = verify_keys
         self._raw = raw
         self.store = store
-        self.materialize = materialize and store is not None
+        self.materialize = materialize if store is not None else False
         self.raw_filter = raw_filter
         self._memo: dict[str, DataFrame] = {}
 
     def _get(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._memo:
             df = build()
-            if self.materialize and name.startswith("current_"):
+            if self._stores(name):
                 df = self.store.write(df, name)
                 if self.verify_keys:
                     verify_key(df, name, STAGED_KEYS[name[len("current_"):]])
             self._memo[name] = df
         return self._memo[name]
 
+    def _stores(self, name: str) -> bool:
+        if self.materialize is True:
+            return name.startswith("current_")
+        return bool(self.materialize) and name in self.materialize
+
     def raw(self, entity: str) -> DataFrame:
         df = self._raw(entity)
         if self.raw_filter is not None:

@@ -63,9 +63,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def raw_table_path(folder: str, entity: str) -> str:
+    """Where a folder of single tables keeps the raw table of an entity."""
+    return f"{folder.rstrip('/')}/raw_{entity}.parquet"
+
+
 def read_raw_table(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     """The raw table of an entity from a folder of single tables."""
-    return read_table(spark, folder, f"raw_{entity}")
+    return spark.read.parquet(raw_table_path(folder, entity))
 
 
 def read_raw(spark: SparkSession, root: str, entity: str) -> DataFrame:

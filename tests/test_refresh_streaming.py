@@ -153,3 +153,21 @@ def test_failed_write_leaves_the_stored_table_alone(spark):
     assert sorted(r["k"] for r in store.read("t").collect()) == [1, 2]
     store.write(spark.createDataFrame([(5,)], "k int"), "t")
     assert [r["k"] for r in store.read("t").collect()] == [5]
+
+
+def test_gap_jobs_agree_whether_or_not_encounters_are_stored_first(spark, odd):
+    def rows(name):
+        return sorted(getattr(jobs, name)(spark, odd).collect(), key=repr)
+
+    names = ["fact_encounters", "fact_encounters_previous_anchor", "readmissions_daily", "encounter_pairs"]
+    spark.conf.set("clinarc.gap.storeAboveBytes", str(1 << 60))
+    try:
+        planned = {n: rows(n) for n in names}
+        spark.conf.set("clinarc.gap.storeAboveBytes", "0")
+        stored = {n: rows(n) for n in names}
+        plan = _plan(jobs.fact_encounters(spark, odd))
+    finally:
+        spark.conf.unset("clinarc.gap.storeAboveBytes")
+    assert stored == planned
+    # Stored first, the gap plan scans the stored table and repeats no dedup.
+    assert "WindowGroupLimit" not in plan
