@@ -243,8 +243,12 @@ def check_current_key_uniqueness(spark, source_dir):
 
 
 def quality_report(spark, source_dir):
-    # The report checks the current tables' keys itself.
-    return checks.quality_report(model(spark, source_dir, materialize=True, verify_keys=False))
+    # Patients feed every fact table and encounters feed the gap as well as
+    # their own checks, so those two are stored and read back; the other
+    # current tables are read by one check each and stay in the plan.  The
+    # report checks the current tables' keys itself.
+    stored = {"current_patients", "current_encounters"}
+    return checks.quality_report(model(spark, source_dir, materialize=stored, verify_keys=False))
 
 
 # Incremental refresh.  The stored tables start as a build over the batches
