@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clinarc.functions.columns import stamp_text
 from clinarc.plans import conversion
-from clinarc.sources import archives, csv_files, landing
+from clinarc.sources import archives, csv_files, fs, landing
 from clinarc.sources.ledger import Ledger, read_ledger
 from clinarc.sources.raw import read_raw
 from clinarc.sources.store import TableStore
@@ -196,3 +196,14 @@ def test_file_without_header_fails_its_batch_but_not_the_others(spark):
     assert sorted(report.converted) == [("patients", "2023-01-01T00:00:00Z"), ("patients", "2023-01-02T00:00:00Z")]
     assert report.recorded == []
     assert ledger.read() is None or ledger.read().count() == 0
+
+
+def test_total_size_counts_every_file_below_a_folder(spark):
+    root = tempfile.mkdtemp(prefix="sizes-")
+    os.makedirs(os.path.join(root, "a", "b"))
+    for rel, size in (("one.bin", 10), ("a/two.bin", 200), ("a/b/three.bin", 3000)):
+        with open(os.path.join(root, rel), "wb") as f:
+            f.write(b"x" * size)
+    assert fs.total_size(spark, root) == 3210
+    assert fs.total_size(spark, os.path.join(root, "a", "two.bin")) == 200
+    assert fs.total_size(spark, os.path.join(root, "absent")) == 0

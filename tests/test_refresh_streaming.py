@@ -171,3 +171,12 @@ def test_gap_jobs_agree_whether_or_not_encounters_are_stored_first(spark, odd):
     assert stored == planned
     # Stored first, the gap plan scans the stored table and repeats no dedup.
     assert "WindowGroupLimit" not in plan
+
+
+def test_model_stores_only_the_named_relations(spark, odd):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="model-store-"))
+    m = Model(spark, folder_reader(spark, odd), store=store, materialize={"current_encounters"}, verify_keys=False)
+    m.fact_encounters("first").count()
+    m.current_conditions().count()
+    assert store.versions("current_encounters") and not store.versions("current_patients")
+    assert not store.versions("current_conditions")
