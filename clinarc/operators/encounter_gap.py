@@ -12,7 +12,8 @@ encounters), so neither form puts a whole group into one task:
 
 * "first": the minimum is a grouped aggregate, combined map-side, then
   joined back on the group keys; adaptive execution splits a hot key's
-  partition of the large side.
+  partition of the large side.  The gap needs only the first time, a hash
+  aggregate; first_peer also names the peer, which needs a sorted one.
 * "previous": the window runs per group *and month of start*; the latest
   start of all earlier months comes from a window over the per-month
   maxima, a table with one row per group and month.
@@ -74,9 +75,7 @@ def with_encounter_gap(encounters: DataFrame, anchor: str = "first",
     nothing).  Blank text is an ordinary key value.
     """
     if anchor == "first":
-        with_peer = first_peer(encounters, keys, time_col, extra=())
-        gap = _days(F.unix_micros(F.col(time_col)), F.unix_micros(F.col("_peer.t")))
-        out = with_peer.withColumn("days_between_encounters", gap).drop("_peer")
+        out = _with_first_gap(encounters, keys, time_col)
     elif anchor == "previous":
         out = _with_previous_gap(encounters, keys, time_col)
     else:
@@ -84,6 +83,26 @@ def with_encounter_gap(encounters: DataFrame, anchor: str = "first",
     return out.withColumn("past_encounter_number", F.lit(1).cast("bigint"))
 
 
+def _with_first_gap(encounters: DataFrame, keys: Sequence[str], time_col: str) -> DataFrame:
+    # Only the first peer's time is needed here, and a plain minimum of a
+    # timestamp aggregates in a hash table without sorting its input (the
+    # struct minimum of first_peer needs a sort-based aggregate).
+    cols = list(encounters.columns)
+    firsts = (
+        encounters.where(_keys_known(keys) & F.col(time_col).isNotNull())
+        .groupBy(*[F.col(k).alias(f"_g_{k}") for k in keys])
+        .agg(F.min(time_col).alias("_first_t"))
+    )
+    cond = None
+    for k in keys:
+        term = F.col(k) == F.col(f"_g_{k}")
+        cond = term if cond is None else cond & term
+    joined = encounters.join(firsts, cond, "left")
+    first_t = F.when(F.col(time_col) > F.col("_first_t"), F.col("_first_t"))
+    gap = _days(F.unix_micros(F.col(time_col)), F.unix_micros(first_t))
+    return joined.select(*[F.col(c) for c in cols], gap.alias("days_between_encounters"))
+
+
 def _with_previous_gap(encounters: DataFrame, keys: Sequence[str], time_col: str) -> DataFrame:
     cols = list(encounters.columns)
     t = F.unix_micros(F.col(time_col))
