@@ -44,16 +44,19 @@ def _days(later_micros, earlier_micros):
 
 def first_peer(encounters: DataFrame, keys: Sequence[str] = GROUP_KEYS,
                time_col: str = "start_at", id_col: str = "encounter_id",
-               extra: Sequence[str] = ("stop_at",)) -> DataFrame:
+               extra: Sequence[str] = ("stop_at",), peers: DataFrame | None = None) -> DataFrame:
     """Add ``_peer``: a struct of the earliest strictly earlier peer, or NULL.
 
     The struct holds the peer's time, id and the extra columns.  When several
-    peers share the earliest time, the smallest id is named.
+    peers share the earliest time, the smallest id is named.  Peers are taken
+    from ``peers`` when given (it must hold every encounter of the groups in
+    ``encounters``), else from ``encounters`` itself.
     """
     cols = list(encounters.columns)
     fields = [F.col(time_col).alias("t"), F.col(id_col).alias("id"), *[F.col(c).alias(c) for c in extra]]
+    source = encounters if peers is None else peers
     firsts = (
-        encounters.where(_keys_known(keys) & F.col(time_col).isNotNull())
+        source.where(_keys_known(keys) & F.col(time_col).isNotNull())
         .groupBy(*[F.col(k).alias(f"_g_{k}") for k in keys])
         .agg(F.min(F.struct(*fields)).alias("_first"))
     )

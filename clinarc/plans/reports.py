@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clinarc.functions.bands import band_of
 from clinarc.functions.columns import age_years
-from clinarc.operators.encounter_gap import first_peer
+from clinarc.operators.encounter_gap import GROUP_KEYS, first_peer
 from clinarc.sources.raw import RAW_KEYS
 
 
@@ -32,17 +32,24 @@ def readmissions_by_class(daily: DataFrame) -> DataFrame:
 
 
 def encounter_pairs(encounters: DataFrame, n: int = 200) -> DataFrame:
-    """First n encounters by patient descending then start, with their first earlier peer."""
-    paired = first_peer(encounters, extra=("stop_at",))
+    """First n encounters by patient descending then start, with their first earlier peer.
+
+    The n rows are picked first (a top-n, kept per task and merged), so the
+    peer search runs only over the encounters of their groups: at most n
+    groups, whose keys are broadcast to select those encounters.
+    """
+    order = [F.col("patient_id").desc_nulls_last(), F.col("start_at").asc_nulls_last(), F.col("encounter_id")]
+    top = encounters.select(*GROUP_KEYS, "encounter_id", "start_at", "stop_at").orderBy(*order).limit(n)
+    groups = top.select(*GROUP_KEYS).distinct()
+    peers = encounters.join(F.broadcast(groups), list(GROUP_KEYS), "left_semi")
+    paired = first_peer(top, extra=("stop_at",), peers=peers)
     out = paired.select(
         "encounter_id", "patient_id", "start_at", "stop_at",
         F.col("_peer.id").alias("past_encounter_id"),
         F.col("_peer.t").alias("past_start_at"),
         F.col("_peer.stop_at").alias("past_stop_at"),
     )
-    return out.orderBy(
-        F.col("patient_id").desc_nulls_last(), F.col("start_at").asc_nulls_last(), F.col("encounter_id")
-    ).limit(n)
+    return out.orderBy(*order)
 
 
 def short_gap_encounters(facts: DataFrame, n: int = 100, below_days: float = 8.0) -> DataFrame:
