@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -327,7 +328,8 @@ class LanguageModel:
             nobody = _Block(np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0, np.uint16), np.zeros(0, np.uint32))
             for batch in batches:
                 kinds = batch.column("kind").to_numpy()
-                yield pa.RecordBatch.from_arrays(batch.filter(pa.array(kinds == _DONE)).columns[len(_NAMES):], names=names)
+                done = batch.filter(pa.array(kinds == _DONE))
+                yield pa.RecordBatch.from_arrays([done.column("part"), *[pa.nulls(done.num_rows, pa.binary())] * 2, *done.columns[len(_NAMES):]], names=["part", "keys", "sums", *names])
                 for i in np.flatnonzero(kinds != _DONE).tolist():
                     part, row = batch.column("part")[i].as_py(), [c[i] for c in batch.columns[2:7]]
                     if kinds[i] == _MODEL:  # comes before the texts
@@ -338,10 +340,23 @@ class LanguageModel:
                         model[part] = predictive(part, nobody)
                     chance, counts = model[part].look_up(np.repeat(asked.words, asked.sizes), asked.classes.astype(np.uint64))
                     sums = [np.bincount(asked.values, v, len(keys)) for v in (counts > 0, np.log10((counts + 1) / size), np.log10(chance))]
-                    met = np.flatnonzero(sums[2])
-                    zero = pa.array(np.zeros(len(met), np.int64))
-                    yield pa.RecordBatch.from_arrays([pa.nulls(len(met), batch.column("doc_id").type), pa.array(keys[met]), zero, zero, pa.array(sums[0][met].astype(np.int64)),
-                                                      pa.array(sums[1][met]), pa.array(sums[2][met])], names=names)
+                    yield pa.RecordBatch.from_arrays([pa.array([int(keys[0] % parts)], pa.int32()), pa.array([keys.tobytes()], pa.binary()), pa.array([np.stack(sums).tobytes()], pa.binary()),
+                                                      *(pa.nulls(1, done.schema.field(n).type) for n in names)], names=["part", "keys", "sums", *names])
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """The answers for the texts of one block, which come from every part, as a row for each text."""
+            blocks: dict[bytes, np.ndarray] = {}
+            for batch in batches:
+                asked = batch.column("keys").is_valid()
+                yield pa.RecordBatch.from_arrays(batch.filter(pc.invert(asked)).columns[3:], names=names)
+                answers = batch.filter(asked)
+                for keys, sums in zip(answers.column("keys").to_pylist(), answers.column("sums")):
+                    sums = np.frombuffer(sums.as_buffer(), np.float64).reshape(3, -1)
+                    blocks[keys] = blocks[keys] + sums if keys in blocks else sums
+                types = [batch.schema.field(n).type for n in names]
+            for keys, (known, base, score) in blocks.items():
+                zero = np.zeros(len(known), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.nulls(len(known), types[0]), *(pa.array(v) for v in (np.frombuffer(keys, np.int64), zero, zero, known.astype(np.int64), base, score))], names=names)
 
         keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
         asked = keyed.mapInArrow(read, f"{_ROWS}, {sums}")
@@ -350,7 +365,8 @@ class LanguageModel:
         def per_row(column: str) -> Column:  # equal rows were added up
             return F.sum(column) / F.sum("rows")
 
-        return together.mapInArrow(answer, sums).groupBy("key").agg(
+        answers = together.mapInArrow(answer, f"part int, keys binary, sums binary, {sums}").repartitionById(parts, "part")
+        return answers.mapInArrow(add_up, sums).groupBy("key").agg(
             F.max("doc_id").alias("doc_id"), *(per_row(c).cast("long").alias(c) for c in ("n_tokens", "n_known")),
             per_row("base").alias("base_score"), per_row("score").alias("score")).drop("key")
 
