@@ -35,6 +35,7 @@ FLUSH = 1 << 21  # windows gathered before they are sent
 _FOUND = pa.schema([("part", pa.int32()), ("hashes", pa.binary()), ("doc_ids", pa.binary()), ("keys", pa.binary()),
                     ("counts", pa.binary()), ("starts", pa.binary())])
 _FOUND_DDL = "part int, hashes binary, doc_ids binary, keys binary, counts binary, starts binary"
+_LATER = pa.schema([("part", pa.int32()), ("keys", pa.binary()), ("starts", pa.binary())])
 _SPANS = pa.schema([("key", pa.int64()), ("starts", pa.binary())])
 
 
@@ -62,11 +63,10 @@ def _anchors(window: int, gram: int):
     return found
 
 
-def _by_document(owner: np.ndarray, starts: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-    """Duplicate windows as one row per document; owner is ascending."""
-    cuts = np.flatnonzero(np.diff(owner)) + 1
-    return pa.record_batch([pa.array(keys[owner[np.r_[0, cuts]]], pa.int64()),
-                            pa.array([s.tobytes() for s in np.split(starts.astype(np.int32), cuts)], pa.binary())], schema=_SPANS)
+def _groups(values: np.ndarray) -> list[np.ndarray]:
+    """Positions of each distinct value, in order."""
+    order = np.argsort(values, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(values[order])) + 1) if len(order) else []
 
 
 class _Occurrences:
@@ -111,9 +111,7 @@ def _send_windows(window: int, gram: int, parts: int, passing):
         first, later = found.split()
         take = np.flatnonzero(first)
         part = (found.hashes[take] % np.uint64(parts)).astype(np.int32)
-        order = np.argsort(part, kind="stable")
-        cuts = np.flatnonzero(np.diff(part[order])) + 1
-        out = [row(int(part[group[0]]), take[group], False, found) for group in np.split(order, cuts)]
+        out = [row(int(part[group[0]]), take[group], False, found) for group in _groups(part)]
         if later.any():
             out.append(row(int(found.hashes[0] % np.uint64(parts)), np.flatnonzero(later), True, found))
         return pa.record_batch([pa.array(column, kind.type) for column, kind in zip(zip(*out), _FOUND)], schema=_FOUND)
@@ -139,22 +137,40 @@ def _send_windows(window: int, gram: int, parts: int, passing):
     return run
 
 
-def _find_later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of equal windows, all but the earliest, with the windows already known as duplicates."""
-    held = []
-    for batch in batches:
-        for row in zip(*batch.columns[1:]):
-            hashes, ids, keys, counts, starts = (np.frombuffer(v.as_buffer(), t) for v, t in zip(row, (np.uint64, np.int64, np.int64, np.int32, np.int32)))
-            owner = np.repeat(np.arange(len(ids)), counts)
-            if len(hashes):
-                held.append((ids, keys, owner, starts, hashes))
-            else:
-                yield _by_document(owner, starts, keys)
+def _find_later(parts: int):
+    """Of equal windows, all but the earliest, with the windows already known as duplicates; split by document."""
+
+    def send(keys: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+        part = (keys % parts).astype(np.int32)
+        groups = _groups(part)
+        return pa.record_batch([pa.array([part[g[0]] for g in groups], pa.int32()), pa.array([keys[g].tobytes() for g in groups], pa.binary()),
+                                pa.array([starts[g].tobytes() for g in groups], pa.binary())], schema=_LATER)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            for row in zip(*batch.columns[1:]):
+                hashes, ids, keys, counts, starts = (np.frombuffer(v.as_buffer(), t) for v, t in zip(row, (np.uint64, np.int64, np.int64, np.int32, np.int32)))
+                if len(hashes):
+                    held.append((ids, keys, np.repeat(np.arange(len(ids)), counts), starts, hashes))
+                else:
+                    yield send(np.repeat(keys, counts), starts)
+        if held:
+            found = _Occurrences(held)
+            later = np.flatnonzero(found.split()[1])
+            if len(later):
+                yield send(found.keys[found.owner[later]], found.starts[later])
+
+    return run
+
+
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Duplicate windows as one row per document."""
+    held = [[np.frombuffer(v.as_buffer(), t) for v, t in zip(row, (np.int64, np.int32))] for batch in batches for row in zip(*batch.columns[1:])]
     if held:
-        found = _Occurrences(held)
-        later = np.flatnonzero(found.split()[1])
-        if len(later):
-            yield _by_document(found.owner[later], found.starts[later], found.keys)
+        keys, starts = (np.concatenate(c) for c in zip(*held))
+        groups = _groups(keys)
+        yield pa.record_batch([pa.array([keys[g[0]] for g in groups], pa.int64()), pa.array([starts[g].tobytes() for g in groups], pa.binary())], schema=_SPANS)
 
 
 def _cut(window: int):
@@ -168,11 +184,10 @@ def _cut(window: int):
                 raw, offsets = text_bytes(piece.column("text"))
                 n_words = np.diff(words.first)
                 removed, texts = np.zeros(piece.num_rows, np.int64), []
-                for i, lists in enumerate(piece.column("_repeat_starts")):
+                for i, starts in enumerate(piece.column("_repeat_starts")):
                     text = raw[offsets[i]:offsets[i + 1]]
-                    if lists.is_valid and n_words[i]:
-                        starts = np.concatenate([np.frombuffer(v.as_buffer(), np.int32) for v in lists.values])
-                        gone = covered(starts, window, int(n_words[i]))
+                    if starts.is_valid and n_words[i]:
+                        gone = covered(np.frombuffer(starts.as_buffer(), np.int32), window, int(n_words[i]))
                         removed[i] = gone.sum()
                         begin = words.starts[words.first[i]:words.first[i + 1]] - offsets[i]
                         until = np.r_[begin[1:], len(text)]
@@ -207,10 +222,11 @@ def remove_repeats(docs: DataFrame, window: int = 20, gram: int = GRAM) -> DataF
     spans = (
         keyed.mapInArrow(_send_windows(window, gram, parts, passing), _FOUND_DDL)
         .repartitionById(parts, "part")
-        .mapInArrow(_find_later, "key long, starts binary")
-        .groupBy("key").agg(F.collect_list("starts").alias("_repeat_starts"))
+        .mapInArrow(_find_later(parts), "part int, keys binary, starts binary")
+        .repartitionById(parts, "part")
+        .mapInArrow(_by_document, "key long, starts binary")
     )
-    joined = docs.withColumn("_repeat_key", F.xxhash64("doc_id", "text")).join(spans.withColumnRenamed("key", "_repeat_key"), "_repeat_key", "left").drop("_repeat_key")
+    joined = docs.withColumn("_repeat_key", F.xxhash64("doc_id", "text")).join(spans.toDF("_repeat_key", "_repeat_starts"), "_repeat_key", "left").drop("_repeat_key")
     kept = [f for f in joined.schema if f.name not in ("_repeat_starts", "text")]
     schema = T.StructType([*kept, T.StructField("text", T.StringType()), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
     return joined.mapInArrow(_cut(window), schema).select(*docs.columns, "n_words", "n_removed")
