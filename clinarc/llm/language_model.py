@@ -301,7 +301,7 @@ class LanguageModel:
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, counts, chances = common.value
             for batch in batches:
-                for piece in pieces(batch, "text", 16 << 20):
+                for piece in pieces(batch, "text", 8 << 20):
                     for at in range(0, piece.num_rows, 1 << 16):
                         yield from score_common(piece.slice(at, 1 << 16), words, counts, chances)
 
@@ -314,7 +314,7 @@ class LanguageModel:
             mine, at = text[here], at[here]
             keys = piece.column("key").to_numpy()
             done = [piece.column("doc_id"), pa.array(keys), pa.array(np.ones(n, np.int64)), pa.array(np.diff(first)), pa.array(np.bincount(mine, minlength=n)),
-                    pa.array(np.bincount(mine, np.log10((counts[at] + 1) / size), n)), pa.array(np.bincount(mine, np.log10(chances[at, after[here]]), n))]
+                    *(pa.array(np.bincount(mine, v, n), pa.float64()) for v in (np.log10((counts[at] + 1) / size), np.log10(chances[at, after[here]])))]
             rest = np.flatnonzero(~here)
             rest = rest[np.argsort(tokens[rest], kind="stable")]
             rows = list(_pack(tokens[rest], text[rest].astype(np.uint16), _TEXTS, parts, keys.tobytes()))
@@ -340,7 +340,7 @@ class LanguageModel:
                         model[part] = predictive(part, nobody)
                     chance, counts = model[part].look_up(np.repeat(asked.words, asked.sizes), asked.classes.astype(np.uint64))
                     sums = [np.bincount(asked.values, v, len(keys)) for v in (counts > 0, np.log10((counts + 1) / size), np.log10(chance))]
-                    yield pa.RecordBatch.from_arrays([pa.array([int(keys[0] % parts)], pa.int32()), pa.array([keys.tobytes()], pa.binary()), pa.array([np.stack(sums).tobytes()], pa.binary()),
+                    yield pa.RecordBatch.from_arrays([pa.array([int(keys[0] % parts)], pa.int32()), pa.array([keys.tobytes()], pa.binary()), pa.array([np.stack(sums).astype(np.float64).tobytes()], pa.binary()),
                                                       *(pa.nulls(1, done.schema.field(n).type) for n in names)], names=["part", "keys", "sums", *names])
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -377,4 +377,4 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     Words are runs of anything but white space, with A-Z in lower case, and an
     end follows the last.  Repeated rows count again.
     """
-    return LanguageModel(docs, max(4, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 4))
+    return LanguageModel(docs, max(4, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2))

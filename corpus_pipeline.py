@@ -21,7 +21,10 @@ from clinarc.llm.substrings import remove_repeats
 from clinarc.llm.toxicity import fit_toxicity, score_toxicity
 from clinarc.session import build_session, new_run_folder
 
-KEY = F.xxhash64("doc_id", "text")  # how the operators name a row
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents with the hash by which the operators name a row."""
+    return docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +36,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-copies, that with the smallest id; repeated rows count as copies."""
     first = group_near_copies(docs, shingle=4, max_bits=4).where("first").select(F.col("key").alias("_row_key"))
-    return docs.withColumn("_row_key", KEY).join(first, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(*docs.columns)
+    return _keyed(docs).join(first, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +49,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), window=13, one_in=20)
     path = new_run_folder(spark, "contaminated")  # stored, so that the join knows how few they are
     found.where("contaminated").select(F.col("key").alias("_row_key")).write.parquet(path)
-    return docs.withColumn("_row_key", KEY).join(spark.read.schema("_row_key long").parquet(path), "_row_key", "left_anti").select(*docs.columns)
+    return _keyed(docs).join(spark.read.schema("_row_key long").parquet(path), "_row_key", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
