@@ -10,7 +10,6 @@ shape of the text and only then casts.
 from __future__ import annotations
 
 import datetime
-import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -156,7 +155,7 @@ def duration_days(start, stop) -> Column:
 
 # Characters other than a plain space after which a letter starts a new
 # word: other white space and punctuation, ASCII and Unicode.
-_WORD_BREAK = r"([\t\n\x0B\f\r\p{Punct}\p{IsPunctuation}])"
+_WORD_BREAK = r"([\p{IsWhite_Space}\p{Punct}\p{IsPunctuation}&&[^ ]])"
 _MARK = "\u0001"
 
 
@@ -212,14 +211,11 @@ def is_batch_stamp(c) -> Column:
 
 
 def is_stamp_text(text: str) -> bool:
-    """The driver-side twin of is_batch_stamp, for a single parameter value."""
-    if not isinstance(text, str) or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z", text):
-        return False
+    """The same test for one value outside Spark: a stamp is what its own instant is written as."""
     try:
-        datetime.datetime.strptime(text, "%Y-%m-%dT%H:%M:%SZ")
-    except ValueError:
+        return f"{datetime.datetime.fromisoformat(text).replace(tzinfo=None).isoformat(timespec='seconds')}Z" == text
+    except (TypeError, ValueError):
         return False
-    return True
 
 
 def stamp_instant(c) -> Column:

@@ -80,11 +80,17 @@ def test_description_split(spark, text, typ, desc):
 
 
 def test_batch_stamps(spark):
-    vals = ["2023-01-01T00:00:00Z", "2023-01-01T12:34:56Z", "2023-01-01T24:00:00Z", "2023-01-01T00:00:00",
-            "2023-01-01 00:00:00Z", "invalid", "", "2026-02-30T02:00:00Z", "2023-01-01T00:00:00Z\n", None]
-    got = [r[0] for r in one_col(spark, vals).select(columns.is_batch_stamp("c")).collect()]
-    assert got == [True, True, False, False, False, False, False, False, False, False]
-    assert [columns.is_stamp_text(v) for v in vals[:-1]] == got[:-1]
+    good = ["2026-03-04T02:00:00Z", "1999-12-31T23:59:59Z", "2024-02-29T08:15:30Z"]
+    bad = ["2025-02-29T08:15:30Z", "2026-13-04T02:00:00Z", "2026-03-04T02:60:00Z", "2026-03-04T24:00:00Z", "2026-03-04T02:00:00+00:00",
+           "2026-03-04T02:00:00", "2026-03-04T02:00Z", "2026-3-4T02:00:00Z", "2026-03-04t02:00:00Z", " 2026-03-04T02:00:00Z", "2026-03-04", "latest", ""]
+    got = [r[0] for r in one_col(spark, [*good, *bad, None]).select(columns.is_batch_stamp("c")).collect()]
+    assert got == [True] * len(good) + [False] * (len(bad) + 1)
+    assert [columns.is_stamp_text(v) for v in [*good, *bad, None]] == got
+
+
+def test_words_start_after_any_white_space(spark):
+    got = one_col(spark, ["urgent\u00a0care unit", "day\u2003CLINIC", "x\ty"]).select(columns.title_case("c")).collect()
+    assert [r[0] for r in got] == ["Urgent\u00a0Care Unit", "Day\u2003Clinic", "X\tY"]
 
 
 def test_bands_are_half_open(spark):

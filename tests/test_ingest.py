@@ -31,33 +31,31 @@ def write(root, rel, text):
 
 
 def test_route_entities(spark):
-    df = paths_df(spark, ["/path/to/Patients.csv", "Encounters.csv", "/tmp/observations.CSV", "x/README.txt"])
-    got = {r["path"]: (r["entity"], r["accepted"])
-           for r in landing.route_entities(df, "patients, Encounters ,x").collect()}
-    assert got == {"/path/to/Patients.csv": ("patients", True), "Encounters.csv": ("encounters", True),
-                   "/tmp/observations.CSV": ("observations", False), "x/README.txt": ("readme", False)}
+    df = paths_df(spark, ["drop/a/Providers.csv", "CONDITIONS.Csv", "drop/claims.csv", "drop/patients", "drop/b/notes.md"])
+    got = {r["path"]: (r["entity"], r["accepted"]) for r in landing.route_entities(df, " providers,Conditions , patients").collect()}
+    assert got == {"drop/a/Providers.csv": ("providers", True), "CONDITIONS.Csv": ("conditions", True), "drop/claims.csv": ("claims", False),
+                   "drop/patients": ("patients", False), "drop/b/notes.md": ("notes", False)}
     with pytest.raises(ValueError):
-        landing.route_entities(df, " , ")
+        landing.route_entities(df, ",, ")
 
 
 def test_discover_and_pending(spark):
+    early, middle, late = "2026-04-07T05:30:00Z", "2026-04-08T05:30:00Z", "2026-04-10T05:30:00Z"
     files = paths_df(spark, [
-        "r/2023-01-01T00:00:00Z/patients.csv", "r/2023-01-01T00:00:00Z/encounters.CSV",
-        "r/2023-01-02T00:00:00Z/patients.csv", "r/invalid/patients.csv", "r/2023-01-03T00:00:00Z/notes.txt",
-        "r/2023-01-03T00:00:00Z/patients.csv", "r/2023-02-30T00:00:00Z/patients.csv",
+        f"in/{late}/providers.csv", f"in/{late}/conditions.csv", f"in/{late}/read.me", f"in/{early}/providers.CSV",
+        f"in/{middle}/conditions.csv", "in/2026-04-31T05:30:00Z/providers.csv", "in/today/providers.csv",
     ])
     found = landing.discover_batches(files)
     counts = {stamp: n for stamp, n in landing.pending_batches(found, None)
               .select(stamp_text("ingested_at"), "files").collect()}
-    assert counts == {"2023-01-01T00:00:00Z": 2, "2023-01-02T00:00:00Z": 1, "2023-01-03T00:00:00Z": 1}
-    ledger_text = spark.createDataFrame(
-        [("2023-01-01T00:00:00Z", "2023-01-01T01:00:00Z"), ("2023-01-02T00:00:00Z", "2023-01-02T01:00:00Z"),
-         ("invalid", "2023-01-05T00:00:00Z"), ("2023-01-09T00:00:00Z", "")],
-        "ingested_at string, transformed_at string")
-    ledger = read_ledger(ledger_text)
+    assert counts == {early: 1, middle: 1, late: 2}
+    # made up for the test: two sound entries, one without a conversion time, one that is no stamp
+    ledger = read_ledger(spark.createDataFrame(
+        [(middle, "2026-04-08T06:00:00Z"), (early, "2026-04-07T06:00:00Z"), (late, ""), ("soon", "2026-04-11T06:00:00Z")],
+        "ingested_at string, transformed_at string"))
     assert ledger.count() == 2
     pending = [r[0] for r in landing.pending_batches(found, ledger).select(stamp_text("ingested_at")).collect()]
-    assert pending == ["2023-01-03T00:00:00Z"]
+    assert pending == [late]
 
 
 def test_batch_completeness(spark):
