@@ -192,23 +192,24 @@ class _Predictive:
 
     def __init__(self, seating: _Seating, totals: list[Totals]):
         block = seating.block
-        self.words, self.tokens = block.words, block.tokens()
-        self.counts = np.bincount(seating.word, block.values, len(block.words))
+        last = np.uint64(2**64 - 1)  # one more entry that no word has, for those beyond the last
+        self.words, self.tokens = np.append(block.words, last), np.append(block.tokens(), last)
+        self.counts = np.bincount(seating.word, block.values, len(self.words))
         size = STRENGTH + seating.class_sizes
         self.own, self.parent, self.rest, self.unknown = np.zeros(len(self.tokens)), [], [], []
         for total, (tables, top_tables) in list(zip(totals, seating.sweeps(totals[:-1])))[BURN_IN:]:
-            self.own += (block.values - DISCOUNT * tables) / size[block.classes] / (len(totals) - BURN_IN)
-            self.parent.append(seating.top(tables, top_tables, total) / (len(totals) - BURN_IN))
+            self.own[:-1] += (block.values - DISCOUNT * tables) / size[block.classes] / (len(totals) - BURN_IN)
+            self.parent.append(np.append(seating.top(tables, top_tables, total), 0) / (len(totals) - BURN_IN))
             self.rest.append((STRENGTH + DISCOUNT * total.tables) / size)
             self.unknown.append((TOP_STRENGTH + TOP_DISCOUNT * total.top_tables) * seating.base / (TOP_STRENGTH + total.top_customers) / (len(totals) - BURN_IN))
 
     def look_up(self, words: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(probability after the class, training count of the word)."""
-        at = np.minimum(np.searchsorted(self.words, words), max(0, len(self.words) - 1))
-        known = self.words[at] == words if len(self.words) else np.zeros(len(words), bool)
+        at = np.searchsorted(self.words, words)
+        known = self.words[at] == words
         out = sum(np.where(known, parent[at], unknown) * rest[classes] for parent, unknown, rest in zip(self.parent, self.unknown, self.rest))
         tokens = words | classes
-        entry = np.minimum(np.searchsorted(self.tokens, tokens), max(0, len(self.tokens) - 1))
+        entry = np.searchsorted(self.tokens, tokens)
         return out + np.where(self.tokens[entry] == tokens, self.own[entry], 0), np.where(known, self.counts[at], 0)
 
 

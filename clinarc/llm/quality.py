@@ -74,11 +74,12 @@ def gram_weights(docs: DataFrame, labels: DataFrame, trusted: int = 20_000) -> n
         yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(every[met]), pa.array(best[met])], names=["gram", "corpus", "trusted"])
 
     sums = texts.mapInArrow(count, "gram long, corpus long, trusted long").groupBy("gram").agg(F.sum("corpus"), F.sum("trusted")).toArrow()
-    counts = np.ones((2, 1 << BITS))
+    counts = np.zeros((2, 1 << BITS))
     for side in (0, 1):
-        counts[side, sums.column(0).to_numpy()] += sums.column(side + 1).to_numpy()
-    if counts[1].sum() == 1 << BITS:  # nothing is labelled as good
+        counts[side, sums.column(0).to_numpy()] = sums.column(side + 1).to_numpy()
+    if not counts[1].any():  # nothing is labelled as good
         return np.zeros(1 << BITS)
+    counts += [[1], [counts[1].sum() / counts[0].sum()]]  # an n-gram never met tells nothing
     return np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
 
 
@@ -112,7 +113,7 @@ def _repeated_lines(raw: np.ndarray, offsets: np.ndarray, word_starts: np.ndarra
     return np.bincount(text[repeated], minlength=len(offsets) - 1)
 
 
-def judge_quality(docs: DataFrame, weights: np.ndarray, threshold: float = -0.2) -> DataFrame:
+def judge_quality(docs: DataFrame, weights: np.ndarray, threshold: float = -0.5) -> DataFrame:
     """Counts, rule verdict, score and final verdict of every document.
 
     Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``,
