@@ -11,7 +11,8 @@ from collections.abc import Callable
 
 import numpy as np
 
-LIMIT = 2_000_000  # words held at most; beyond that the table starts anew
+LIMIT = 1_000_000  # words held at most; beyond that the table starts anew
+AT_ONCE = 16_384  # words encoded at a time, as encodings take far more memory than ids
 
 
 class PieceTable:
@@ -35,12 +36,14 @@ class PieceTable:
         inside = at < len(self.hashes)
         new[inside] = self.hashes[at[inside]] != distinct[inside]
         if new.any():
-            text = data.tobytes()
-            found = self.encode([text[s:e].decode() for s, e in zip(starts[sample[new]].tolist(), ends[sample[new]].tolist())])
-            count = np.fromiter(map(len, found), np.int64, len(found))
-            begin = self.used + np.cumsum(count) - count
-            if self.keep_ids:
-                self._keep(np.fromiter((i for ids in found for i in ids), np.uint32, int(count.sum())))
+            spans = np.stack([starts[sample[new]], ends[sample[new]]], axis=1)
+            begin = count = np.zeros(0, np.int64)
+            for i in range(0, len(spans), AT_ONCE):
+                found = self.encode([data[s:e].tobytes().decode() for s, e in spans[i:i + AT_ONCE].tolist()])
+                n = np.fromiter(map(len, found), np.int64, len(found))
+                begin, count = np.append(begin, self.used + np.cumsum(n) - n), np.append(count, n)
+                if self.keep_ids:
+                    self._keep(np.fromiter((i for ids in found for i in ids), np.uint32, int(n.sum())))
             self.hashes = np.insert(self.hashes, at[new], distinct[new])
             self.begin = np.insert(self.begin, at[new], begin)
             self.count = np.insert(self.count, at[new], count)
