@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from clinarc.llm.piece_table import PieceTable, gather
 from clinarc.llm.words import EXACT, FOLDED, find_words, pieces, text_bytes
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20  # text encoded at a time; the arrays over its words and ids take many times that
 END_ID = 1
 
 

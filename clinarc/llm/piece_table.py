@@ -12,7 +12,7 @@ from collections.abc import Callable
 import numpy as np
 
 LIMIT = 1_000_000  # words held at most; beyond that the table starts anew
-AT_ONCE = 16_384  # words encoded at a time, as encodings take far more memory than ids
+AT_ONCE = 4_096  # words encoded at a time, as encodings take far more memory than ids
 
 
 class PieceTable:

@@ -28,6 +28,7 @@ GAIN = 100.0  # a few words in a hundred decide, so the mean is scaled up before
 STEPS = 800  # batches trained on, whatever the sample's size
 BATCH = 64
 RATE = 0.1
+PIECE_BYTES = 1 << 20  # text scored at a time
 DAMPING = 1e-5  # keeps the first steps of rare n-grams small
 
 
@@ -154,7 +155,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, columns: list[str] | N
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, "text"):
+            for piece in pieces(batch, "text", PIECE_BYTES):
                 score = shared.value.score(piece.column("text"))
                 yield pa.RecordBatch.from_arrays([*(piece.column(c) for c in names), pa.array(score), pa.array((score >= 0.5).astype(np.int32))], names=[*names, "score", "predicted"])
 
