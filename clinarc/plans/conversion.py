@@ -5,8 +5,8 @@ the ledger's mark, or the late ones below it), convert every accepted file
 of those batches with one scan and one write per entity, and record the
 converted batches in the ledger.
 
-Failure rules.  A file that cannot be read fails its batch; the other
-batches still convert.  The ledger records only batches older than the
+Failure rules.  A file that cannot be read is set aside and reported with
+its error; every other file, also of its batch, is converted.  The ledger records only batches older than the
 first failed one, so the mark never passes a batch that was not fully
 written and the next run retries it.  A run that stops midway leaves
 written partitions behind but no ledger entry for them; the rerun converts
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from clinarc.functions.columns import stamp_text
 from clinarc.sources import csv_files, landing
 from clinarc.sources.ledger import Ledger
-from clinarc.sources.raw import ENTITIES, read_raw
+from clinarc.sources.raw import ENTITIES
 
 
 def plan_files(spark: SparkSession, landing_root: str, ledger: Ledger, allow=ENTITIES,
@@ -45,71 +45,33 @@ def plan_files(spark: SparkSession, landing_root: str, ledger: Ledger, allow=ENT
     return todo.where(ok), skipped
 
 
-def convert_files(spark: SparkSession, todo: DataFrame, dest_root: str, multiline: bool = True,
-                  max_batches: int | None = None) -> csv_files.ConversionReport:
-    """Convert the planned files; return what was converted and what failed.
-
-    max_batches converts only the oldest batches (a run split in parts).
-    """
+def convert_files(spark: SparkSession, todo: DataFrame, dest_root: str, multiline: bool = True) -> csv_files.ConversionReport:
+    """Convert the planned files; return what was converted and what failed."""
     report = csv_files.ConversionReport()
     files = todo.select("path", stamp_text("ingested_at").alias("stamp"), "entity").collect()
-    stamps = sorted({r["stamp"] for r in files})
-    if max_batches is not None:
-        stamps = stamps[:max_batches]
-        files = [r for r in files if r["stamp"] in set(stamps)]
     if not files:
         return report
-    headers = {
-        r["path"]: tuple(r["header"] or [])
-        for r in csv_files.probe_headers(spark.createDataFrame([(f["path"],) for f in files], "path string")).collect()
-    }
-    failed_stamps: set[str] = set()
-    by_entity: dict[str, list] = defaultdict(list)
+    stamps = {r["path"]: r["stamp"] for r in files}
+    headers = csv_files.file_headers(spark, stamps)
+    failed = {path: "no header record" for path in stamps if not headers[path]}
+    by_entity: dict[str, list[str]] = defaultdict(list)
     for r in files:
-        if not headers.get(r["path"]):
-            # An empty or unreadable file fails its batch like a file that does not parse.
-            failed_stamps.add(r["stamp"])
-            report.failed_files.append((r["path"], r["stamp"], "no header record"))
-        else:
-            by_entity[r["entity"]].append(r)
-    for entity in sorted(by_entity):
-        rows = by_entity[entity]
-        try:
-            _convert_entity(spark, rows, headers, dest_root, entity, multiline)
-            report.converted.extend(sorted({(entity, r["stamp"]) for r in rows}))
-        except Exception:
-            # Find the failing batches one by one; the others still convert.
-            for stamp in sorted({r["stamp"] for r in rows}):
-                part = [r for r in rows if r["stamp"] == stamp]
-                try:
-                    _convert_entity(spark, part, headers, dest_root, entity, multiline)
-                    report.converted.append((entity, stamp))
-                except Exception as exc:
-                    failed_stamps.add(stamp)
-                    for r in part:
-                        report.failed_files.append((r["path"], stamp, type(exc).__name__))
-    first_failed = min(failed_stamps) if failed_stamps else None
-    report.recorded = [s for s in stamps if first_failed is None or s < first_failed]
+        if r["path"] not in failed:
+            by_entity[r["entity"]].append(r["path"])
+    for entity, paths in sorted(by_entity.items()):
+        failed |= csv_files.write_entity_files(spark, paths, headers, dest_root, entity, stamps, multiline)
+        report.converted.extend(sorted({(entity, stamps[p]) for p in paths if p not in failed}))
+    report.failed_files = [(path, stamps[path], error) for path, error in sorted(failed.items())]
+    first_failed = min((stamps[path] for path in failed), default=None)
+    report.recorded = [s for s in sorted(set(stamps.values())) if first_failed is None or s < first_failed]
     return report
 
 
-def _convert_entity(spark, rows, headers, dest_root, entity, multiline):
-    groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for r in rows:
-        groups[headers.get(r["path"], ())].append(r["path"])
-    df = csv_files.read_entity_files(spark, groups, multiline, mode="FAILFAST")
-    if df is None:
-        return
-    df = df.withColumn("ingested_at", csv_files.stamp_of_path("_path")).drop("_path")
-    csv_files.write_raw(df, dest_root, entity)
-
-
 def convert_batches(spark: SparkSession, landing_root: str, dest_root: str, ledger: Ledger, allow=ENTITIES,
-                    late: bool = False, multiline: bool = True, max_batches: int | None = None,
-                    record: bool = True) -> csv_files.ConversionReport:
+                    late: bool = False, multiline: bool = True, record: bool = True) -> csv_files.ConversionReport:
     """One conversion run: plan, convert, and record completed batches."""
     todo, skipped = plan_files(spark, landing_root, ledger, allow, late)
-    report = convert_files(spark, todo, dest_root, multiline, max_batches)
+    report = convert_files(spark, todo, dest_root, multiline)
     report.skipped_files = skipped
     if record and report.recorded:
         done = spark.createDataFrame([(s,) for s in report.recorded], "stamp string").select(
@@ -117,22 +79,3 @@ def convert_batches(spark: SparkSession, landing_root: str, dest_root: str, ledg
         )
         ledger.record(done)
     return report
-
-
-def converted_counts(spark: SparkSession, dest_root: str, pairs: list[tuple[str, str]]) -> DataFrame:
-    """(entity, ingested_at, rows) of converted batches, counted from the written Parquet."""
-    frames = []
-    by_entity: dict[str, list[str]] = defaultdict(list)
-    for entity, stamp in pairs:
-        by_entity[entity].append(stamp)
-    for entity in sorted(by_entity):
-        raw = read_raw(spark, dest_root, entity)
-        wanted = raw.where(stamp_text("ingested_at").isin(*by_entity[entity]))
-        frames.append(wanted.groupBy(F.lit(entity).alias("entity"), "ingested_at").agg(
-            F.count(F.lit(1)).alias("rows")))
-    if not frames:
-        return spark.createDataFrame([], "entity string, ingested_at timestamp, rows bigint")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out

@@ -23,8 +23,7 @@ def daily_refresh(spark: SparkSession, delivered: DataFrame, landing_root: str,
     4. Publish dimensions, facts and the stored marts.
     The landing report and the conversion report are stored beside the tables.
     """
-    landed = archives.land_archives(delivered, landing_root, stamp, allow)
-    store.write(landed, "landing_report")
+    archives.land_archives(delivered, landing_root, stamp, store, allow)
     report = conversion.convert_batches(spark, landing_root, raw_root, ledger, allow)
     if report.failed_files:
         failed = spark.createDataFrame(report.failed_files, "path string, ingested_at string, error string")

@@ -1,17 +1,15 @@
 """Delivered ZIP archives: expand, route, land, or convert straight to raw rows.
 
-Opening a ZIP needs Python's zipfile, so archives are expanded on executors
-with mapInPandas, one archive per row, in parallel across archives.  The
-members' bytes never pass through the driver.  Routing, landing names and
-the conversion to raw rows are then ordinary DataFrame steps.
+Opening a ZIP needs Python's zipfile, so archives are opened on executors,
+one archive per row, in parallel across archives.  Members are read as
+streams, so a task holds an archive and a block of rows, never all that was
+unpacked, and no member passes through Spark's driver.
 """
 
 from __future__ import annotations
 
-import csv
+import hashlib
 import io
-import os
-import uuid
 import zipfile
 from collections.abc import Iterable, Iterator
 
@@ -21,32 +19,28 @@ from pyspark.sql import functions as F
 
 from clinarc.functions.columns import is_stamp_text, stamp_instant
 from clinarc.sources import landing
-from clinarc.sources.csv_files import write_raw
-from clinarc.sources.raw import ENTITIES, RAW_COLUMNS, read_raw
+from clinarc.sources.csv_files import column_names, csv_records, write_raw, written_counts
+from clinarc.sources.raw import ENTITIES, RAW_COLUMNS
+from clinarc.sources.store import TableStore
+from clinarc.sources.streams import store_file
 
-MEMBER_SCHEMA = "archive_name string, member_path string, file_name string, bytes bigint, content binary"
+MEMBER_SCHEMA = "archive_name string, member_path string, file_name string, bytes bigint"
+RECORD_SCHEMA = "entity string, archive_name string, member_path string, error string, header array<string>, values array<string>"
+ROWS_AT_ONCE = 5_000
 
 
-def _list_members(with_content: bool):
-    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = {"archive_name": [], "member_path": [], "file_name": [], "bytes": []}
-            if with_content:
-                out["content"] = []
-            for name, content in zip(pdf["archive_name"], pdf["content"]):
-                with zipfile.ZipFile(io.BytesIO(bytes(content))) as archive:
-                    for info in archive.infolist():
-                        if info.is_dir():
-                            continue
-                        out["archive_name"].append(name)
-                        out["member_path"].append(info.filename)
-                        out["file_name"].append(info.filename.rsplit("/", 1)[-1])
-                        out["bytes"].append(info.file_size)
-                        if with_content:
-                            out["content"].append(archive.read(info))
-            yield pd.DataFrame(out)
+def _members(content: bytes) -> Iterator[tuple[zipfile.ZipFile, int, zipfile.ZipInfo, str]]:
+    """Every regular file of an archive, with its position and file name."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        for position, info in enumerate(archive.infolist()):
+            if not info.is_dir():
+                yield archive, position, info, info.filename.rsplit("/", 1)[-1]
 
-    return expand
+
+def _entity(file_name: str, allowed: list[str] | None) -> str | None:
+    """The entity a file name stands for, or None if it is not allowed."""
+    entity = file_name.rpartition(".")[0].lower() if "." in file_name else file_name.lower()
+    return entity if allowed is None or entity in allowed else None
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -55,15 +49,19 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return df.select(landing.file_name(F.col("path")).alias("archive_name"), "content")
 
 
-def expand_archives(archives: DataFrame, with_content: bool = True) -> DataFrame:
-    """One row per regular file member: archive, member path, file name, size (and bytes).
+def expand_archives(archives: DataFrame) -> DataFrame:
+    """One row per regular file member: archive, member path, file name and size.
 
     Folder entries give no row; members in sub-folders keep their path and
-    are named by their last path segment.  Without content only the ZIP
-    directories are read, not the members.
+    are named by their last path segment.  Only the ZIP directories are read.
     """
-    schema = MEMBER_SCHEMA if with_content else MEMBER_SCHEMA.replace(", content binary", "")
-    return archives.select("archive_name", "content").mapInPandas(_list_members(with_content), schema)
+    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for name, content in zip(pdf["archive_name"], pdf["content"]):
+                rows = [(name, info.filename, file_name, info.file_size) for _, _, info, file_name in _members(content)]
+                yield pd.DataFrame(rows, columns=["archive_name", "member_path", "file_name", "bytes"])
+
+    return archives.select("archive_name", "content").mapInPandas(expand, MEMBER_SCHEMA)
 
 
 def route_members(members: DataFrame, allow: str | Iterable[str] | None = ENTITIES) -> DataFrame:
@@ -73,200 +71,115 @@ def route_members(members: DataFrame, allow: str | Iterable[str] | None = ENTITI
     return members.withColumn("entity", entity).withColumn("accepted", landing.accepted(entity, allowed))
 
 
-def case_variants(name: str):
-    """Spellings of a file name that differ only in letter case, the name itself first."""
-    letters = [i for i, ch in enumerate(name) if ch.lower() != ch.upper()]
-    seen = set()
-    for k in range(1 << len(letters)):
-        chars = list(name)
-        for bit, i in enumerate(letters):
-            if k >> bit & 1:
-                chars[i] = chars[i].swapcase()
-        candidate = "".join(chars)
-        if candidate not in seen:
-            seen.add(candidate)
-            yield candidate
-
-
-def _name_group(stamp: str):
-    def name(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["archive_name", "member_path"]).reset_index(drop=True)
-        landed = [None] * len(pdf)
-        used: set[str] = set()
-        accepted_rows = [i for i in range(len(pdf)) if bool(pdf.loc[i, "accepted"])]
-        for i in accepted_rows:
-            for candidate in case_variants(pdf.loc[i, "file_name"]):
-                if candidate not in used:
-                    used.add(candidate)
-                    landed[i] = f"{stamp}/{candidate}"
-                    break
-            else:
-                raise ValueError(f"too many members named {pdf.loc[i, 'file_name']!r} in one batch")
-        pdf["landed_path"] = landed
-        return pdf
-
-    return name
-
-
-def landing_names(routed: DataFrame, stamp: str) -> DataFrame:
-    """Add landed_path, '<stamp>/<file name>' for accepted members, else NULL.
-
-    All accepted members are landed, also when several share a file name
-    (patients.csv and nested/patients.csv, or one per archive): the first,
-    by archive and member path, keeps the name, later ones take a spelling
-    that differs only in letter case.  They route to the same entity, and
-    none overwrites another.  Names are assigned per file name, over member
-    metadata only.
-    """
-    schema = "archive_name string, member_path string, file_name string, bytes bigint, entity string, " \
-             "accepted boolean, landed_path string"
-    cols = ["archive_name", "member_path", "file_name", "bytes", "entity", "accepted"]
-    return routed.select(*cols).groupBy(F.lower("file_name")).applyInPandas(_name_group(stamp), schema)
+def land_archives(archives: DataFrame, landing_root: str, stamp: str, reports: TableStore, allow=ENTITIES) -> DataFrame:
+    """Store the accepted members of archives as files of one batch.
 
+    A member lands at ``<delivery>-<position>/<stamp>/<file name>`` below the
+    root, where delivery is a digest of the archive's name and content.  So
+    members keep their names, none replaces another however many share one,
+    and archives that arrive later under the same stamp leave earlier ones
+    alone; an archive delivered again unchanged lands on itself.
 
-def _write_member(root: str, rel: str, data: bytes) -> None:
-    """Write one landed file atomically: a hidden temporary name, then a rename.
-
-    A retried task rewrites the same bytes, and a reader listing the landing
-    zone (which skips names starting with '.') never sees a half-written file.
-    """
-    target = f"{root.rstrip('/')}/{rel}"
-    if target.startswith("file:"):
-        target = target[len("file:"):]
-    folder, name = target.rsplit("/", 1)
-    temp = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
-    if "://" in target:
-        from pyarrow import fs as pafs
-
-        filesystem, inner_temp = pafs.FileSystem.from_uri(temp)
-        _, inner_target = pafs.FileSystem.from_uri(target)
-        filesystem.create_dir(inner_temp.rsplit("/", 1)[0], recursive=True)
-        with filesystem.open_output_stream(inner_temp) as fh:
-            fh.write(data)
-        filesystem.move(inner_temp, inner_target)
-        return
-    os.makedirs(folder, exist_ok=True)
-    with open(temp, "wb") as fh:
-        fh.write(data)
-    os.replace(temp, target)
-
-
-def _land(landing_root: str):
-    def land(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            written = 0
-            for content, targets in zip(pdf["content"], pdf["targets"]):
-                with zipfile.ZipFile(io.BytesIO(bytes(content))) as archive:
-                    for t in targets:
-                        _write_member(landing_root, t["landed_path"], archive.read(t["member_path"]))
-                        written += 1
-            yield pd.DataFrame({"written": [written]})
-
-    return land
-
-
-def land_archives(archives: DataFrame, landing_root: str, stamp: str, allow=ENTITIES) -> DataFrame:
-    """Expand archives and land accepted members under one batch stamp.
-
-    Landing runs on executors, one archive per task row; the returned
-    report (archive_name, member_path, file_name, entity, accepted,
-    landed_path, bytes) covers every regular member.  Only member metadata
-    is grouped and joined; archive bytes are read twice (directory, then
-    members) and never shuffled unless the metadata side is too large to
-    broadcast.
+    Returns the report, stored as ``landing_report``: archive_name,
+    member_path, file_name, entity, accepted, landed_path and bytes of every
+    regular member.
     """
     if not is_stamp_text(stamp):
         raise ValueError(f"not a batch stamp: {stamp!r}")
-    names = landing_names(route_members(expand_archives(archives, with_content=False), allow), stamp)
-    names = names.persist()
-    targets = names.where(F.col("accepted")).groupBy("archive_name").agg(
-        F.collect_list(F.struct("member_path", "landed_path")).alias("targets")
-    )
-    archives.select("archive_name", "content").join(targets, "archive_name").mapInPandas(
-        _land(landing_root), "written bigint"
-    ).collect()
-    return names.select("archive_name", "member_path", "file_name", "entity", "accepted", "landed_path", "bytes")
-
-
-def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out = {"entity": [], "member": [], "header": [], "values": []}
-        for entity, member, content in zip(pdf["entity"], pdf["member"], pdf["content"]):
-            text = bytes(content).decode("utf-8", errors="replace")
-            if text.startswith("\ufeff"):
-                text = text[1:]
-            reader = csv.reader(io.StringIO(text, newline=""))
-            header = next(reader, None)
-            if not header:
-                continue
-            names = [h.strip().lower() for h in header]
-            for row in reader:
-                if not row:
-                    continue
-                row = (row + [None] * len(names))[: len(names)]
-                out["entity"].append(entity)
-                out["member"].append(member)
-                out["header"].append(names)
-                out["values"].append(row)
-        yield pd.DataFrame(out)
-
-
-def member_records(members: DataFrame) -> DataFrame:
-    """(entity, member, record map) for every data record of accepted CSV members.
-
-    Each record maps lower-cased header names to the field text; a quoted
-    field may span lines and a doubled quote is one quote.
-    """
-    accepted = members.where(F.col("accepted") & landing.is_csv(F.col("file_name")))
-    parsed = accepted.select(
-        "entity", F.concat_ws("/", "archive_name", "member_path").alias("member"), "content"
-    ).mapInPandas(_parse, "entity string, member string, header array<string>, values array<string>")
-    return parsed.select("entity", "member", F.map_from_arrays("header", "values").alias("record"))
+    allowed, root = landing.parse_allow_list(allow), landing_root.rstrip("/")
 
+    def land(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for name, content in zip(pdf["archive_name"], pdf["content"]):
+                delivery = hashlib.sha256(f"{name}\n".encode() + hashlib.sha256(content).digest()).hexdigest()[:32]
+                rows = []
+                for archive, position, info, file_name in _members(content):
+                    landed = None
+                    if _entity(file_name, allowed) is not None:
+                        landed = f"{delivery}-{position}/{stamp}/{file_name}"
+                        with archive.open(info) as member:
+                            store_file(f"{root}/{landed}", member)
+                    rows.append((name, info.filename, file_name, info.file_size, landed))
+                yield pd.DataFrame(rows, columns=["archive_name", "member_path", "file_name", "bytes", "landed_path"])
+
+    members = archives.select("archive_name", "content").mapInPandas(land, f"{MEMBER_SCHEMA}, landed_path string")
+    report = members.select("archive_name", "member_path", "file_name", landing.entity_of(F.col("file_name")).alias("entity"),
+                            F.col("landed_path").isNotNull().alias("accepted"), "landed_path", "bytes")
+    return reports.write(report, "landing_report")
+
+
+def _fault(records: Iterator[list[str]]) -> tuple[list[str] | None, str | None]:
+    """The header of a CSV stream, and why the stream cannot be converted (None if it can)."""
+    header = next(records, None)
+    if not header:
+        return None, "no header record"
+    bad = sum(len(row) != len(header) for row in records if row)
+    return header, f"{bad} records do not fit the header" if bad else None
+
+
+def member_records(archives: DataFrame, allow=ENTITIES) -> DataFrame:
+    """Records of the accepted members, all read as CSV by the rules of landed files.
+
+    Each member first gives a row without values, which holds its header or
+    its error; a member with an error gives no others.
+    """
+    allowed = landing.parse_allow_list(allow)
+    names = [field.split()[0] for field in RECORD_SCHEMA.split(", ")]
 
-def convert_archives(spark: SparkSession, archives: DataFrame, dest_root: str, stamp: str,
-                     allow=ENTITIES) -> DataFrame:
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for name, content in zip(pdf["archive_name"], pdf["content"]):
+                for archive, _, info, file_name in _members(content):
+                    entity = _entity(file_name, allowed)
+                    if entity is None:
+                        continue
+                    with archive.open(info) as member:
+                        header, error = _fault(csv_records(member))
+                    columns = column_names(header) if header else None
+                    rows = [(entity, name, info.filename, error, columns, None)]
+                    if not error:
+                        with archive.open(info) as member:
+                            records = csv_records(member)
+                            next(records)
+                            for values in records:
+                                if values:
+                                    rows.append((entity, name, info.filename, None, columns, values))
+                                if len(rows) >= ROWS_AT_ONCE:
+                                    yield pd.DataFrame(rows, columns=names)
+                                    rows = []
+                    yield pd.DataFrame(rows, columns=names)
+
+    return archives.select("archive_name", "content").mapInPandas(read, RECORD_SCHEMA)
+
+
+def convert_archives(spark: SparkSession, archives: DataFrame, dest_root: str, stamp: str, allow=ENTITIES) -> DataFrame:
     """Write raw Parquet rows for every accepted member under ingested_at = stamp.
 
-    Returns (entity, ingested_at, rows), counted from the written files.
-    Members of one entity are unioned by header name; a column a member
-    lacks is NULL in its rows.
+    Returns (entity, ingested_at, rows) for each entity with an accepted
+    member, counted from the written files.  Members of one entity are united
+    by header name; a column a member lacks is NULL in its rows.  A member
+    that cannot be read as CSV is left out as a whole and listed in the table
+    ``_reports/failed_members`` (entity, archive_name, member_path, error).
     """
     if not is_stamp_text(stamp):
         raise ValueError(f"not a batch stamp: {stamp!r}")
-    routed = route_members(expand_archives(archives), allow)
-    records = member_records(routed).persist()
+    records = member_records(archives, allow).persist()
     try:
-        columns = (
-            records.select("entity", F.explode(F.map_keys("record")).alias("column"))
-            .distinct().collect()
-        )
-        by_entity: dict[str, list[str]] = {}
-        for r in columns:
-            by_entity.setdefault(r["entity"], []).append(r["column"])
-        counts = []
-        for entity in sorted(by_entity):
+        members = records.where("values is null")
+        TableStore(spark, f"{dest_root.rstrip('/')}/_reports").write(
+            members.where("error is not null").select("entity", "archive_name", "member_path", "error"), "failed_members")
+        columns: dict[str, set[str]] = {}
+        for row in members.select("entity", F.when(F.col("error").isNull(), F.col("header")).alias("header")).distinct().collect():
+            columns.setdefault(row["entity"], set()).update(row["header"] or [])
+        for entity in sorted(columns):
             known = RAW_COLUMNS.get(entity, [])
-            names = known + sorted(c for c in by_entity[entity] if c not in known)
-            rows = records.where(F.col("entity") == entity).select(
-                *[F.col("record")[c].alias(c) for c in names],
-                stamp_instant(F.lit(stamp)).alias("ingested_at"),
-            )
-            write_raw(rows, dest_root, entity)
-            written = read_raw(spark, dest_root, entity) if entity in RAW_COLUMNS else \
-                spark.read.parquet(f"{dest_root.rstrip('/')}/{entity}")
-            counts.append(
-                written.where(F.col("ingested_at") == stamp_instant(F.lit(stamp)))
-                .groupBy(F.lit(entity).alias("entity"), "ingested_at").agg(F.count(F.lit(1)).alias("rows"))
-            )
+            record = F.map_from_arrays("header", "values")
+            rows = records.where((F.col("entity") == entity) & F.col("values").isNotNull()).select(record.alias("record"))
+            write_raw(rows.select(*[F.col("record")[c].alias(c) for c in [*known, *sorted(columns[entity] - set(known))]],
+                                  stamp_instant(F.lit(stamp)).alias("ingested_at")), dest_root, entity, [stamp])
     finally:
         records.unpersist()
-    if not counts:
-        return spark.createDataFrame([], "entity string, ingested_at timestamp, rows bigint")
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return written_counts(spark, dest_root, [(entity, stamp) for entity in columns])
 
 
 def skipped_members(routed: DataFrame) -> DataFrame:

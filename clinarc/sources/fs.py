@@ -35,15 +35,6 @@ def list_children(spark: SparkSession, path: str, dirs_only: bool = True) -> lis
     return sorted(out)
 
 
-def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
-    fs, p = _fs_and_path(spark, path)
-    stream = fs.create(p, True)
-    try:
-        stream.write(bytearray(data))
-    finally:
-        stream.close()
-
-
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (never an input path)."""
     fs, p = _fs_and_path(spark, path)

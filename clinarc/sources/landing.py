@@ -1,7 +1,8 @@
 """The landing zone: delivered files under ``<root>/<batch stamp>/<file>``.
 
 Files are listed through Spark's ``binaryFile`` source without reading their
-content, so listing is a distributed metadata scan.  Everything about a file
+content.  Folders above the batch stamp are free, so deliveries that share a
+stamp can each have one of their own.  Everything about a file
 (its batch, its entity, whether it is accepted) is derived from its path
 with column expressions.
 """
@@ -9,6 +10,7 @@ with column expressions.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,14 +41,11 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     Folder names may contain ':' (batch stamps), which globbing cannot take,
     so the root is listed recursively instead of matched by pattern.  Like
     every Spark file source it skips hidden names (starting with '.' or
-    '_') and zero-byte files, which hold no records.
+    '_').  The paths come from Spark's file index, as a scan would leave out
+    files of zero bytes, which have to be reported.
     """
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select("path", F.col("length").alias("bytes"))
-    )
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).inputFiles()
+    return spark.createDataFrame([(unquote(path),) for path in files], "path string")
 
 
 def file_name(path: Column) -> Column:

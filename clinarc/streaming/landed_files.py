@@ -4,7 +4,10 @@ New files under the landing root are picked up by a streaming file source
 (the checkpoint remembers which files were seen, so it replaces the
 ledger), and each micro-batch converts exactly its new files with the same
 CSV rules as the batch conversion.  Every batch with a valid stamp is
-converted, whatever its age.
+converted, whatever its age.  A file that cannot be read is set aside in the
+table ``_failed_files`` (path, ingested_at, error) beside the raw tables, and
+the rest is converted; deliver it again under another name to convert it.
+Spark's file source passes over files of zero bytes.
 
 Exactly once: a micro-batch first writes its Parquet files to a staging
 folder named by the batch id, then moves them into the raw layout under
@@ -23,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clinarc.functions.columns import stamp_text
 from clinarc.sources import csv_files, fs, landing
 from clinarc.sources.raw import ENTITIES
 
@@ -52,26 +56,24 @@ class MicroBatchConverter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         found = landing.discover_batches(batch).where(landing.accepted(F.col("entity"), self.allowed))
-        files = found.select("path", "entity").collect()
+        files = found.select("path", stamp_text("ingested_at").alias("stamp"), "entity").collect()
         if not files:
             return
-        headers = {
-            r["path"]: tuple(r["header"] or [])
-            for r in csv_files.probe_headers(
-                spark.createDataFrame([(f["path"],) for f in files], "path string")
-            ).collect()
-        }
-        by_entity: dict[str, dict[tuple[str, ...], list[str]]] = defaultdict(lambda: defaultdict(list))
+        stamps = {f["path"]: f["stamp"] for f in files}
+        headers = csv_files.file_headers(spark, stamps)
+        failed = {path: "no header record" for path in stamps if not headers[path]}
+        by_entity: dict[str, list[str]] = defaultdict(list)
         for f in files:
-            by_entity[f["entity"]][headers.get(f["path"], ())].append(f["path"])
+            if f["path"] not in failed:
+                by_entity[f["entity"]].append(f["path"])
         staging = f"{self.dest_root}/_staging/b{batch_id:012d}"
-        for entity in sorted(by_entity):
-            df = csv_files.read_entity_files(spark, by_entity[entity], self.multiline)
-            if df is None:
-                continue
-            df = df.withColumn("ingested_at", csv_files.stamp_of_path("_path")).drop("_path")
-            csv_files.write_raw(df, staging, entity)
+        for entity, paths in sorted(by_entity.items()):
+            failed |= csv_files.write_entity_files(spark, paths, headers, staging, entity, stamps, self.multiline)
             self._commit(spark, staging, entity, batch_id)
+        if failed:
+            rows = [(path, stamps[path], error) for path, error in sorted(failed.items())]
+            spark.createDataFrame(rows, "path string, ingested_at string, error string").coalesce(1).write.mode(
+                "overwrite").parquet(f"{self.dest_root}/_failed_files/batch={batch_id}")
         fs.delete_own(spark, staging)
 
     def _commit(self, spark: SparkSession, staging: str, entity: str, batch_id: int) -> None:

@@ -37,38 +37,45 @@ def raw_file_stream(spark: SparkSession, folder: str, entity: str, max_files_per
 
 
 class KeyedMerge:
-    """foreachBatch function merging a micro-batch into a stored keyed table.
+    """foreachBatch function merging a micro-batch into the stored newest versions of an entity."""
 
-    Facts are enriched against the stored current patients before the
-    merge; a new version without an age band leaves the stored row alone.
-    """
-
-    def __init__(self, store: TableStore, entity: str, table: str | None = None,
-                 patients_table: str = "current_patients"):
+    def __init__(self, store: TableStore, entity: str):
         self.store = store
         self.entity = entity
-        self.table = table or f"current_{entity}"
-        self.patients_table = patients_table
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        keys = STAGED_KEYS[self.entity]
+        keys, table = STAGED_KEYS[self.entity], stored_name(self.entity)
         staged = stage(with_fingerprint(batch, self.entity), self.entity)
         if self.entity == "organizations":
             staged = staged.drop("utilization")
-        delta = latest_per_key(staged, keys)
-        if self.entity in ENRICHERS:
-            patients = self.store.read(self.patients_table)
-            if patients is None:
-                patients = batch.sparkSession.createDataFrame([], "patient_id string, birth_date date")
-            delta = ENRICHERS[self.entity](delta, patients)
-        target = self.store.read(self.table)
-        self.store.write(merge_newest(target, delta, keys), self.table)
+        self.store.write(merge_newest(self.store.read(table), latest_per_key(staged, keys), keys), table)
+
+
+def stored_name(entity: str) -> str:
+    """Facts are stored as delivered, other entities as their current table."""
+    return f"latest_{entity}" if entity in ENRICHERS else f"current_{entity}"
+
+
+def read_current(store: TableStore, entity: str) -> DataFrame | None:
+    """The current table of a streamed entity, None before its first batch.
+
+    Facts are enriched against the patients stored at this moment, so it does
+    not matter which of the two arrived first, and a corrected birth date
+    shows at once.
+    """
+    latest = store.read(stored_name(entity))
+    if latest is None or entity not in ENRICHERS:
+        return latest
+    patients = store.read("current_patients")
+    if patients is None:
+        patients = store.spark.createDataFrame([], "patient_id string, birth_date date")
+    return ENRICHERS[entity](latest, patients)
 
 
 def start_upsert_stream(spark: SparkSession, source_folder: str, entity: str, store: TableStore,
                         checkpoint: str, available_now: bool = True,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep ``current_<entity>`` in the store up to date from raw files arriving in a folder."""
+    """Keep an entity in the store up to date from raw files arriving in a folder (see read_current)."""
     writer = (
         raw_file_stream(spark, source_folder, entity, max_files_per_trigger)
         .writeStream.foreachBatch(KeyedMerge(store, entity))
@@ -79,6 +86,6 @@ def start_upsert_stream(spark: SparkSession, source_folder: str, entity: str, st
 
 
 def drain(queries: list[StreamingQuery]) -> None:
-    """Wait for available-now queries in order (patients before facts)."""
+    """Wait for available-now queries."""
     for q in queries:
         q.awaitTermination()

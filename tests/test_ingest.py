@@ -3,6 +3,7 @@
 All file contents below are made up for the tests.
 """
 
+import csv
 import io
 import os
 import tempfile
@@ -155,45 +156,107 @@ def make_zip(members):
     return buf.getvalue()
 
 
+def new_store(spark):
+    return TableStore(spark, tempfile.mkdtemp(prefix="tables-"))
+
+
+def archive_table(spark, archives_by_name):
+    return spark.createDataFrame([(n, bytearray(c)) for n, c in archives_by_name.items()], "archive_name string, content binary")
+
+
+STAMP = "2023-01-05T00:00:00Z"
+
+
 def test_archives_land_and_convert(spark):
     content = make_zip({"patients.csv": "id,name\n1,a\n", "encounters.csv": "id,patient_id\n9,1\n",
                         "nested/patients.csv": "name,id\nb,2\n", "observations.csv": "id\n1\n"})
-    arch = spark.createDataFrame([("a.zip", bytearray(content))], "archive_name string, content binary")
+    arch = archive_table(spark, {"a.zip": content})
     members = archives.expand_archives(arch).collect()
     assert sorted(m["member_path"] for m in members) == [
         "encounters.csv", "nested/patients.csv", "observations.csv", "patients.csv"]
     root = tempfile.mkdtemp(prefix="landing-")
-    report = {r["member_path"]: r for r in archives.land_archives(arch, root, "2023-01-05T00:00:00Z").collect()}
-    assert report["observations.csv"]["landed_path"] is None
-    landed = {report[m]["landed_path"] for m in ("patients.csv", "nested/patients.csv")}
-    assert len(landed) == 2
+    report = {r["member_path"]: r for r in archives.land_archives(arch, root, STAMP, new_store(spark)).collect()}
+    assert report["observations.csv"]["landed_path"] is None and not report["observations.csv"]["accepted"]
     for m in ("patients.csv", "nested/patients.csv", "encounters.csv"):
+        assert report[m]["landed_path"].endswith(f"/{STAMP}/{report[m]['file_name']}")
         with open(os.path.join(root, report[m]["landed_path"]), "rb") as fh:
             assert fh.read() == zipfile.ZipFile(io.BytesIO(content)).read(m)
     dest = tempfile.mkdtemp(prefix="raw-")
-    counts = {r["entity"]: r["rows"] for r in archives.convert_archives(spark, arch, dest, "2023-01-05T00:00:00Z").collect()}
+    counts = {r["entity"]: r["rows"] for r in archives.convert_archives(spark, arch, dest, STAMP).collect()}
     assert counts == {"patients": 2, "encounters": 1}
     names = sorted((r["id"], r["name"]) for r in spark.read.parquet(f"{dest}/patients").collect())
     assert names == [("1", "a"), ("2", "b")]
     with pytest.raises(ValueError):
-        archives.land_archives(arch, root, "2023-01-05T00:00:00Z", allow=[])
+        archives.land_archives(arch, root, STAMP, new_store(spark), allow=[])
+
+
+def test_thousands_of_archives_share_file_name_and_stamp(spark):
+    # Made-up deliveries: every archive holds a patients.csv of its own.
+    many = archive_table(spark, {f"d{i}.zip": make_zip({"patients.csv": f"id,first\n{i},x\n"}) for i in range(3000)})
+    root, store, dest = tempfile.mkdtemp(prefix="landing-"), new_store(spark), tempfile.mkdtemp(prefix="raw-")
+    first = archives.land_archives(many.repartition(8), root, STAMP, store)
+    assert first.select(F.lower("landed_path")).distinct().count() == 3000
+    # the same archive name again, with other content, later under the same stamp
+    again = archives.land_archives(archive_table(spark, {"d7.zip": make_zip({"patients.csv": "id,first\n5000,y\n"})}), root, STAMP, store)
+    assert again.join(first, "landed_path", "left_semi").count() == 0
+    report = conversion.convert_batches(spark, root, dest, Ledger(store))
+    assert report.converted == [("patients", STAMP)] and not report.failed_files
+    ids = {int(r["id"]) for r in read_raw(spark, dest, "patients").select("id").collect()}
+    assert ids == {*range(3000), 5000}
+
+
+def test_archive_members_follow_the_rules_of_landed_files(spark):
+    # Made-up members: only a header, a repeated column name, no extension, records that do not fit, nothing at all.
+    arch = archive_table(spark, {"a.zip": make_zip({
+        "providers.csv": "id,name\n", "patients.csv": "id,first,first\n1,a,b\n", "conditions": 'code,description\n7,"two\nlines"\n',
+        "x/patients.csv": "id,first\n2,c\n3\n4,d,e\n", "encounters.csv": ""})})
+    dest = tempfile.mkdtemp(prefix="raw-")
+    counts = {r["entity"]: r["rows"] for r in archives.convert_archives(spark, arch, dest, STAMP).collect()}
+    assert counts == {"providers": 0, "patients": 1, "conditions": 1, "encounters": 0}
+    failed = {r["member_path"]: r["error"] for r in TableStore(spark, f"{dest}/_reports").read("failed_members").collect()}
+    assert failed == {"x/patients.csv": "2 records do not fit the header", "encounters.csv": "no header record"}
 
 
-def test_file_without_header_fails_its_batch_but_not_the_others(spark):
+def test_bad_files_are_set_aside_and_the_others_converted(spark):
     root = tempfile.mkdtemp(prefix="landing-")
-    write(root, "2023-01-01T00:00:00Z/patients.csv", CSV_A)
-    # Made-up broken delivery: blank lines and no header record.
-    write(root, "2023-01-01T00:00:00Z/encounters.csv", "\n\n")
-    # Zero-byte files are not listed at all: they hold no records to convert.
-    write(root, "2023-01-01T00:00:00Z/providers.csv", "")
-    write(root, "2023-01-02T00:00:00Z/patients.csv", CSV_B)
+    early, late = "2023-01-01T00:00:00Z", "2023-01-02T00:00:00Z"
+    write(root, f"{early}/patients.csv", CSV_A)
+    # Made-up broken deliveries: records that do not fit, blank lines without a header, and no bytes at all.
+    write(root, f"more/{late}/patients.csv", "Id,NAME\n5,Di\n6,Ed,extra,more\n")
+    write(root, f"{late}/encounters.csv", "\n\n")
+    write(root, f"{late}/providers.csv", "")
+    write(root, f"{late}/patients.csv", CSV_B)
     dest = tempfile.mkdtemp(prefix="raw-")
-    ledger = Ledger(TableStore(spark, tempfile.mkdtemp(prefix="tables-")))
+    ledger = Ledger(new_store(spark))
     report = conversion.convert_batches(spark, root, dest, ledger)
-    assert [(f[1], f[2]) for f in report.failed_files] == [("2023-01-01T00:00:00Z", "no header record")]
-    assert sorted(report.converted) == [("patients", "2023-01-01T00:00:00Z"), ("patients", "2023-01-02T00:00:00Z")]
-    assert report.recorded == []
-    assert ledger.read() is None or ledger.read().count() == 0
+    assert {(f[0].split(root)[1], f[1], f[2]) for f in report.failed_files} == {
+        (f"/more/{late}/patients.csv", late, "1 records do not fit the header"),
+        (f"/{late}/encounters.csv", late, "no header record"), (f"/{late}/providers.csv", late, "no header record")}
+    assert sorted(report.converted) == [("patients", early), ("patients", late)]
+    assert sorted(r["id"] for r in read_raw(spark, dest, "patients").collect()) == ["1", "2", "3", "4"]
+    assert report.recorded == [early] and ledger.read().count() == 1
+
+
+def test_rerun_with_an_empty_file_removes_the_old_rows(spark):
+    root, dest = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="raw-")
+    other = "2023-01-06T00:00:00Z"
+    write(root, f"{STAMP}/patients.csv", CSV_A)
+    write(root, f"{other}/patients.csv", CSV_B)
+    todo, _ = conversion.plan_files(spark, root, Ledger(new_store(spark)))
+    conversion.convert_files(spark, todo, dest)
+    write(root, f"{STAMP}/patients.csv", "Id,NAME,NOTE\n")
+    report = conversion.convert_files(spark, todo, dest)
+    counts = {stamp: n for stamp, n in csv_files.written_counts(spark, dest, report.converted).select(stamp_text("ingested_at"), "rows").collect()}
+    assert counts == {STAMP: 0, other: 1}
+
+
+def test_a_header_may_span_lines_and_be_long(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="headers-"), "patients.csv")
+    names = ["id", "two\nlines", *(f"column {i:06d}" for i in range(9000))]
+    with open(path, "w", newline="") as fh:
+        csv.writer(fh).writerows([names, ["1"] * len(names)])
+    assert csv_files.read_header(path) == csv_files.read_header(f"file:{path}") == names
+    assert csv_files.read_header(path + ".absent") is None and csv_files.read_header("nostore://bucket/patients.csv") is None
 
 
 def test_total_size_counts_every_file_below_a_folder(spark):

@@ -79,6 +79,33 @@ def test_stream_landed_files_exactly_once(spark):
     assert reader("encounters").count() == 1
 
 
+def test_stream_sets_bad_files_aside(spark):
+    root, dest, ck = (tempfile.mkdtemp(prefix=p) for p in ("land-", "raw-", "ck-"))
+    # Made-up deliveries: one sound file, one with a record that does not fit, one without a header, one without records.
+    write(root, "2023-01-01T00:00:00Z/patients.csv", "Id,FIRST\n1,a\n")
+    write(root, "b/2023-01-01T00:00:00Z/patients.csv", "Id,FIRST\n2,b,c\n")
+    write(root, "2023-01-01T00:00:00Z/encounters.csv", "\n\n")
+    write(root, "2023-01-01T00:00:00Z/providers.csv", "Id,NAME\n")
+    landed_files.start_conversion_stream(spark, root, dest, ck).awaitTermination()
+    assert [r["id"] for r in partitioned_reader(spark, dest)("patients").collect()] == ["1"]
+    assert partitioned_reader(spark, dest)("providers").count() == 0
+    failed = spark.read.parquet(f"{dest}/_failed_files").collect()
+    assert {(r["path"].split(root)[1], r["error"]) for r in failed} == {
+        ("/b/2023-01-01T00:00:00Z/patients.csv", "1 records do not fit the header"),
+        ("/2023-01-01T00:00:00Z/encounters.csv", "no header record")}
+
+
+def test_streamed_encounters_do_not_depend_on_the_order_of_arrival(spark, sf001):
+    expected = jobs.build_current_encounters(spark, sf001)
+    for first, second in (("patients", "encounters"), ("encounters", "patients")):
+        work = tempfile.mkdtemp(prefix="stream-")
+        store = TableStore(spark, f"{work}/tables")
+        for entity in (first, second):
+            read_raw_table(spark, sf001, entity).write.parquet(f"{work}/{entity}/all")
+            upsert.start_upsert_stream(spark, f"{work}/{entity}", entity, store, f"{work}/ck-{entity}").awaitTermination()
+        assert same_rows(upsert.read_current(store, "encounters"), expected)
+
+
 def test_landed_stream_replay_replaces_its_own_files(spark):
     root, dest = (tempfile.mkdtemp(prefix=p) for p in ("land-", "raw-"))
     write(root, "2023-01-01T00:00:00Z/patients.csv", "Id,FIRST\n1,a\n")
