@@ -56,10 +56,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write every web page to WARC archives and tell what the archives hold of it."""
     archive = new_run_folder(spark, "captures")
     write_captures(_table(spark, folder, "pages"), archive, min_revisit_bytes=0)
-    number = r":([^:>]*)>$"
     return read_captures(spark, archive).select(
-        F.regexp_extract("capture_id", number, 1).try_cast("long").alias("page_id"), "response.payload_bytes", F.col("response.digest").alias("payload_digest"),
-        F.col("response.kind").alias("record_type"), F.regexp_extract("response.refers_to", number, 1).try_cast("long").alias("refers_to"))
+        F.regexp_extract("metadata.fields", r"^page_id: (\S*)", 1).try_cast("long").alias("page_id"), "response.payload_bytes", F.col("response.digest").alias("payload_digest"),
+        F.col("response.kind").alias("record_type"), F.col("response.refers_to_page").try_cast("long").alias("refers_to"))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

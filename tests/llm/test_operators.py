@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from clinarc.llm import archives, contamination, near_copies, packing, page_text, quality, substrings, token_counts, toxicity
+from clinarc.llm import archives, contamination, near_copies, packing, page_text, quality, queries, substrings, token_counts, toxicity
 from clinarc.llm.components import connected_components
 from clinarc.llm.labelled_pages import labelled_pages
 from clinarc.llm.language_model import train_language_model
@@ -191,15 +191,25 @@ def test_archives_round_trip(spark, tmp_path):
     htmls = [(1, "<p>é</p>"), (2, "same"), (3, "same"), (4, None), (5, ""), (6, "a\r\n\r\nWARC/1.1\r\n\r\nb"), (7, "same")]
     pages = spark.createDataFrame([(i, f"http://a.example/{i}", h, "x") for i, h in htmls], "page_id long, url string, html string, digest string")
     archives.write_captures(pages, str(tmp_path / "a"), pages_per_file=2)
-    got = {r["capture_id"]: r for r in archives.read_captures(spark, str(tmp_path / "a")).collect()}
-    assert len(got) == len(htmls)
+    rows = archives.read_captures(spark, str(tmp_path / "a")).collect()
+    got = {r["metadata"]["fields"]: r for r in rows}
+    assert len(rows) == len(got) == len(htmls)
     for i, html in htmls:
-        row, payload = got[f"<urn:capture:response:{i}>"], (html or "").encode()
+        row, payload = got[f"page_id: {i}\r\n"], (html or "").encode()
         last = max(j for j, h in htmls if (h or "") == (html or ""))
         assert row["response"]["digest"] == base64.b32encode(hashlib.sha1(payload).digest()).decode()
         assert (row["response"]["payload_bytes"], row["response"]["kind"]) == (len(payload), "response" if i == last else "revisit")
-        assert row["response"]["refers_to"] == (None if i == last else f"<urn:capture:response:{last}>")
-        assert row["request"]["fields"].startswith(f"GET /{i} HTTP/1.1") and row["metadata"]["fields"] == f"page_id: {i}\r\n"
+        assert row["response"]["refers_to"] == (None if i == last else got[f"page_id: {last}\r\n"]["capture_id"])
+        assert row["response"]["refers_to_page"] == (None if i == last else str(last))
+        assert row["request"]["fields"].startswith(f"GET /{i} HTTP/1.1")
+
+
+def test_every_page_is_archived_whatever_its_id(spark, tmp_path):
+    rows = [(None, "a"), (None, "bb"), (None, "bb"), (4, "ccc"), (4, "dddd"), (4, "dddd"), (3, "dddd")]
+    spark.createDataFrame([(i, "http://a.example/", h) for i, h in rows], "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    got = Counter(tuple(r) for r in queries.archived_pages(spark, str(tmp_path)).select("page_id", "payload_bytes", "record_type", "refers_to").collect())
+    assert got == Counter([(None, 1, "response", None), (None, 2, "response", None), (None, 2, "response", None), (4, 3, "response", None),
+                           (4, 4, "response", None), (4, 4, "revisit", 4), (3, 4, "revisit", 4)])
 
 
 def test_page_text(spark):
