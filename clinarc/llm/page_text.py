@@ -28,10 +28,17 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Elements whose text is never shown as text of the page.
-HIDDEN = {"script", "style", "title", "template", "noscript", "svg", "textarea", "select", "iframe", "object", "math"}
+HIDDEN = {"script", "style", "title", "template", "textarea", "iframe", "desc", "metadata", "annotation", "annotation-xml"}
+#: Those of them that run to the end of the page if nothing ends them.
+RAW = {"script", "style"}
+#: Drawings and formulas stand inside a line, and so does all in them.
+EMBEDDED = {"svg", "math"}
+#: Elements that cannot stand in a drawing or formula, so one left open ends before them.
+OUTSIDE = {"address", "article", "aside", "blockquote", "body", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3",
+           "h4", "h5", "h6", "header", "hr", "li", "main", "nav", "ol", "p", "pre", "section", "table", "tbody", "td", "th", "tr", "ul"}
 #: Elements inside a line; any other element begins a new block.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
-          "nobr", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+          "nobr", "noscript", "object", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track"}
 #: Elements that end when another of the same group begins.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -79,19 +86,24 @@ class Page:
                 return
 
     def _read(self, html: str) -> None:
-        at = 0
+        at, embedded = 0, False
         while match := TOKEN.search(html, at):
             self._text(html[at:match.start()])
             at = match.end()
-            tag = (match[2] or "").lower()
+            tag, empty = (match[2] or "").lower(), (match[3] or "").endswith("/")
+            if embedded and (tag in OUTSIDE if not match[1] else any(tag == name for name, _ in self._open)):
+                embedded = False
             if tag == "a":
                 self._links = 0 if match[1] else 1
             elif tag == "br":
                 self._parts.append(" ")
+            elif tag in EMBEDDED:
+                embedded = not match[1] and not empty
             elif tag in HIDDEN and not match[1]:
-                end = re.compile(f"</{tag}\\b[^>]*>", re.I).search(html, at)
-                at = end.end() if end else len(html)
-            elif tag and tag not in INLINE:
+                if not empty or tag in RAW and not embedded:
+                    end = re.compile(f"</{tag}\\b[^>]*>", re.I).search(html, at)
+                    at = end.end() if end else len(html) if tag in RAW else at
+            elif tag and not embedded and tag not in INLINE:
                 self._end_run()
                 if match[1]:
                     self._close({tag})

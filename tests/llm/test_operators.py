@@ -233,5 +233,16 @@ def test_pipeline_stages_keep_the_columns(spark, tmp_path):
     for name, stage in corpus_pipeline.STAGES[1:4]:
         docs = spark.createDataFrame(stage(spark, docs, str(tmp_path)).toArrow())
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+def test_text_around_and_in_embedded_elements():
+    def runs(html):
+        return [t for t in page_text.Page(html).texts if t]
+
+    assert runs('<svg class="icon"/><p>One</p><svg><path d="M0"/><title>Icon</title></svg><p>Two</p>') == ["One", "Two"]
+    assert runs("<p>where <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds</p>") == ["where x=2 holds"]
+    for tag in ("svg", "math", "object", "select", "noscript", "template"):
+        assert runs(f"<div><{tag}></div><article><p>One</p><p>Two</p></article>") == ["One", "Two"], tag
+    assert runs("<p>One</p><script>let a = '<p>Two</p>'") == ["One"]
+
+
         assert docs.groupBy("doc_id").count().where("count > 1").count() == 0, name
     assert docs.where(F.col("doc_id").isin(8, 60, 61)).count() == 0 and docs.where("doc_id = 3").count() == 1
