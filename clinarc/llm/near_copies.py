@@ -55,7 +55,7 @@ def _fingerprints(size: int):
                 first, n = words.first, np.diff(words.first)
                 spaced = np.ones(len(words.starts), np.int64)  # words that another one of the text follows
                 spaced[first[1:][n > 0] - 1] = 0
-                keep, data = words.data != 0, words.data
+                keep, data = words.inside, words.data
                 gaps = words.ends[spaced == 1]
                 keep[gaps], data[gaps] = True, ord(" ")
                 joined = data[keep].tobytes()

@@ -140,7 +140,7 @@ def judge_quality(docs: DataFrame, weights: np.ndarray, threshold: float = -0.5)
                 score = (sums[end] - sums[begin]) / np.maximum(1, end - begin)
                 failed = (n_words < MIN_WORDS) | (100 * repeats > 30 * n_words)
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": piece.column("doc_id"), "n_words": n_words, "word_chars": _between((words.data != 0) & (raw & 0xC0 != 0x80), offsets),
+                    "doc_id": piece.column("doc_id"), "n_words": n_words, "word_chars": _between(words.inside & (raw & 0xC0 != 0x80), offsets),
                     "n_symbols": _between(_IS_SYMBOL[raw], offsets), "n_dup_lines": _repeated_lines(raw, offsets, words.starts),
                     "n_repeat_words": repeats, "base_failed": failed, "score": score, "kept": ~failed & (score >= threshold),
                 })

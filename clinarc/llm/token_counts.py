@@ -18,14 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from clinarc.llm.piece_table import PieceTable
-from clinarc.llm.words import find_words, hash_spans, pieces, text_bytes
+from clinarc.llm.words import alphabet, find_words, hash_spans, pieces, text_bytes
 
 BLOCK_BYTES = 8 << 20
 SPACE_MARK = "▁"  # how the tokenizer spells a space; in a text it means the same
 
 #: Only spaces part pre-tokens.
-SPACES = np.arange(256, dtype=np.uint8)
-SPACES[ord(" ")] = 0
+SPACES = alphabet(b" ")
 
 
 @lru_cache(maxsize=1)
@@ -33,7 +32,7 @@ def _table(model: bytes) -> PieceTable:
     from sentencepiece import SentencePieceProcessor
 
     processor = SentencePieceProcessor(model_proto=model)
-    return PieceTable(lambda words: processor.encode([w.replace("\0", " ") for w in words], num_threads=1), keep_ids=False)
+    return PieceTable(lambda words: processor.encode(words, num_threads=1), keep_ids=False)
 
 
 def _count(texts: pa.Array, table: PieceTable) -> np.ndarray:

@@ -44,8 +44,9 @@ class _Subwords(NamedTuple):
 def _split(texts: pa.Array) -> _Subwords:
     raw, offsets = text_bytes(texts)
     edges = np.concatenate([offsets, np.full(max(LENGTHS), len(raw))])  # so that no n-gram reaches beyond the data
-    data = ALPHANUMERIC[np.insert(raw, edges, ord(" "))]
-    inside = np.diff((data != 0).astype(np.int8))
+    spaced = np.insert(raw, edges, ord(" "))
+    data = np.where(ALPHANUMERIC.in_word[spaced], ALPHANUMERIC.folded[spaced], 0).astype(np.uint8)  # separators are all alike
+    inside = np.diff(ALPHANUMERIC.in_word[spaced].astype(np.int8))
     starts, ends = np.flatnonzero(inside == 1) + 1, np.flatnonzero(inside == -1) + 1
     return _Subwords(data, starts, ends, np.searchsorted(starts, offsets + np.arange(len(offsets))))
 

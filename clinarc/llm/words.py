@@ -1,7 +1,7 @@
 """Word and word-window hashes of many texts at once, with numpy.
 
-A batch of texts is one byte array.  A 256-entry table folds each byte and
-marks separators with 0, so finding and hashing all words of a batch takes a
+A batch of texts is one byte array.  One 256-entry table folds each byte and
+another tells the separators, so finding and hashing all words of a batch takes a
 few array operations instead of a Python loop over words.  Hashes are 64-bit
 polynomials over random byte values; equal words always hash alike, and two
 different words share a hash with a probability near 2**-60.
@@ -24,19 +24,26 @@ BYTE_VALUES = np.random.default_rng(20240607).integers(1, 2**64, 256, dtype=np.u
 _WHITE = b" \t\n\x0b\x0c\r"
 
 
-def _table(separators: bytes, lower: bool) -> np.ndarray:
-    table = np.arange(256, dtype=np.uint8)
+class Alphabet(NamedTuple):
+    """What each byte is folded to, and whether it is part of a word."""
+
+    folded: np.ndarray
+    in_word: np.ndarray
+
+
+def alphabet(separators: bytes, lower: bool = False) -> Alphabet:
+    folded, in_word = np.arange(256, dtype=np.uint8), np.ones(256, bool)
     if lower:
-        table[ord("A"):ord("Z") + 1] += 32
-    table[list(separators)] = 0
-    return table
+        folded[ord("A"):ord("Z") + 1] += 32
+    in_word[list(separators)] = False
+    return Alphabet(folded, in_word)
 
 
 #: Words are runs of anything but ASCII white space.
-EXACT = _table(_WHITE, lower=False)
-FOLDED = _table(_WHITE, lower=True)
+EXACT = alphabet(_WHITE)
+FOLDED = alphabet(_WHITE, lower=True)
 #: Words are runs of ASCII letters, digits and non-ASCII characters, lower-cased.
-ALPHANUMERIC = _table(bytes(b for b in range(128) if not chr(b).isalnum()), lower=True)
+ALPHANUMERIC = alphabet(bytes(b for b in range(128) if not chr(b).isalnum()), lower=True)
 
 
 class Words(NamedTuple):
@@ -44,7 +51,8 @@ class Words(NamedTuple):
     starts: np.ndarray  # byte positions in data
     ends: np.ndarray
     first: np.ndarray  # index of each text's first word, and the number of words last
-    data: np.ndarray  # folded bytes, separators 0
+    data: np.ndarray  # folded bytes
+    inside: np.ndarray  # whether each byte is part of a word
 
     def text_of(self) -> np.ndarray:
         """For each word, the index of its text."""
@@ -92,11 +100,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def find_words(texts: pa.Array, table: np.ndarray) -> Words:
+def find_words(texts: pa.Array, letters: Alphabet) -> Words:
     """Every word of every text, with its hash."""
     raw, offsets = text_bytes(texts)
-    data = table[raw]
-    inside = data != 0
+    data, inside = letters.folded[raw], letters.in_word[raw]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     finishes = inside.copy()
@@ -106,7 +113,7 @@ def find_words(texts: pa.Array, table: np.ndarray) -> Words:
     begins[edges] = inside[edges]
     finishes[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
-    return Words(hash_spans(data, starts, ends), starts, ends, np.searchsorted(starts, offsets), data)
+    return Words(hash_spans(data, starts, ends), starts, ends, np.searchsorted(starts, offsets), data, inside)
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -66,6 +66,13 @@ def test_repeated_passages_of_rows_without_id_and_repeated_rows(spark):
     assert sorted((r["doc_id"] or 0, r["n_removed"]) for r in rows) == [(0, 0), (1, 30), (1, 30), (2, 30)]
 
 
+def test_zero_characters_belong_to_words(spark):
+    rows = [(1, "a\0b \0 c"), (2, "a b c")]
+    assert {r["doc_id"]: r["n_words"] for r in substrings.remove_repeats(table(spark, rows)).collect()} == {1: 3, 2: 3}
+    got = near_copies.group_near_copies(table(spark, rows)).collect()
+    assert {r["doc_id"]: f"{r['print'] % 2**64:016x}" for r in got} == {i: p for i, (p, _) in brute.near_copies(rows, 4, 4).items()}
+
+
 def test_contamination(spark, docs, empty):
     all_texts = dict(texts())
     items = [(1, " ".join(all_texts[1].split()[:40])), (2, "one two one"), (3, None), (4, "Word"), (5, "Word"), (6, all_texts[8]), (7, "absent here")]
@@ -109,7 +116,7 @@ def test_packing(spark, docs, empty):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    odd = [*texts(), (500, "<|endoftext|> a <|ENDOFTEXT|>"), (501, "J̌ Å DON'T"), (502, "long " * 400)]
+    odd = [*texts(), (500, "<|endoftext|> a <|ENDOFTEXT|>"), (501, "J̌ Å DON'T"), (502, "long " * 400), (503, "a\0b \0 c\0")]
     ids = {i: np.array([*Tokenizer.from_file(path).encode(t or "", add_special_tokens=False).ids, 1], "<u4") for i, t in odd}
     rows = packing.pack_sequences(table(spark, odd), path, size=128).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
@@ -132,7 +139,7 @@ def test_token_counts(spark, empty):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     whole = SentencePieceProcessor(model_file=path)
-    odd = [*texts(), *enumerate([" ", "  ", " a", "a ", "a  b   c  ", "▁a▁▁b", "<s> </s>", "\n\n a\tb c", "x" * 5000], 500), (None, "z")]
+    odd = [*texts(), *enumerate([" ", "  ", " a", "a ", "a  b   c  ", "▁a▁▁b", "<s> </s>", "\n\n a\tb c", "x" * 5000, "a\0b  \0 c"], 500), (None, "z")]
     got = token_counts.count_tokens(table(spark, odd), path, limit=100).collect()
     assert Counter(map(tuple, got)) == Counter((i, len((t or "").encode()), n := len(whole.encode(t or "")), n > 100) for i, t in odd)
     assert token_counts.count_tokens(empty, path).count() == 0
