@@ -1,10 +1,8 @@
 """Removal of word passages that occurred earlier in the corpus.
 
-Each document is factored from left to right against an index of all
-documents' windows: a factor runs on while the next window is found at an
-earlier place.  Factors of at least one window are duplicate spans.  Windows
-that lie across the end of one factor and the start of the next are looked up
-too, so the spans cover exactly the words of every window seen before.
+Every window of words whose hash is found at an earlier place is a duplicate,
+and the words that duplicate windows cover are removed.  Which passage a
+window repeats does not matter, so each is looked up on its own.
 
 Only windows that can have a twin are indexed.  Equal windows share their
 smallest k-gram hash, so a first pass over the corpus finds the k-grams that
