@@ -128,7 +128,7 @@ def _sum_counts(parts: int):
                 held.setdefault(part, []).append((block.tokens(), block.values))
         for blocks in held.values():
             tokens, counts = _merge(blocks)
-            yield _batch(list(_pack(tokens, np.minimum(counts, 2**32 - 1).astype(np.uint32), _MODEL, parts)))
+            yield _batch(list(_pack(tokens, counts, _MODEL, parts)))
 
     return run
 
@@ -242,7 +242,7 @@ class LanguageModel:
             sums, last = np.zeros((2, CLASSES)), 0
             for batch in batches:
                 for part, row in zip(batch.column("part").to_pylist(), zip(*batch.columns[2:6])):
-                    block = _unpack(row, np.uint32)
+                    block = _unpack(row, np.int64)
                     *each, one = values(part, block)
                     sums += [np.bincount(block.classes, v, CLASSES) for v in each]
                     last += one
@@ -260,7 +260,7 @@ class LanguageModel:
         def largest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in zip(*batch.columns[2:6]):
-                    block = _unpack(row, np.uint32)
+                    block = _unpack(row, np.int64)
                     counts = np.add.reduceat(block.values.astype(np.int64), np.cumsum(block.sizes) - block.sizes)
                     top = np.argsort(-counts)[:COMMON]
                     yield pa.RecordBatch.from_pydict({"word": block.words[top].view(np.int64), "n": counts[top]})
@@ -272,7 +272,7 @@ class LanguageModel:
         def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part, row in zip(batch.column("part").to_pylist(), zip(*batch.columns[2:6])):
-                    block = _unpack(row, np.uint32)
+                    block = _unpack(row, np.int64)
                     mine = np.intersect1d(words, block.words)
                     if len(mine):
                         chance, counts = predictive(part, block).look_up(np.repeat(mine, CLASSES), np.tile(np.arange(CLASSES, dtype=np.uint64), len(mine)))
@@ -326,7 +326,7 @@ class LanguageModel:
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             model: dict[int, _Predictive] = {}
-            nobody = _Block(np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0, np.uint16), np.zeros(0, np.uint32))
+            nobody = _Block(np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0, np.uint16), np.zeros(0, np.int64))
             for batch in batches:
                 kinds = batch.column("kind").to_numpy()
                 done = batch.filter(pa.array(kinds == _DONE))
@@ -334,7 +334,7 @@ class LanguageModel:
                 for i in np.flatnonzero(kinds != _DONE).tolist():
                     part, row = batch.column("part")[i].as_py(), [c[i] for c in batch.columns[2:7]]
                     if kinds[i] == _MODEL:  # comes before the texts
-                        model[part] = predictive(part, _unpack(row[:4], np.uint32))
+                        model[part] = predictive(part, _unpack(row[:4], np.int64))
                         continue
                     asked, keys = _unpack(row[:4], np.uint16), np.frombuffer(row[4].as_buffer(), np.int64)
                     if part not in model:

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from clinarc.llm import archives, contamination, near_copies, packing, page_text, quality, queries, substrings, token_counts, toxicity
+from clinarc.llm import archives, contamination, language_model, near_copies, packing, page_text, quality, queries, substrings, token_counts, toxicity
 from clinarc.llm.components import connected_components
 from clinarc.llm.labelled_pages import labelled_pages
 from clinarc.llm.language_model import train_language_model
@@ -165,6 +165,12 @@ def test_language_model_is_a_distribution_and_beats_word_frequencies(spark, docs
     assert train_language_model(empty).score(docs).where("n_known > 0").count() == 0
 
 
+def test_language_model_adds_up_counts_beyond_32_bits():
+    part = language_model._batch(list(language_model._pack(np.array([1 << 20], np.uint64), np.array([3_000_000_000], np.uint32), language_model._MODEL, 4)))
+    (total,) = language_model._sum_counts(4)(iter([part, part]))
+    assert language_model._unpack([c[0] for c in total.columns[2:6]], np.int64).values.tolist() == [6_000_000_000]
+
+
 def test_toxicity_catches_unseen_spellings(spark, empty):
     """Insults are made up for the test."""
     rng = random.Random(1)
@@ -233,13 +239,6 @@ def test_page_text(spark):
     assert got == {1: (want, len(want)), 2: ("", 0), None: ("", 0)}
 
 
-def test_pipeline_stages_keep_the_columns(spark, tmp_path):
-    docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in texts()] * 2, "doc_id long, text string, lang string, source string, n_chars long")
-    spark.createDataFrame([(i, 0, i % 2) for i in range(10)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
-    spark.createDataFrame([(1, texts()[8][1])], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
-    for name, stage in corpus_pipeline.STAGES[1:4]:
-        docs = spark.createDataFrame(stage(spark, docs, str(tmp_path)).toArrow())
-        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
 def test_text_around_and_in_embedded_elements():
     def runs(html):
         return [t for t in page_text.Page(html).texts if t]
@@ -251,5 +250,12 @@ def test_text_around_and_in_embedded_elements():
     assert runs("<p>One</p><script>let a = '<p>Two</p>'") == ["One"]
 
 
+def test_pipeline_stages_keep_the_columns(spark, tmp_path):
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in texts()] * 2, "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([(i, 0, i % 2) for i in range(10)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, texts()[8][1])], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for name, stage in corpus_pipeline.STAGES[1:4]:
+        docs = spark.createDataFrame(stage(spark, docs, str(tmp_path)).toArrow())
+        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
         assert docs.groupBy("doc_id").count().where("count > 1").count() == 0, name
     assert docs.where(F.col("doc_id").isin(8, 60, 61)).count() == 0 and docs.where("doc_id = 3").count() == 1
