@@ -16,6 +16,7 @@ from clinarc.llm.packing import pack_sequences
 from clinarc.llm.page_text import extract_text, train_page_model
 from clinarc.llm.quality import gram_weights, judge_quality
 from clinarc.llm.substrings import remove_repeats
+from clinarc.llm.token_alignment import align_tokens
 from clinarc.llm.token_counts import count_tokens
 from clinarc.llm.toxicity import fit_toxicity, score_toxicity
 from clinarc.session import new_run_folder
@@ -95,3 +96,10 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     found = find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), window=13, one_in=20)
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut every document, and how usual the pairs of tokens are that end together."""
+    aligned = align_tokens(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
