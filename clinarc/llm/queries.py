@@ -12,6 +12,7 @@ from clinarc.llm.contamination import find_contamination
 from clinarc.llm.labelled_pages import labelled_pages
 from clinarc.llm.language_model import train_language_model
 from clinarc.llm.near_copies import group_near_copies
+from clinarc.llm.ngram_join import join_similar
 from clinarc.llm.packing import pack_sequences
 from clinarc.llm.page_text import extract_text, train_page_model
 from clinarc.llm.quality import gram_weights, judge_quality
@@ -103,3 +104,8 @@ def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     aligned = align_tokens(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Smallest id among the documents that share most runs of five words with each document, directly or through others."""
+    return join_similar(_table(spark, folder, "documents"), size=5, percent=80)
