@@ -20,6 +20,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinarc.llm.piece_table import PieceTable, gather
+from clinarc.llm.piece_table import AT_ONCE, PieceTable, gather
 from clinarc.llm.words import hash_spans, pieces, text_bytes
 from clinarc.session import new_run_folder
 
@@ -38,6 +39,8 @@ HEAD = 3  # numbers before the links in a word's record: tokens of each side, by
 KEPT_WORDS = 400_000
 PAIRS_HELD = 1 << 20  # pairs gathered before equal ones are added up
 SPACE_MARK = "▁"
+#: How byte-level tokenizers of this kind part a text before merging.
+PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def _byte_letters() -> dict[str, int]:
@@ -48,56 +51,135 @@ def _byte_letters() -> dict[str, int]:
 
 
 class Tokenizers:
-    """A byte-level tokenizer and a sentence-piece model, with the bytes of their tokens."""
+    """A byte-level tokenizer and a sentence-piece model, with the bytes of their tokens.
+
+    The first is read from its JSON file and run by ranks, which is several
+    times faster; its ids must be in the order of its merges.
+    """
 
     def __init__(self, byte_level: bytes, sentence_piece: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.first = Tokenizer.from_str(byte_level.decode())
-        self.first.encode_special_tokens = True
-        self.second = SentencePieceProcessor(model_proto=sentence_piece)
         letters = _byte_letters()
-        vocabulary = json.loads(byte_level)["model"]["vocab"]
-        self.first_bytes = [b""] * self.first.get_vocab_size()
-        for token, i in vocabulary.items():
-            self.first_bytes[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
-        model = self.second
-        self.second_bytes = [bytes([int(model.id_to_piece(i)[3:-1], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace(SPACE_MARK, " ").encode()
-                             for i in range(model.vocab_size())]
-        by_bytes = {b: i for i, b in enumerate(self.second_bytes) if model.is_byte(i)}
-        by_bytes |= {b: i for i, b in enumerate(self.second_bytes) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
+        model = json.loads(byte_level)["model"]
+        special = {token["content"] for token in json.loads(byte_level)["added_tokens"]}
+        ranks = {bytes(letters[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
+        merged = [ranks.get(bytes(letters[c] for c in "".join(m if isinstance(m, list) else m.split(" ")))) for m in model["merges"]]
+        if merged != list(range(256, 256 + len(merged))):
+            raise ValueError("the byte-level tokenizer's ids are not in the order of its merges")
+        self.first = Encoding("byte-level", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
+        first_bytes = [b""] * (max(model["vocab"].values()) + 1)
+        for token, i in ranks.items():
+            first_bytes[i] = token
+        self.second = pieces_of = SentencePieceProcessor(model_proto=sentence_piece)
+        second_bytes = [bytes([int(pieces_of.id_to_piece(i)[3:-1], 16)]) if pieces_of.is_byte(i) else pieces_of.id_to_piece(i).replace(SPACE_MARK, " ").encode()
+                        for i in range(pieces_of.vocab_size())]
+        by_bytes = {b: i for i, b in enumerate(second_bytes) if pieces_of.is_byte(i)}
+        by_bytes |= {b: i for i, b in enumerate(second_bytes) if not (pieces_of.is_byte(i) or pieces_of.is_control(i) or pieces_of.is_unknown(i))}
+        self.bytes = first_bytes, second_bytes
         #: For each token of the first side the one of the second with the same bytes, or -1.
-        self.same = np.array([by_bytes.get(b, -1) for b in self.first_bytes], np.int64)
-        self.space = model.piece_to_id(SPACE_MARK)
-        self.words = PieceTable(self._records, limit=KEPT_WORDS)
-
-    def _records(self, words: list[str]) -> list[list[int]]:
-        """For each word, which begins with a space: numbers, links and text of its groups; empty if its bytes are not kept."""
-        first = [e.ids for e in self.first.encode_batch(words, add_special_tokens=False)]
-        second = self.second.encode([w[1:] for w in words], num_threads=1)
-        return [self._record(w.encode(), a, b or [self.space]) for w, a, b in zip(words, first, second)]
-
-    def _record(self, word: bytes, first: list[int], second: list[int]) -> list[int]:
-        one, two = [self.first_bytes[i] for i in first], [self.second_bytes[i] for i in second]
-        if b"".join(one) != word or b"".join(two) != word:
-            return []
-        links, text = [], []
-        i = j = end_one = end_two = 0
-        while i < len(first):
-            i0, j0 = i, j
-            end_one, i = end_one + len(one[i]), i + 1
-            end_two, j = end_two + len(two[j]), j + 1
-            while end_one != end_two:
-                if end_one < end_two:
-                    end_one, i = end_one + len(one[i]), i + 1
-                else:
-                    end_two, j = end_two + len(two[j]), j + 1
-            links += (first[i - 1], second[j - 1])
-            text.append(f";{','.join(map(str, first[i0:i]))}|{','.join(map(str, second[j0:j]))}")
-        shown = "".join(text).encode()
-        padded = shown + b"\0" * (-len(shown) % 4)
-        return [len(first), len(second), len(shown), *links, *np.frombuffer(padded, np.uint32).tolist()]
+        self.same = np.array([by_bytes.get(b, -1) for b in first_bytes], np.int64)
+        self.space = [pieces_of.piece_to_id(SPACE_MARK)]
+        self.spelled = [_Strings(b) for b in self.bytes]
+        self.shown = _Strings([b",%d" % i for i in range(max(map(len, self.bytes)))])
+        self.words = _Groups(self)
+
+    def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        """Ids of both sides for words that begin with a space."""
+        first = [self.first.encode_ordinary(w) for w in words]
+        return first, [ids or self.space for ids in self.second.encode([w[1:] for w in words], num_threads=1)]
+
+
+class _Strings:
+    """Byte strings by number, one after the other."""
+
+    def __init__(self, strings: list[bytes]):
+        self.data = np.frombuffer(b"".join(strings), np.uint8)
+        self.size = np.fromiter(map(len, strings), np.int64, len(strings))
+        self.begin = np.cumsum(self.size) - self.size
+
+    def join(self, ids: np.ndarray) -> np.ndarray:
+        return gather(self.data, self.begin[ids], self.size[ids])
+
+
+def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.int64, int(sizes.sum())), sizes
+
+
+def _places(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers begin, begin + 1, ... of every run."""
+    return np.repeat(begin - (np.cumsum(count) - count), count) + np.arange(int(count.sum()))
+
+
+class _Groups(PieceTable):
+    """Records of words met before: tokens of each side, bytes of the group text, links and text.
+
+    A word that one side does not spell byte for byte has an empty record.
+    """
+
+    def __init__(self, both: Tokenizers):
+        super().__init__(encode=None, limit=KEPT_WORDS)
+        self.both = both
+
+    def find(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        distinct, sample, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.hashes) + len(distinct) > self.limit:
+            self._clear()
+        at = np.searchsorted(self.hashes, distinct)
+        new = np.append(self.hashes, ~distinct[-1:])[at] != distinct
+        if new.any():
+            spans = np.stack([starts[sample[new]], ends[sample[new]]], axis=1)
+            begin, count = [], []
+            for i in range(0, len(spans), AT_ONCE):
+                records, sizes = self._records([data[s:e].tobytes() for s, e in spans[i:i + AT_ONCE].tolist()])
+                begin.append(self.used + np.cumsum(sizes) - sizes)
+                count.append(sizes)
+                self._keep(records)
+            self.hashes = np.insert(self.hashes, at[new], distinct[new])
+            self.begin = np.insert(self.begin, at[new], np.concatenate(begin))
+            self.count = np.insert(self.count, at[new], np.concatenate(count))
+        at = np.searchsorted(self.hashes, distinct)[inverse]
+        return self.begin[at], self.count[at]
+
+    def _records(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Records of new words, one after the other, and their sizes."""
+        sides = [_flat(lists) for lists in self.both.encode([w.decode() for w in words])]
+        length = np.fromiter(map(len, words), np.int64, len(words))
+        good = np.ones(len(words), bool)
+        for (ids, n), spelled in zip(sides, self.both.spelled):
+            sums = np.concatenate([[0], np.cumsum(spelled.size[ids])])
+            until = np.cumsum(n)
+            good &= sums[until] - sums[until - n] == length
+        for (ids, n), spelled in zip(sides, self.both.spelled):
+            same = spelled.join(ids[np.repeat(good, n)]) == np.frombuffer(b"".join(w for w, g in zip(words, good) if g), np.uint8)
+            good[np.repeat(np.flatnonzero(good), length[good])[~same]] = False
+        # from here on only good words, whose bytes both sides count alike
+        (a, n_a), (b, n_b) = [(ids[np.repeat(good, n)], n[good]) for ids, n in sides]
+        end_a, end_b = (np.cumsum(spelled.size[ids]) for ids, spelled in zip((a, b), self.both.spelled))
+        cuts = np.intersect1d(end_a, end_b, assume_unique=True)
+        words_end = np.cumsum(length[good])
+        links = np.bincount(np.searchsorted(words_end, cuts), minlength=len(words_end))
+        side = np.concatenate([2 * np.searchsorted(cuts, end_a), 2 * np.searchsorted(cuts, end_b) + 1])
+        order = np.argsort(side, kind="stable")
+        side, ids = side[order], np.concatenate([a, b])[order]
+        text, size = self.both.shown.join(ids), self.both.shown.size[ids]
+        leads = np.diff(side, prepend=-1) > 0
+        text[(np.cumsum(size) - size)[leads]] = np.where(side[leads] % 2, ord("|"), ord(";"))
+        sums = np.concatenate([[0], np.cumsum(size)])
+        until = np.cumsum(n_a + n_b)
+        shown = sums[until] - sums[until - n_a - n_b]
+        sizes = HEAD + 2 * links - (-shown // 4)
+        begin = np.cumsum(sizes) - sizes
+        out = np.zeros(int(sizes.sum()), np.uint32)
+        out[begin], out[begin + 1], out[begin + 2] = n_a, n_b, shown
+        at = _places(begin + HEAD, 2 * links)
+        out[at[::2]], out[at[1::2]] = a[np.searchsorted(end_a, cuts)], b[np.searchsorted(end_b, cuts)]
+        out.view(np.uint8)[_places(4 * (begin + HEAD + 2 * links), shown)] = text
+        every = np.zeros(len(words), np.int64)
+        every[good] = sizes
+        return out, every
 
 
 @lru_cache(maxsize=1)
@@ -157,7 +239,7 @@ def _count(files):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = _tokenizers(*files.value)
         vector = np.zeros(len(both.same), np.int64)
-        width = len(both.second_bytes)
+        width = len(both.bytes[1])
         held, waiting = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
 
         def merged() -> tuple[np.ndarray, np.ndarray]:
@@ -234,7 +316,7 @@ def count_pairs(docs: DataFrame, byte_level_file: str, sentence_piece_file: str)
         vector[row["a"] * SLICE:(row["a"] + 1) * SLICE] = np.frombuffer(row["counts"], np.int64)
     pairs = found.where("b IS NOT NULL").groupBy("a", "b").agg(F.sum("n").alias("n")).toArrow()
     a, b, n = (pairs.column(i).to_numpy().astype(np.int64) for i in range(3))
-    width = len(both.second_bytes)
+    width = len(both.bytes[1])
     best = np.zeros(width, np.int64)
     np.maximum.at(best, b, n)
     known = both.same >= 0

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
 
 from clinarc.llm.token_alignment import Tokenizers, align_tokens
 
@@ -21,17 +22,18 @@ def texts():
 
 
 def brute(all_texts):
-    both = Tokenizers(*(open(f, "rb").read() for f in FILES))
+    both, byte_level = Tokenizers(*(open(f, "rb").read() for f in FILES)), Tokenizer.from_file(FILES[0])
+    byte_level.encode_special_tokens = True
     aligned, links = [], Counter()
     for text in all_texts:
-        first = both.first.encode(" " + (text or ""), add_special_tokens=False).ids if text else []
+        first = byte_level.encode(" " + (text or ""), add_special_tokens=False).ids if text else []
         second = both.second.encode(text or "")
-        spelled = [b"".join(both.first_bytes[i] for i in first), b"".join(both.second_bytes[i] for i in second)]
+        spelled = [b"".join(both.bytes[0][i] for i in first), b"".join(both.bytes[1][i] for i in second)]
         if not text or spelled != [(" " + text).encode()] * 2:
             aligned.append(([], [], [], []))
             continue
         ends = []
-        for ids, known in ((first, both.first_bytes), (second, both.second_bytes)):
+        for ids, known in ((first, both.bytes[0]), (second, both.bytes[1])):
             at, found = 0, {}
             for n, i in enumerate(ids):
                 at += len(known[i])
