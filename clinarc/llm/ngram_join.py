@@ -13,13 +13,14 @@ Which pairs are compared:
   them, not with each other.  That joins large groups of copies by few pairs.
 * Between the components found so far the search is complete.  A set needs
   most of its n-grams in another component to have a partner there, and then one
-  of its rarest ones is among the partner's rarest.  Only pairs of different
-  components come up.
+  of its rarest ones is among the partner's rarest.  Sets that share such an n-gram
+  are first compared with one of them, and then all pairs that are still in
+  different components.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -105,11 +106,11 @@ def _segments(size: int, percent: int, known):
                     cuts = np.searchsorted(mine >> np.uint64(64 - FRAGMENT_BITS), np.arange((1 << FRAGMENT_BITS) + 1))
                     for fragment, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
                         if b > a:
-                            rows.append((prints[i], n[i], fragment, mine[a:b].view(np.int64), least))
+                            rows.append((prints[i], n[i], fragment, mine[a:b].view(np.int64), least, cuts[1]))
                             least = None
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())))],
-                                                     names=["print", "n", "fragment", "grams", "least"])
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64()))],
+                                                     names=["print", "n", "fragment", "grams", "least", "first_size"])
 
     return run
 
@@ -135,16 +136,40 @@ def _star_pairs(sets: DataFrame, percent: int) -> DataFrame:
     return pairs.where((F.col("a") != F.col("b")) & _like_sized(percent)).select("a", "b").distinct()
 
 
-def _pairs_between(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components (``component``) that share one of the n-grams either must share."""
-    grams = sets.select("print", "n", "component", F.explode("grams").alias("gram"))
-    met = grams.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("times")).where("low < high")
-    outside = grams.join(met.select("gram", "times"), "gram")
+def _shared_outside(grams: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The n-grams that occur in other components too, and how often each occurs."""
+    met = grams.select("gram", "component").groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("times"))
+    return grams.join(store(met.where("low < high").select("gram", "times")), "gram")
+
+
+def _outer_prefix(sets: DataFrame, percent: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(gram, print, n): similar sets of different components (``component``) have one of these n-grams in common."""
+    may_miss = F.floor(F.col("n") * (100 - percent) / 100)
+    # a set whose first fragment alone misses too much outside its component has no partner there
+    first = sets.where("fragment = 0").select("print", "component", F.explode("grams").alias("gram"))
+    found = _shared_outside(first, store).groupBy("print").agg(F.count(F.lit(1)).alias("found"))
+    open_sets = sets.where("least IS NOT NULL").select("print", "n", "first_size").join(found, "print", "left").where(F.col("first_size") - F.coalesce("found", F.lit(0)) <= may_miss)
+    grams = sets.join(store(open_sets.select("print")), "print", "left_semi").select("print", "n", "component", F.explode("grams").alias("gram"))
     by_set = Window.partitionBy("print")
-    ranked = outside.select("*", F.count(F.lit(1)).over(by_set).alias("shared"), F.row_number().over(by_set.orderBy("times", "gram")).alias("place"))
+    ranked = _shared_outside(grams, store).select("*", F.count(F.lit(1)).over(by_set).alias("shared"), F.row_number().over(by_set.orderBy("times", "gram")).alias("place"))
     # the n-grams of one component alone come first in the order and take their part of the prefix
-    may_miss = F.floor(F.col("n") * (100 - percent) / 100)
-    prefix = ranked.where(F.col("place") <= may_miss + 1 - (F.col("n") - F.col("shared"))).select("gram", "print", "n", "component")
+    return ranked.where(F.col("place") <= may_miss + 1 - (F.col("n") - F.col("shared"))).select("gram", "print", "n")
+
+
+def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    return rows.join(groups.select(F.col("node").alias("print"), "component"), "print", "left").withColumn("component", F.coalesce("component", "print"))
+
+
+def _hub_pairs(prefix: DataFrame, percent: int) -> DataFrame:
+    """Each set with one of those that share an n-gram, for each of its n-grams."""
+    by_gram = Window.partitionBy("gram").orderBy("print")
+    hubs = prefix.groupBy("gram").agg(F.min(F.struct("print", "n")).alias("hub"))
+    pairs = prefix.join(hubs, "gram").select(F.col("print").alias("a"), F.col("hub.print").alias("b"), F.col("n").alias("n_a"), F.col("hub.n").alias("n_b"))
+    return pairs.where((F.col("a") != F.col("b")) & _like_sized(percent)).select("a", "b").distinct()
+
+
+def _pairs_between(prefix: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different components that share an n-gram of the prefix."""
     a, b = (prefix.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("print", "n", "component"))) for side in "ab")
     return a.join(b, "gram").where((F.col("component_a") < F.col("component_b")) & _like_sized(percent)).select(F.col("print_a").alias("a"), F.col("print_b").alias("b")).distinct()
 
@@ -165,8 +190,8 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80, filter_bits:
     spark = docs.sparkSession
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
-    def store(rows: DataFrame, purpose: str) -> DataFrame:
-        path = new_run_folder(spark, purpose)
+    def store(rows: DataFrame) -> DataFrame:
+        path = new_run_folder(spark, "ngram-join")
         rows.write.parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
@@ -175,16 +200,19 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80, filter_bits:
             hashes, _ = _gram_sets(piece.column("text"), size)
             yield hashes[_in_first_part(hashes)]
 
-    described = store(docs.select("doc_id", "text").mapInArrow(_describe(size), f"doc_id {id_type}, print long, n long"), "gram-sets")
+    described = store(docs.select("doc_id", "text").mapInArrow(_describe(size), f"doc_id {id_type}, print long, n long"))
     known = spark.sparkContext.broadcast(build_filter(docs.select("text"), first_part, filter_bits, repeated=True))
-    segments = docs.select("text").mapInArrow(_segments(size, percent, known), "print long, n long, fragment int, grams array<long>, least array<long>")
-    sets = store(segments.dropDuplicates(["print", "fragment"]), "gram-segments")
-
-    near = store(_similar(_star_pairs(sets, percent), sets, percent), "gram-links")
-    groups = store(connected_components(near), "gram-groups")
-    grouped = sets.join(groups, sets["print"] == groups["node"], "left").select("print", "n", "fragment", "grams", F.coalesce("component", "print").alias("component"))
-    rest = _similar(_pairs_between(grouped, percent), sets, percent)
-    named = store(connected_components(near.union(rest)), "gram-groups").select(F.col("node").alias("print"), "component")
+    segments = docs.select("text").mapInArrow(_segments(size, percent, known), "print long, n long, fragment int, grams array<long>, least array<long>, first_size long")
+    sets = store(segments.dropDuplicates(["print", "fragment"]))
+    known.destroy()
+
+    near = store(_similar(store(_star_pairs(sets, percent)), sets, percent))
+    stars = near.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
+    prefix = store(_outer_prefix(_with_component(sets, stars), percent, store))
+    near = store(near.union(_similar(store(_hub_pairs(prefix, percent)), sets, percent)))
+    groups = store(connected_components(near))
+    rest = store(_similar(store(_pairs_between(_with_component(prefix, groups), percent)), sets, percent))
+    named = store(connected_components(near.union(rest))).select(F.col("node").alias("print"), "component")
 
     members = described.groupBy("print").agg(F.min("doc_id").alias("least")).join(named, "print", "left").select("print", "least", F.coalesce("component", "print").alias("component"))
     first = members.groupBy("component").agg(F.min("least").alias("component_id"))
