@@ -16,8 +16,6 @@ stopped run wrote, so nothing is counted twice.
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,37 +43,50 @@ def plan_files(spark: SparkSession, landing_root: str, ledger: Ledger, allow=ENT
     return todo.where(ok), skipped
 
 
-def convert_files(spark: SparkSession, todo: DataFrame, dest_root: str, multiline: bool = True) -> csv_files.ConversionReport:
+def convert_files(spark: SparkSession, todo: DataFrame, dest_root: str) -> csv_files.ConversionReport:
     """Convert the planned files; return what was converted and what failed."""
-    report = csv_files.ConversionReport()
-    files = todo.select("path", stamp_text("ingested_at").alias("stamp"), "entity").collect()
-    if not files:
-        return report
-    stamps = {r["path"]: r["stamp"] for r in files}
-    headers = csv_files.file_headers(spark, stamps)
-    failed = {path: "no header record" for path in stamps if not headers[path]}
-    by_entity: dict[str, list[str]] = defaultdict(list)
-    for r in files:
-        if r["path"] not in failed:
-            by_entity[r["entity"]].append(r["path"])
-    for entity, paths in sorted(by_entity.items()):
-        failed |= csv_files.write_entity_files(spark, paths, headers, dest_root, entity, stamps, multiline)
-        report.converted.extend(sorted({(entity, stamps[p]) for p in paths if p not in failed}))
-    report.failed_files = [(path, stamps[path], error) for path, error in sorted(failed.items())]
-    first_failed = min((stamps[path] for path in failed), default=None)
-    report.recorded = [s for s in sorted(set(stamps.values())) if first_failed is None or s < first_failed]
+    result = csv_files.convert_csv_files(spark, todo.select("path", stamp_text("ingested_at").alias("stamp"), "entity"), dest_root)
+    report = csv_files.ConversionReport(result.converted(), result.failed(), files=result.files)
+    report.recorded = _complete({r["stamp"] for r in result.files.select("stamp").distinct().collect()}, report)
     return report
 
 
+def _complete(stamps: set[str], report: csv_files.ConversionReport) -> list[str]:
+    """The batches before the first one with a failed file."""
+    first_failed = min((stamp for _, stamp, _ in report.failed_files), default=None)
+    return [s for s in sorted(stamps) if first_failed is None or s < first_failed]
+
+
 def convert_batches(spark: SparkSession, landing_root: str, dest_root: str, ledger: Ledger, allow=ENTITIES,
-                    late: bool = False, multiline: bool = True, record: bool = True) -> csv_files.ConversionReport:
-    """One conversion run: plan, convert, and record completed batches."""
+                    late: bool = False, record: bool = True) -> csv_files.ConversionReport:
+    """One conversion run: plan, convert, and record completed batches.
+
+    A batch is complete without its skipped files, and also if it has no others.
+    """
     todo, skipped = plan_files(spark, landing_root, ledger, allow, late)
-    report = convert_files(spark, todo, dest_root, multiline)
+    report = convert_files(spark, todo, dest_root)
     report.skipped_files = skipped
+    report.recorded = _complete({*report.recorded, *(path.split("/")[-2] for path in skipped)}, report)
     if record and report.recorded:
         done = spark.createDataFrame([(s,) for s in report.recorded], "stamp string").select(
             landing.stamp_instant(F.col("stamp")).alias("ingested_at")
         )
         ledger.record(done)
     return report
+
+
+def file_outcomes(spark: SparkSession, landing_root: str, dest_root: str, ledger: Ledger, allow=ENTITIES) -> DataFrame:
+    """Convert what is pending and tell what became of every file in a batch folder.
+
+    One row per CSV file: path below the root, ingested_at, entity, status
+    (converted, failed or skipped), rows of a converted file, whether its
+    batch is in the ledger now, and the error of a failed file.
+    """
+    found = landing.discover_batches(landing.list_files(spark, landing_root))
+    report = convert_batches(spark, landing_root, dest_root, ledger, allow)
+    recorded = ledger.read()
+    done = found.select("ingested_at").limit(0) if recorded is None else recorded.select("ingested_at")
+    outcome = found.join(report.files.select("path", "error", "rows"), "path", "left").join(done.withColumn("recorded", F.lit(True)), "ingested_at", "left")
+    status = F.when(~landing.accepted(F.col("entity"), landing.parse_allow_list(allow)), "skipped").when(F.col("error").isNotNull(), "failed").otherwise("converted")
+    below = F.substring_index("path", landing_root.rstrip("/") + "/", -1)
+    return outcome.select(below.alias("path"), "ingested_at", "entity", status.alias("status"), "rows", F.coalesce("recorded", F.lit(False)).alias("recorded"), "error")

@@ -12,6 +12,7 @@ import hashlib
 import io
 import zipfile
 from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 
 from clinarc.functions.columns import is_stamp_text, stamp_instant
 from clinarc.sources import landing
-from clinarc.sources.csv_files import column_names, csv_records, write_raw, written_counts
+from clinarc.sources.csv_files import column_names, write_raw, written_counts
+from clinarc.sources.csv_records import OpenQuote, text_records
 from clinarc.sources.raw import ENTITIES, RAW_COLUMNS
 from clinarc.sources.store import TableStore
 from clinarc.sources.streams import store_file
@@ -108,12 +110,24 @@ def land_archives(archives: DataFrame, landing_root: str, stamp: str, reports: T
     return reports.write(report, "landing_report")
 
 
-def _fault(records: Iterator[list[str]]) -> tuple[list[str] | None, str | None]:
-    """The header of a CSV stream, and why the stream cannot be converted (None if it can)."""
-    header = next(records, None)
-    if not header:
-        return None, "no header record"
-    bad = sum(len(row) != len(header) for row in records if row)
+def _records(member: BinaryIO) -> Iterator[list[str]]:
+    """Records of a member, by the rules of landed files."""
+    return text_records(io.TextIOWrapper(member, encoding="utf-8-sig", newline=""))
+
+
+def _judge(member: BinaryIO) -> tuple[list[str] | None, str | None]:
+    """The header of a member, and why it cannot be converted (None if it can)."""
+    header = None
+    try:
+        records = _records(member)
+        header = next(records, None)
+        if header is None:
+            return None, "no header record"
+        bad = sum(len(record) > len(header) for record in records)
+    except UnicodeDecodeError:
+        return header, "not valid UTF-8"
+    except OpenQuote as error:
+        return header, str(error)
     return header, f"{bad} records do not fit the header" if bad else None
 
 
@@ -134,16 +148,15 @@ def member_records(archives: DataFrame, allow=ENTITIES) -> DataFrame:
                     if entity is None:
                         continue
                     with archive.open(info) as member:
-                        header, error = _fault(csv_records(member))
+                        header, error = _judge(member)
                     columns = column_names(header) if header else None
                     rows = [(entity, name, info.filename, error, columns, None)]
                     if not error:
                         with archive.open(info) as member:
-                            records = csv_records(member)
+                            records = _records(member)
                             next(records)
                             for values in records:
-                                if values:
-                                    rows.append((entity, name, info.filename, None, columns, values))
+                                rows.append((entity, name, info.filename, None, columns, values + [""] * (len(columns) - len(values))))
                                 if len(rows) >= ROWS_AT_ONCE:
                                     yield pd.DataFrame(rows, columns=names)
                                     rows = []

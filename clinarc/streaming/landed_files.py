@@ -48,31 +48,21 @@ def landed_file_stream(spark: SparkSession, landing_root: str, max_files_per_tri
 class MicroBatchConverter:
     """foreachBatch function converting the new files of each micro-batch."""
 
-    def __init__(self, dest_root: str, allow=ENTITIES, multiline: bool = True):
+    def __init__(self, dest_root: str, allow=ENTITIES):
         self.dest_root = dest_root.rstrip("/")
         self.allowed = landing.parse_allow_list(allow)
-        self.multiline = multiline
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         found = landing.discover_batches(batch).where(landing.accepted(F.col("entity"), self.allowed))
-        files = found.select("path", stamp_text("ingested_at").alias("stamp"), "entity").collect()
-        if not files:
-            return
-        stamps = {f["path"]: f["stamp"] for f in files}
-        headers = csv_files.file_headers(spark, stamps)
-        failed = {path: "no header record" for path in stamps if not headers[path]}
-        by_entity: dict[str, list[str]] = defaultdict(list)
-        for f in files:
-            if f["path"] not in failed:
-                by_entity[f["entity"]].append(f["path"])
+        files = found.select("path", stamp_text("ingested_at").alias("stamp"), "entity")
         staging = f"{self.dest_root}/_staging/b{batch_id:012d}"
-        for entity, paths in sorted(by_entity.items()):
-            failed |= csv_files.write_entity_files(spark, paths, headers, staging, entity, stamps, self.multiline)
+        report = csv_files.convert_csv_files(spark, files, staging)
+        for entity in sorted({entity for entity, _ in report.converted()}):
             self._commit(spark, staging, entity, batch_id)
+        failed = report.failed()
         if failed:
-            rows = [(path, stamps[path], error) for path, error in sorted(failed.items())]
-            spark.createDataFrame(rows, "path string, ingested_at string, error string").coalesce(1).write.mode(
+            spark.createDataFrame(failed, "path string, ingested_at string, error string").coalesce(1).write.mode(
                 "overwrite").parquet(f"{self.dest_root}/_failed_files/batch={batch_id}")
         fs.delete_own(spark, staging)
 

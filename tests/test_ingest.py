@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clinarc.functions.columns import stamp_text
 from clinarc.plans import conversion
 from clinarc.sources import archives, csv_files, fs, landing
+from clinarc.sources.csv_records import read_records
 from clinarc.sources.ledger import Ledger, read_ledger
 from clinarc.sources.raw import read_raw
 from clinarc.sources.store import TableStore
@@ -209,12 +210,14 @@ def test_archive_members_follow_the_rules_of_landed_files(spark):
     # Made-up members: only a header, a repeated column name, no extension, records that do not fit, nothing at all.
     arch = archive_table(spark, {"a.zip": make_zip({
         "providers.csv": "id,name\n", "patients.csv": "id,first,first\n1,a,b\n", "conditions": 'code,description\n7,"two\nlines"\n',
-        "x/patients.csv": "id,first\n2,c\n3\n4,d,e\n", "encounters.csv": ""})})
+        "x/patients.csv": "id,first\n2,c\n3\n4,d,e\n", "encounters.csv": "",
+        "y/patients.csv": "id,first\n5\n", "z/patients.csv": 'id,first\n6,"cut off\n'})})
     dest = tempfile.mkdtemp(prefix="raw-")
     counts = {r["entity"]: r["rows"] for r in archives.convert_archives(spark, arch, dest, STAMP).collect()}
-    assert counts == {"providers": 0, "patients": 1, "conditions": 1, "encounters": 0}
+    assert counts == {"providers": 0, "patients": 2, "conditions": 1, "encounters": 0}
     failed = {r["member_path"]: r["error"] for r in TableStore(spark, f"{dest}/_reports").read("failed_members").collect()}
-    assert failed == {"x/patients.csv": "2 records do not fit the header", "encounters.csv": "no header record"}
+    assert failed == {"x/patients.csv": "1 records do not fit the header", "encounters.csv": "no header record",
+                      "z/patients.csv": "the file ends inside a quoted field"}
 
 
 def test_bad_files_are_set_aside_and_the_others_converted(spark):
@@ -251,12 +254,55 @@ def test_rerun_with_an_empty_file_removes_the_old_rows(spark):
 
 
 def test_a_header_may_span_lines_and_be_long(spark):
-    path = os.path.join(tempfile.mkdtemp(prefix="headers-"), "patients.csv")
-    names = ["id", "two\nlines", *(f"column {i:06d}" for i in range(9000))]
-    with open(path, "w", newline="") as fh:
-        csv.writer(fh).writerows([names, ["1"] * len(names)])
-    assert csv_files.read_header(path) == csv_files.read_header(f"file:{path}") == names
-    assert csv_files.read_header(path + ".absent") is None and csv_files.read_header("nostore://bucket/patients.csv") is None
+    root, dest = tempfile.mkdtemp(prefix="headers-"), tempfile.mkdtemp(prefix="raw-")
+    names = ["id", "two\nlines", *(f"column {i:06d}" for i in range(900))]
+    os.makedirs(os.path.join(root, STAMP))
+    with open(os.path.join(root, STAMP, "patients.csv"), "w", newline="") as fh:
+        csv.writer(fh).writerows([names, [str(i) for i in range(len(names))]])
+    long = csv_files.parse_csv_long(spark, landing.list_files(spark, root)).collect()
+    assert {r["column_name"]: r["value"] for r in long} == {n: str(i) for i, n in enumerate(names)}
+    report = conversion.convert_batches(spark, root, dest, Ledger(new_store(spark)))
+    assert report.converted == [("patients", STAMP)] and spark.read.parquet(f"{dest}/patients").first()["column 000899"] == "901"
+
+
+def test_damaged_files_fail_alone(spark):
+    root, dest = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="raw-")
+    # Made-up damage: bytes of another encoding, a cut inside quotes, a record too long; and sound files with short records and stray quotes.
+    files = {"a/patients.csv": b"id,first\n1,Zo\xeb\n", "b/patients.csv": b'id,first\n2,"never\nclosed\n3,x\n', "c/patients.csv": b"id,first\n4,x,y\n",
+             "d/patients.csv": b"\r\n\r\n", "e/patients.csv": b'\xef\xbb\xbfid,first\r\n5\r\n\r\n6,5" tape\r\n7,"two\r\nlines"\r\n', "f/patients.csv": b"id,first"}
+    for name, content in files.items():
+        folder = os.path.join(root, name.split("/")[0], STAMP)
+        os.makedirs(folder)
+        with open(os.path.join(folder, "patients.csv"), "wb") as fh:
+            fh.write(content)
+    report = conversion.convert_batches(spark, root, dest, Ledger(new_store(spark)))
+    assert {p.split("/")[-3]: e for p, _, e in report.failed_files} == {
+        "a": "not valid UTF-8", "b": "the file ends inside a quoted field", "c": "1 records do not fit the header", "d": "no header record"}
+    assert {r["path"].split("/")[-3]: r["rows"] for r in report.files.where("error is null").collect()} == {"e": 3, "f": 0}
+    assert sorted((r["id"], r["first"]) for r in read_raw(spark, dest, "patients").collect()) == [("5", ""), ("6", '5" tape'), ("7", "two\r\nlines")]
+    assert report.recorded == []
+
+
+@pytest.mark.parametrize("block", [100, 700])
+def test_one_large_file_is_read_by_many_tasks(spark, block):
+    root = tempfile.mkdtemp(prefix="landing-")
+    # Made-up values: quoted line breaks, doubled quotes and commas, some longer than a block.
+    values = ["plain", 'a "quoted" word', "one\ntwo\n\nthree", ",\n,", '"', "\n".join(f'line {i} "x"' for i in range(20)), ""]
+    rows = [[str(i), values[i * 5 % 7], values[i % 7]] for i in range(60)]
+    os.makedirs(os.path.join(root, STAMP))
+    with open(os.path.join(root, STAMP, "patients.csv"), "w", newline="") as fh:
+        csv.writer(fh, lineterminator="\n").writerows([["id", "first", "last"], *rows])
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(block))
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        records, faults = read_records(spark, landing.list_files(spark, root).toPandas()["path"], tempfile.mkdtemp(prefix="records-"))
+        found = records.orderBy("block", "place").collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert not faults and [r["record"] for r in found] == [["id", "first", "last"], *rows]
+    assert len({r["block"] for r in found}) > 3
 
 
 def test_total_size_counts_every_file_below_a_folder(spark):
