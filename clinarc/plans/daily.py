@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clinarc.plans import conversion, refresh
-from clinarc.plans.model import partitioned_reader
-from clinarc.sources import archives
+from clinarc.plans.model import Model, partitioned_reader
+from clinarc.sources import archives, fhir
 from clinarc.sources.ledger import Ledger
 from clinarc.sources.raw import ENTITIES
 from clinarc.sources.store import TableStore
@@ -31,3 +31,15 @@ def daily_refresh(spark: SparkSession, delivered: DataFrame, landing_root: str,
     currents = refresh.refresh_current(spark, partitioned_reader(spark, raw_root), store)
     relations = refresh.publish_marts(spark, currents, store)
     return refresh.relation_counts(spark, relations)
+
+
+def load_bundles(spark: SparkSession, bundles: DataFrame, raw_root: str, store: TableStore, stamp: str) -> DataFrame:
+    """Add FHIR bundles to the raw tables as a batch of their own and build the star schema over all batches.
+
+    Returns (relation, row_count, batch_rows); batch_rows counts the rows
+    that the bundles brought and is NULL where rows have no batch.
+    """
+    fhir.convert_bundles(spark, bundles, raw_root, stamp)
+    model = Model(spark, partitioned_reader(spark, raw_root), store=store, materialize=True)
+    relations = refresh.publish_marts(spark, {entity: model.current(entity) for entity in ENTITIES}, store)
+    return refresh.relation_counts(spark, relations, stamp)

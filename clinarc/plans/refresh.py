@@ -104,12 +104,17 @@ def publish_marts(spark: SparkSession, currents: dict[str, DataFrame], store: Ta
     return rel
 
 
-def relation_counts(spark: SparkSession, relations: dict[str, DataFrame]) -> DataFrame:
-    """(relation, row_count) for the published relations, as one job."""
-    parts = [
-        relations[name].agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("relation"), "row_count"
-        )
-        for name in STAR_RELATIONS if name in relations
-    ]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+def relation_counts(spark: SparkSession, relations: dict[str, DataFrame], stamp: str | None = None) -> DataFrame:
+    """(relation, row_count) for the published relations, as one job.
+
+    With a batch stamp also batch_rows, the rows that came with that batch;
+    NULL for relations whose rows have no batch.
+    """
+    def counted(name: str) -> DataFrame:
+        df, counts = relations[name], [F.count(F.lit(1)).alias("row_count")]
+        if stamp:
+            of_batch = F.count_if(F.col("ingested_at") == stamp_instant(F.lit(stamp))) if "ingested_at" in df.columns else F.lit(None).cast("bigint")
+            counts.append(of_batch.alias("batch_rows"))
+        return df.agg(*counts).select(F.lit(name).alias("relation"), "*")
+
+    return reduce(DataFrame.unionByName, [counted(name) for name in STAR_RELATIONS if name in relations])
