@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from clinarc.llm.words import FOLDED, find_words, mix, pieces
 from clinarc.session import new_run_folder
 
-CLASS_BITS = 12
+CLASS_BITS = 16
 CLASSES = 1 << CLASS_BITS
-COMMON = 256  # words scored where the text is read
+COMMON = 64  # words scored where the text is read
 END = mix(np.array([3], np.uint64))  # the token after the last word, and what stands before the first
 FLUSH = 1 << 21  # tokens gathered before they are sent
 DISCOUNT, STRENGTH = 0.8, 5.0  # of the classes' restaurants
