@@ -87,6 +87,10 @@ def date_formats(model: Model) -> DataFrame:
     return _union(frames)
 
 
+#: The fields that tell one current medication record from another.
+MEDICATION_IDENTITY = ["encounter_id", "medication_code", "start_at", "stop_at", "base_cost", "dispenses"]
+
+
 def current_key_uniqueness(model: Model) -> DataFrame:
     return _union([
         quality.key_summary(f"current_{e}", model.current(e), STAGED_KEYS[e]) for e in ENTITIES
@@ -136,7 +140,8 @@ def quality_report(model: Model) -> DataFrame:
 
     Columns: layer, table_name, check_name, column_name, failures, passed.
     For uniqueness checks column_name lists the key columns and failures
-    counts the repeated key values.  Each table is read once.
+    counts the repeated key values.  Each table is read once for each of its
+    keys: current medications have their surrogate key and the six fields it stands for.
     """
     frames = []
     for e in ENTITIES:
@@ -147,6 +152,8 @@ def quality_report(model: Model) -> DataFrame:
         extra = [c for c in CURRENT_NOT_NULL[e] if c not in STAGED_KEYS[e]]
         frames.append(table_report("current", f"current_{e}", model.current(e), STAGED_KEYS[e], "unique",
                                    extra, [], nulls_group=False))
+    frames.append(table_report("current", "current_medications", model.current("medications"), MEDICATION_IDENTITY,
+                               "unique_combination", [], [], nulls_group=True))
     extra = [c for c in FACT_ENCOUNTER_NOT_NULL if c != "encounter_id"]
     frames.append(table_report("fact", "fact_encounters", model.fact_encounters("first"), ["encounter_id"],
                                "unique", extra, [], nulls_group=False))
