@@ -161,11 +161,12 @@ def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _hub_pairs(prefix: DataFrame, percent: int) -> DataFrame:
-    """Each set with one of those that share an n-gram, for each of its n-grams."""
-    by_gram = Window.partitionBy("gram").orderBy("print")
-    hubs = prefix.groupBy("gram").agg(F.min(F.struct("print", "n")).alias("hub"))
-    pairs = prefix.join(hubs, "gram").select(F.col("print").alias("a"), F.col("hub.print").alias("b"), F.col("n").alias("n_a"), F.col("hub.n").alias("n_b"))
-    return pairs.where((F.col("a") != F.col("b")) & _like_sized(percent)).select("a", "b").distinct()
+    """Each set with the first of those that share one of its n-grams, in a few orders of all sets."""
+    first = [F.min(F.struct(F.xxhash64("print", F.lit(k)), "print", "n")) for k in range(ORDERS)]
+    hubs = prefix.groupBy("gram").agg(F.array(*first).alias("hubs"))
+    pairs = prefix.join(hubs, "gram").select("print", "n", F.explode("hubs").alias("hub")).select(
+        F.col("print").alias("a"), F.col("hub.print").alias("b"), F.col("n").alias("n_a"), F.col("hub.n").alias("n_b"))
+    return pairs.where((F.col("a") != F.col("b")) & _like_sized(percent)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _pairs_between(prefix: DataFrame, percent: int) -> DataFrame:
