@@ -96,7 +96,7 @@ class _Block:
         except UnicodeDecodeError:
             text, self.not_utf8 = value.decode(errors="replace"), True
         if not self.start and not self.place and not self.whole and not self.cut:
-            text = text.removeprefix("﻿")
+            text = text.removeprefix("\ufeff")
         text += "\n"
         for line in _AFTER_BREAK.split(text) if "\r" in text else (text,):
             self.now, self.other = ends_open(line, self.now), ends_open(line, self.other)

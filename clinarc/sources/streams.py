@@ -1,7 +1,7 @@
-"""Files read and written inside tasks, by local path or storage URI.
+"""Files written inside tasks, by local path or storage URI.
 
-Only what Spark's own readers and writers cannot do goes through here: the
-first record of a CSV file, and members of ZIP archives stored byte by byte.
+Only what Spark's own writers cannot do goes through here: members of ZIP
+archives stored byte by byte.
 """
 
 from __future__ import annotations
@@ -28,11 +28,6 @@ def file_system(path: str) -> tuple[pafs.FileSystem, str]:
     return filesystem, f"{base.rstrip('/')}/{inner}"
 
 
-def open_file(path: str) -> BinaryIO:
-    filesystem, inner = file_system(path)
-    return filesystem.open_input_stream(inner, compression=None)
-
-
 def store_file(path: str, source: BinaryIO) -> None:
     """Copy a stream to path in one step: a hidden temporary name, then a rename.
 
