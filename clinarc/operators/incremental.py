@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinarc.functions.columns import FINGERPRINT
+from clinarc.operators.matching import matching, without
 
 EARLIEST_MARK = "1800-01-01 00:00:00"
 
@@ -94,17 +95,11 @@ def merge_newest(target: DataFrame | None, delta: DataFrame, keys: Sequence[str]
     gives the same table.  Only the stored rows whose key occurs in delta
     take part in the comparison; the rest of the table passes through an
     anti join, which adaptive execution plans as a broadcast of the delta's
-    keys when they are small, so the stored table is not shuffled.
+    keys when they are small, so the stored table is not shuffled.  Rows
+    with a NULL key are versions of one record, as in latest_per_key.
     """
     if target is None:
         return latest_per_key(delta, keys, order)
-    delta = delta.select(*target.columns, *[c for c in delta.columns if c == FINGERPRINT])
-    renamed = delta.select(*[F.col(k).alias(f"_merge_k{i}") for i, k in enumerate(keys)]).distinct()
-    cond = None
-    for i, k in enumerate(keys):
-        term = F.col(k) == F.col(f"_merge_k{i}")
-        cond = term if cond is None else cond & term
-    untouched = target.join(renamed, on=cond, how="left_anti")
-    touched = target.join(renamed, on=cond, how="left_semi")
-    contenders = touched.unionByName(delta.drop(FINGERPRINT) if FINGERPRINT in delta.columns else delta)
-    return untouched.unionByName(latest_per_key(contenders, keys, order))
+    delta = delta.select(*target.columns)
+    touched = matching(target, delta, keys)
+    return without(target, delta, keys).unionByName(latest_per_key(touched.unionByName(delta), keys, order))

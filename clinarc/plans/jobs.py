@@ -11,8 +11,9 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clinarc.plans import checks, refresh, reports
+from clinarc.plans import checks, mart_upkeep, population, refresh, reports
 from clinarc.plans.model import Model, folder_reader
 from clinarc.session import new_run_folder, prepare
 from clinarc.sources import fs
@@ -225,6 +226,20 @@ def raw_batch_row_counts(spark, source_dir):
     return reports.raw_batch_row_counts({e: m.raw(e) for e in ENTITIES})
 
 
+def diagnosis_trends(spark, source_dir):
+    return population.diagnosis_trends(model(spark, source_dir).current_conditions())
+
+
+def condition_prevalence(spark, source_dir):
+    m = model(spark, source_dir)
+    return population.condition_prevalence(m.current_patients(), m.current_conditions())
+
+
+def data_dictionary(spark, source_dir):
+    m = model(spark, source_dir)
+    return population.data_dictionary({e: m.raw(e) for e in ENTITIES})
+
+
 # Data checks.
 def check_staged_not_null(spark, source_dir):
     return checks.staged_not_null(model(spark, source_dir))
@@ -302,6 +317,15 @@ def refresh_current_medications(spark, source_dir):
     return refresh_current_table(spark, source_dir, "medications")
 
 
+def refresh_marts(spark, source_dir):
+    """Marts stored over the batches up to HISTORY_MARK take in all later ones; returns the figures that changed."""
+    prepare(spark)
+    raw, store = folder_reader(spark, source_dir), TableStore(spark, new_run_folder(spark, "marts"))
+    later = F.col("ingested_at") > F.to_timestamp(F.lit(HISTORY_MARK))
+    mart_upkeep.build_marts(spark, lambda entity: raw(entity).where(~later), store)
+    return mart_upkeep.refresh_marts(spark, raw, store, later)
+
+
 def build_star_schema(spark, source_dir):
     """Full daily model build: current tables, then dimensions, facts and marts, then checks.
 

@@ -500,3 +500,29 @@ LEFT JOIN ({CURRENT_ORGANIZATIONS}) o ON e.organization_id = o.organization_id
 LEFT JOIN ({CURRENT_PROVIDERS}) p ON e.provider_id = p.provider_id
 GROUP BY 1, 2, 3, 4, 5
 """
+
+DIAGNOSIS_TRENDS = f"""
+WITH seen AS (SELECT DISTINCT condition_code, patient_id, CAST(date_trunc('month', start_date) AS DATE) AS month_start FROM ({CURRENT_CONDITIONS})),
+monthly AS (
+  SELECT condition_code, month_start, count(*) AS patients,
+    count(*) FILTER (NOT EXISTS (SELECT 1 FROM seen e WHERE e.condition_code IS NOT DISTINCT FROM s.condition_code
+                                 AND e.patient_id = s.patient_id AND e.month_start < s.month_start)) AS new_patients
+  FROM seen s GROUP BY ALL)
+SELECT m.*, coalesce(b.patients, 0) AS patients_year_before
+FROM monthly m LEFT JOIN monthly b
+  ON b.condition_code IS NOT DISTINCT FROM m.condition_code AND b.month_start = m.month_start - INTERVAL 12 MONTH
+"""
+
+CONDITION_PREVALENCE = f"""
+WITH living AS (SELECT patient_id, state, city FROM ({CURRENT_PATIENTS}) WHERE death_date IS NULL),
+areas AS (
+  SELECT patient_id, 'country' AS level, NULL AS state, NULL AS city FROM living
+  UNION ALL SELECT patient_id, 'state', state, NULL FROM living
+  UNION ALL SELECT patient_id, 'community', state, city FROM living),
+sizes AS (SELECT level, state, city, count(*) AS population FROM areas GROUP BY ALL),
+ill AS (
+  SELECT level, state, city, condition_code, count(DISTINCT patient_id) AS patients
+  FROM areas JOIN ({CURRENT_CONDITIONS}) USING (patient_id) WHERE stop_date IS NULL GROUP BY ALL)
+SELECT ill.*, population, patients / population AS prevalence
+FROM ill JOIN sizes ON ill.level = sizes.level AND ill.state IS NOT DISTINCT FROM sizes.state AND ill.city IS NOT DISTINCT FROM sizes.city
+"""

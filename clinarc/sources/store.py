@@ -42,6 +42,11 @@ class TableStore:
         path = self.current_path(name)
         return self.spark.read.parquet(path) if path else None
 
+    def release(self, last: str) -> Release:
+        """The next release of tables that change together (see Release)."""
+        done = self.versions(last)
+        return Release(self, done[-1][1:] if done else None)
+
     def write(self, df: DataFrame, name: str, version: str | None = None,
               partition_by: list[str] | None = None) -> DataFrame:
         """Write df as the table's next version and return it read back.
@@ -58,6 +63,25 @@ class TableStore:
         return self.spark.read.parquet(path)
 
 
+class Release:
+    """Tables that change together, all written as one version.
+
+    The table written last completes the release.  What a failed run left
+    behind belongs to no release, so the next run starts from the tables as
+    they were before it.
+    """
+
+    def __init__(self, store: TableStore, before: str | None):
+        self.store, self.before, self.label = store, before, f"{time.time_ns():020d}"
+
+    def old(self, name: str) -> DataFrame | None:
+        """A table as the release before has it, None if there is none."""
+        return self.store.spark.read.parquet(f"{self.store.folder(name)}/v{self.before}") if self.before else None
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        return self.store.write(df, name, version=self.label)
+
+
 def publish(df: DataFrame, name: str, mode: str = "view", store: TableStore | None = None) -> DataFrame:
     """Expose a relation under a name: as a temporary view, or rebuilt as a stored table.
 

@@ -37,6 +37,8 @@ CASES = {
     "refresh_current_encounters": ref.REFRESH_CURRENT_ENCOUNTERS,
     "encounters_by_facility_month": ref.ENCOUNTERS_BY_FACILITY_MONTH,
     "refresh_current_conditions": ref.REFRESH_CURRENT_CONDITIONS,
+    "diagnosis_trends": ref.DIAGNOSIS_TRENDS,
+    "condition_prevalence": ref.CONDITION_PREVALENCE,
 }
 
 # Medication rows are compared without the surrogate key, whose hex value is
