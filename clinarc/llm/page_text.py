@@ -20,10 +20,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from clinarc.llm.words import pieces
+
 BOILERPLATE, CONTENT, MIXED = range(3)
+PIECE_BYTES = 1 << 20  # of pages read at a time
 MARK = "data-content"  # attribute of the elements whose text is content, in labelled pages
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
+#: A comment, a tag or a declaration, read in one pass without going back.  A quote
+#: inside an unquoted value is part of it, and what the page's end cuts off is no text.
+TOKEN = re.compile(r"""
+    <!--(?:-?>|.*?(?:--!?>|\Z))
+  | <(/?)([a-zA-Z][^\s/>]*+)
+    ((?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+)*+)
+    (?:>|\Z)
+  | <[!?/][^>]*+(?:>|\Z)""", re.S | re.X)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -50,6 +60,7 @@ class Page:
     def __init__(self, html: str):
         self.parents, self.features, self.texts, self.marked = [-1], [["root"]], [None], [False]
         self._open = [("", 0)]
+        self._places: dict[str, list[int]] = {}  # where elements of a name stand in _open
         self._parts: list[str] = []
         self._linked = self._links = 0
         self._read(html)
@@ -78,20 +89,18 @@ class Page:
 
     def _close(self, names: set[str], within: set[str] = frozenset()) -> None:
         """End the innermost open element of these names, unless one of ``within`` lies closer."""
-        for i in range(len(self._open) - 1, 0, -1):
-            if self._open[i][0] in names:
-                del self._open[i:]
-                return
-            if self._open[i][0] in within:
-                return
+        last, barrier = (max((self._places[n][-1] for n in group if self._places.get(n)), default=0) for group in (names, within))
+        if last > barrier:
+            while len(self._open) > last:
+                self._places[self._open.pop()[0]].pop()
 
     def _read(self, html: str) -> None:
-        at, embedded = 0, False
+        at, embedded, endless = 0, False, set()
         while match := TOKEN.search(html, at):
             self._text(html[at:match.start()])
             at = match.end()
             tag, empty = (match[2] or "").lower(), (match[3] or "").endswith("/")
-            if embedded and (tag in OUTSIDE if not match[1] else any(tag == name for name, _ in self._open)):
+            if embedded and (tag in OUTSIDE if not match[1] else self._places.get(tag)):
                 embedded = False
             if tag == "a":
                 self._links = 0 if match[1] else 1
@@ -100,9 +109,11 @@ class Page:
             elif tag in EMBEDDED:
                 embedded = not match[1] and not empty
             elif tag in HIDDEN and not match[1]:
-                if not empty or tag in RAW and not embedded:
-                    end = re.compile(f"</{tag}\\b[^>]*>", re.I).search(html, at)
+                if tag not in endless and (not empty or tag in RAW and not embedded):
+                    end = re.compile(rf"</{tag}(?=[\s/>]|\Z)[^>]*+(?:>|\Z)", re.I).search(html, at)
                     at = end.end() if end else len(html) if tag in RAW else at
+                    if not end:
+                        endless.add(tag)
             elif tag and not embedded and tag not in INLINE:
                 self._end_run()
                 if match[1]:
@@ -113,6 +124,7 @@ class Page:
                         self._close(SIBLINGS[tag], {"ul", "ol", "dl", "table", "select"})
                     found = [a or b or c for a, b, c in NAMES.findall(match[3])] if match[3] else []
                     names = sorted({part.lower() for name in found for part in NAME_PARTS.findall(name)})
+                    self._places.setdefault(tag, []).append(len(self._open))
                     self._open.append((tag, self._add([f"tag {tag}", f"under {self._open[-1][0]}", *(f"name {n}" for n in names)], None, MARK in match[3])))
         self._text(html[at:])
         self._end_run()
@@ -152,7 +164,7 @@ class PageModel(NamedTuple):
                 n += 1
         own = np.stack([np.bincount(nodes, self.evidence[known, s], n) if nodes else np.zeros(n) for s in range(3)], axis=1)
         below, sent = own, np.zeros((n, 3))
-        levels = [np.flatnonzero(depth == d) for d in range(depth.max() + 1)]
+        levels = np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth))[:-1])
         for level in reversed(levels[1:]):  # from the leaves to the root
             top = below[level].max(axis=1, keepdims=True)
             sent[level] = np.log(np.exp(below[level] - top) @ self.children.T) + top
@@ -208,8 +220,7 @@ def extract_text(pages: DataFrame, model: PageModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+            for part in pieces(batch, "html", PIECE_BYTES):
                 texts = shared.value.extract(part.column("html").to_pylist())
                 yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
                                                  names=["page_id", "url", "text", "n_chars"])
