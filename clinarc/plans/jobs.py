@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from clinarc.plans import checks, mart_upkeep, population, refresh, reports
 from clinarc.plans.model import Model, folder_reader
 from clinarc.session import new_run_folder, prepare
-from clinarc.sources import fs
-from clinarc.sources.raw import ENTITIES, raw_table_path
+from clinarc.sources.raw import ENTITIES
 from clinarc.sources.store import TableStore
 
 
@@ -35,27 +34,15 @@ def lead_columns(df: DataFrame, first: list[str]) -> DataFrame:
     return df.select(*first, *[c for c in df.columns if c not in first])
 
 
-# Raw encounter bytes above which gap jobs store the current encounters first.
-GAP_STORE_ABOVE_BYTES = 256 * 1024 * 1024
-
-
 def gap_model(spark: SparkSession, source_dir: str) -> Model:
     """The model for jobs that measure the encounter gap.
 
-    The gap reads the current encounters twice (once for the per-group
-    anchor, once for the rows it is joined back to), and Spark does not
-    share the two dedup shuffles because each side keeps different columns.
-    Once the raw encounters exceed GAP_STORE_ABOVE_BYTES (session setting
-    ``clinarc.gap.storeAboveBytes``), the current encounters are stored
-    first, so the newest-version dedup of encounters and patients runs once
-    and both sides scan the stored files.  Below it, the fixed cost of a
-    write job outweighs repeating a small dedup.  The keys are unique by
-    construction, so the stored table is not checked again.
+    The gap reads the current encounters twice, once for the first start of each
+    group and once for the rows it is joined back to.  They are stored first, so the
+    newest versions are found once and both sides scan the stored files.  The
+    keys are unique by construction, so the stored table is not checked again.
     """
-    limit = int(spark.conf.get("clinarc.gap.storeAboveBytes", str(GAP_STORE_ABOVE_BYTES)))
-    if fs.total_size(spark, raw_table_path(source_dir, "encounters")) > limit:
-        return model(spark, source_dir, materialize={"current_encounters"}, verify_keys=False)
-    return model(spark, source_dir)
+    return model(spark, source_dir, materialize={"current_encounters"}, verify_keys=False)
 
 
 def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

@@ -69,11 +69,3 @@ def delete_file(spark: SparkSession, path: str) -> None:
     fs, p = _fs_and_path(spark, path)
     if fs.exists(p):
         fs.delete(p, False)
-
-
-def total_size(spark: SparkSession, path: str) -> int:
-    """Bytes stored under path, from file-system metadata (0 if absent)."""
-    fs, p = _fs_and_path(spark, path)
-    if not fs.exists(p):
-        return 0
-    return int(fs.getContentSummary(p).getLength())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clinarc.functions.columns import stamp_instant, stamp_text
 from clinarc.operators.incremental import new_rows
-from clinarc.plans import jobs, refresh
+from clinarc.plans import jobs, refresh, reports
 from clinarc.plans.model import Model, folder_reader, partitioned_reader
 from clinarc.sources.csv_files import write_raw
 from clinarc.sources.raw import read_raw_table
@@ -182,22 +182,19 @@ def test_failed_write_leaves_the_stored_table_alone(spark):
     assert [r["k"] for r in store.read("t").collect()] == [5]
 
 
-def test_gap_jobs_agree_whether_or_not_encounters_are_stored_first(spark, odd):
-    def rows(name):
-        return sorted(getattr(jobs, name)(spark, odd).collect(), key=repr)
+def test_gap_jobs_read_stored_encounters(spark, odd):
+    def rows(df):
+        return sorted(df.collect(), key=repr)
 
-    names = ["fact_encounters", "fact_encounters_previous_anchor", "readmissions_daily", "encounter_pairs"]
-    spark.conf.set("clinarc.gap.storeAboveBytes", str(1 << 60))
-    try:
-        planned = {n: rows(n) for n in names}
-        spark.conf.set("clinarc.gap.storeAboveBytes", "0")
-        stored = {n: rows(n) for n in names}
-        plan = _plan(jobs.fact_encounters(spark, odd))
-    finally:
-        spark.conf.unset("clinarc.gap.storeAboveBytes")
-    assert stored == planned
-    # Stored first, the gap plan scans the stored table and repeats no dedup.
-    assert "WindowGroupLimit" not in plan
+    planned = jobs.model(spark, odd)
+    facts = jobs.fact_encounters(spark, odd)
+    assert rows(facts) == rows(planned.fact_encounters().select(*facts.columns))
+    previous = jobs.fact_encounters_previous_anchor(spark, odd)
+    assert rows(previous) == rows(planned.fact_encounters("previous").select(*previous.columns))
+    assert rows(jobs.readmissions_daily(spark, odd)) == rows(planned.readmissions_daily())
+    assert rows(jobs.encounter_pairs(spark, odd)) == rows(reports.encounter_pairs(planned.current_encounters()))
+    # The gap plan scans the stored table and repeats no dedup.
+    assert "WindowGroupLimit" not in _plan(facts)
 
 
 def test_model_stores_only_the_named_relations(spark, odd):
