@@ -15,16 +15,19 @@ Which pairs are compared:
   most of its n-grams in another component to have a partner there, and then one
   of its rarest ones is among the partner's rarest.  Sets that share such an n-gram
   are first compared with one of them, and then all pairs that are still in
-  different components.
+  different components.  A pair whose parities already differ in too many places
+  is dropped where it meets: large families of texts that are not quite similar
+  enough would otherwise be listed pair by pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinarc.llm.components import connected_components
@@ -35,6 +38,7 @@ from clinarc.session import new_run_folder
 FRAGMENT_BITS = 2  # leading bits of an n-gram's hash that name its fragment
 FIRST_PART = 5  # sixteenths of all n-grams that decide first whether a document can have a partner
 ORDERS = 4  # orders in which a least n-gram is taken
+PARITIES = 1024  # places into which a set's n-grams are dealt; each keeps whether their number is odd
 SEEN = 1 << 20  # sets a task remembers in order to send equal ones once
 
 
@@ -69,6 +73,16 @@ def _prints(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(_per_text(mix(hashes), first) + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
+def _parities(hashes: np.ndarray) -> np.ndarray:
+    """Whether each place holds an odd number of n-grams, in words of 64 bits.
+
+    Common n-grams cancel out, so two sets have at least as many n-grams of their
+    own as places in which they differ.
+    """
+    places = (hashes >> np.uint64(20)).astype(np.int64) % PARITIES
+    return np.packbits((np.bincount(places, minlength=PARITIES) & 1).astype(np.uint8)).view(np.int64)
+
+
 def _in_first_part(hashes: np.ndarray) -> np.ndarray:
     return (hashes & np.uint64(15)) < FIRST_PART
 
@@ -104,13 +118,14 @@ def _segments(size: int, percent: int, known):
                     mine = hashes[first[i]:first[i + 1]]
                     least = [int(mix(mine ^ np.uint64(k)).min().view(np.int64)) for k in range(ORDERS)]
                     cuts = np.searchsorted(mine >> np.uint64(64 - FRAGMENT_BITS), np.arange((1 << FRAGMENT_BITS) + 1))
+                    parities = _parities(mine)
                     for fragment, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
                         if b > a:
-                            rows.append((prints[i], n[i], fragment, mine[a:b].view(np.int64), least, cuts[1]))
-                            least = None
+                            rows.append((prints[i], n[i], fragment, mine[a:b].view(np.int64), least, cuts[1], parities))
+                            least = parities = None
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64()))],
-                                                     names=["print", "n", "fragment", "grams", "least", "first_size"])
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.list_(pa.int64())))],
+                                                     names=["print", "n", "fragment", "grams", "least", "first_size", "parities"])
 
     return run
 
@@ -169,10 +184,18 @@ def _hub_pairs(prefix: DataFrame, percent: int) -> DataFrame:
     return pairs.where((F.col("a") != F.col("b")) & _like_sized(percent)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _pairs_between(prefix: DataFrame, percent: int) -> DataFrame:
-    """All pairs of different components that share an n-gram of the prefix."""
-    a, b = (prefix.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("print", "n", "component"))) for side in "ab")
-    return a.join(b, "gram").where((F.col("component_a") < F.col("component_b")) & _like_sized(percent)).select(F.col("print_a").alias("a"), F.col("print_b").alias("b")).distinct()
+def _may_be_similar(percent: int):
+    """Whether the parities of two sets leave room for enough common n-grams."""
+    differ = reduce(Column.__add__, [F.bit_count(F.col("parities_a")[i].bitwiseXOR(F.col("parities_b")[i])) for i in range(PARITIES // 64)])
+    return differ * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
+
+
+def _pairs_between(prefix: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs of different components that share an n-gram of the prefix and may be similar."""
+    prefix = prefix.join(sets.where("least IS NOT NULL").select("print", "parities"), "print")
+    a, b = (prefix.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("print", "n", "component", "parities"))) for side in "ab")
+    wanted = (F.col("component_a") < F.col("component_b")) & _like_sized(percent) & _may_be_similar(percent)
+    return a.join(b, "gram").where(wanted).select(F.col("print_a").alias("a"), F.col("print_b").alias("b")).distinct()
 
 
 def join_similar(docs: DataFrame, size: int = 5, percent: int = 80, filter_bits: int = 28) -> DataFrame:
@@ -203,7 +226,7 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80, filter_bits:
 
     described = store(docs.select("doc_id", "text").mapInArrow(_describe(size), f"doc_id {id_type}, print long, n long"))
     known = spark.sparkContext.broadcast(build_filter(docs.select("text"), first_part, filter_bits, repeated=True))
-    segments = docs.select("text").mapInArrow(_segments(size, percent, known), "print long, n long, fragment int, grams array<long>, least array<long>, first_size long")
+    segments = docs.select("text").mapInArrow(_segments(size, percent, known), "print long, n long, fragment int, grams array<long>, least array<long>, first_size long, parities array<long>")
     sets = store(segments.dropDuplicates(["print", "fragment"]))
     known.destroy()
 
@@ -212,7 +235,7 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80, filter_bits:
     prefix = store(_outer_prefix(_with_component(sets, stars), percent, store))
     near = store(near.union(_similar(store(_hub_pairs(prefix, percent)), sets, percent)))
     groups = store(connected_components(near))
-    rest = store(_similar(store(_pairs_between(_with_component(prefix, groups), percent)), sets, percent))
+    rest = store(_similar(store(_pairs_between(_with_component(prefix, groups), sets, percent)), sets, percent))
     named = store(connected_components(near.union(rest))).select(F.col("node").alias("print"), "component")
 
     members = described.groupBy("print").agg(F.min("doc_id").alias("least")).join(named, "print", "left").select("print", "least", F.coalesce("component", "print").alias("component"))

@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from clinarc.llm.ngram_join import join_similar
+from clinarc.llm.ngram_join import _parities, join_similar
 from tests.llm.brute import LOWER, words
 
 SCHEMA = "doc_id long, text string, n int"  # the last column clashes with one used inside
@@ -56,6 +57,14 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert got == brute(rows)
 
 
+def test_parities_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(2)
+    for size, own in [(1, 1), (40, 3), (500, 100), (5000, 900)]:
+        common, a, b = (rng.integers(0, 2**64, k, dtype=np.uint64) for k in (size, own, own // 2))
+        differ = sum(int(x).bit_count() for x in (_parities(np.append(common, a)) ^ _parities(np.append(common, b))).view(np.uint64))
+        assert (own + own // 2) * 0.3 < differ <= own + own // 2
+
+
 @pytest.mark.parametrize("rows", [[], [(None, "one two", 1), (None, "one two", 1), (4, "one two", 1), (5, None, 1)]])
 def test_empty_tables_and_rows_without_id(spark, rows):
     got = join_similar(spark.createDataFrame(rows, SCHEMA)).collect()
