@@ -17,6 +17,7 @@ from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clinarc.functions.columns import FINGERPRINT
 from clinarc.plans import current, marts
 from clinarc.operators.incremental import latest_per_key
 from clinarc.operators.quality import key_summary
@@ -34,7 +35,7 @@ def folder_reader(spark: SparkSession, folder: str) -> RawReader:
 
 def partitioned_reader(spark: SparkSession, root: str) -> RawReader:
     """Raw tables in the conversion layout ``<root>/<entity>/ingested_at=<stamp>/``."""
-    return lambda entity: read_raw(spark, root, entity)
+    return lambda entity: read_raw(spark, root, entity, fingerprint=True)
 
 
 class KeyViolation(RuntimeError):
@@ -74,11 +75,13 @@ class Model:
             return name.startswith("current_")
         return bool(self.materialize) and name in self.materialize
 
-    def raw(self, entity: str) -> DataFrame:
+    def _delivered(self, entity: str) -> DataFrame:
         df = self._raw(entity)
-        if self.raw_filter is not None:
-            df = df.where(self.raw_filter)
-        return df
+        return df if self.raw_filter is None else df.where(self.raw_filter)
+
+    def raw(self, entity: str) -> DataFrame:
+        """The rows as delivered, without the fingerprint that some layouts store."""
+        return self._delivered(entity).drop(FINGERPRINT)
 
     def staged(self, entity: str) -> DataFrame:
         """Every delivered version, typed and renamed."""
@@ -86,7 +89,7 @@ class Model:
 
     def versions(self, entity: str) -> DataFrame:
         """Staged versions carrying their row fingerprint, the input of every dedup."""
-        return self._get(f"versions_{entity}", lambda: stage(with_fingerprint(self.raw(entity), entity), entity))
+        return self._get(f"versions_{entity}", lambda: stage(with_fingerprint(self._delivered(entity), entity), entity))
 
     def latest(self, entity: str) -> DataFrame:
         """Newest staged version per key, before any enrichment."""

@@ -432,6 +432,16 @@ ORDER BY total_dispenses DESC NULLS LAST, medication_description
 LIMIT 200
 """
 
+DUPLICATE_MEDICATIONS = f"""
+SELECT encounter_id, medication_code, start_at, stop_at, ingested_at, count(*) AS row_count
+FROM ({STAGED_MEDICATIONS}) GROUP BY ALL HAVING count(*) > 1
+"""
+
+ENCOUNTER_MEDICATIONS = f"""
+SELECT encounter_id, patient_id, medication_code, medication_description, start_at, stop_at, dispenses, ingested_at
+FROM ({STAGED_MEDICATIONS}) WHERE encounter_id = (SELECT min(encounter) FROM raw_medications)
+"""
+
 PATIENT_PREVIEW = f"""
 SELECT patient_id, first_name, last_name, birth_date, city, ingested_at FROM ({STAGED_PATIENTS})
 ORDER BY patient_id NULLS LAST, first_name NULLS LAST, last_name NULLS LAST, birth_date NULLS LAST,

@@ -73,23 +73,33 @@ def read_raw_table(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     return spark.read.parquet(raw_table_path(folder, entity))
 
 
-def read_raw(spark: SparkSession, root: str, entity: str) -> DataFrame:
+def read_raw(spark: SparkSession, root: str, entity: str, fingerprint: bool = False) -> DataFrame:
     """The raw table of an entity from the partitioned layout.
 
     ``ingested_at`` is declared as a timestamp partition column, so both
     spellings of a stamp folder (``2026-03-01T02:00:00Z`` and the escaped
     ``2026-03-01T02%3A00%3A00Z``) load as the same instant, and a filter on
-    it prunes folders before any file is opened.
+    it prunes folders before any file is opened.  With ``fingerprint`` the rows
+    also carry the one that was stored when their batch was written (write_raw);
+    in batches written by other tools it is NULL, and any of several versions of a
+    record within such a batch may be taken as its newest.
     """
+    schema = raw_schema(entity)
     return (
-        spark.read.schema(raw_schema(entity))
+        spark.read.schema(schema.add(FINGERPRINT, T.StringType()) if fingerprint else schema)
         .option("basePath", f"{root.rstrip('/')}/{entity}")
         .parquet(f"{root.rstrip('/')}/{entity}")
     )
 
 
 def with_fingerprint(raw: DataFrame, entity: str) -> DataFrame:
-    """raw with the fingerprint of each row's delivered text (see row_fingerprint)."""
+    """raw with the fingerprint of each row's delivered text (see row_fingerprint).
+
+    Rows that carry a stored one keep it, so a job over them reads only the
+    columns it needs.
+    """
+    if FINGERPRINT in raw.columns:
+        return raw
     cols = [text_or_null(raw, c) for c in RAW_COLUMNS[entity]]
     return raw.withColumn(FINGERPRINT, row_fingerprint(cols))
 

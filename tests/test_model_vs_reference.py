@@ -1,10 +1,14 @@
 """Model jobs against their reference SQL, on the sf0.01 tables and the odd tables."""
 
+from collections import Counter
+
 import pytest
 
 from clinarc.plans import jobs
 from clinarc.plans import reference_sql as ref
+from clinarc.plans.staging import MEDICATION_IDENTITY
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
+from tests.conftest import data_dir, duck
 
 CASES = {
     "stage_patients": ref.STAGED_PATIENTS,
@@ -12,11 +16,13 @@ CASES = {
     "stage_providers": ref.STAGED_PROVIDERS,
     "stage_encounters": ref.STAGED_ENCOUNTERS,
     "stage_conditions": ref.STAGED_CONDITIONS,
+    "stage_medications": ref.STAGED_MEDICATIONS,
     "build_current_patients": ref.CURRENT_PATIENTS,
     "build_current_organizations": ref.CURRENT_ORGANIZATIONS,
     "build_current_providers": ref.CURRENT_PROVIDERS,
     "build_current_encounters": ref.CURRENT_ENCOUNTERS,
     "build_current_conditions": ref.CURRENT_CONDITIONS,
+    "build_current_medications": ref.CURRENT_MEDICATIONS,
     "fact_encounters": ref.FACT_ENCOUNTERS,
     "fact_encounters_previous_anchor": ref.FACT_ENCOUNTERS_PREVIOUS_ANCHOR,
     "readmissions_daily": ref.READMISSIONS_DAILY,
@@ -71,13 +77,36 @@ MORE = {
 @pytest.mark.parametrize("name", sorted(MORE))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_checks_match_reference(spark, name, scale):
-    from tests.conftest import data_dir, duck
-
     folder = data_dir(scale)
     df = getattr(jobs, name)(spark, folder)
     assert_same_rows(rows_of_spark(df), rows_of_duck(duck(folder), MORE[name], df.columns))
 
 
+# Reports that return any 100 of the rows that their SQL states.
+SOME = {
+    "duplicate_medications": ref.DUPLICATE_MEDICATIONS,
+    "encounter_medications": ref.ENCOUNTER_MEDICATIONS,
+    "monthly_preview": ref.ENCOUNTERS_BY_MONTH,
+}
+
+
+@pytest.mark.parametrize("name", sorted(SOME))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_limited_reports_are_part_of_the_reference(spark, name, scale):
+    folder = data_dir(scale)
+    df = getattr(jobs, name)(spark, folder)
+    rows, every = Counter(rows_of_spark(df)), Counter(rows_of_duck(duck(folder), SOME[name], df.columns))
+    assert rows <= every and rows.total() == min(100, every.total())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_medication_keys_stand_for_six_fields(spark, scale):
+    staged = jobs.stage_medications(spark, data_dir(scale))
+    pairs = staged.select("patient_medication_id", *MEDICATION_IDENTITY).distinct()
+    assert pairs.count() == pairs.select("patient_medication_id").distinct().count() == pairs.select(*MEDICATION_IDENTITY).distinct().count()
+    assert staged.where("patient_medication_id NOT RLIKE '^[0-9a-f]{32}$' OR patient_medication_id IS NULL").count() == 0
+
+
 def test_current_keys_are_unique(spark, sf001):
     rows = jobs.check_current_key_uniqueness(spark, sf001).collect()
     assert len(rows) == 6

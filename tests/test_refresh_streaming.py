@@ -1,6 +1,7 @@
 """Incremental refresh, streaming maintenance and plan shapes."""
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -129,6 +130,21 @@ def test_plans_stay_in_the_jvm_and_avoid_pair_joins(spark, sf001):
             assert node not in plan
 
 
+def test_marts_over_converted_batches_read_only_their_columns(spark, sf001):
+    root = tempfile.mkdtemp(prefix="raw-")
+    for entity in ("patients", "encounters"):
+        write_raw(read_raw_table(spark, sf001, entity), root, entity)
+    stored, plain = Model(spark, partitioned_reader(spark, root)), Model(spark, folder_reader(spark, sf001))
+    assert stored.raw("encounters").columns == plain.raw("encounters").columns
+    by_month = stored.encounters_by_month()
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)  # plans cut long schemas short otherwise
+    read = [set(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: struct<(.*?)>", _plan(by_month))]
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert sorted(map(sorted, read)) == [["_fp", "birthdate", "id"], ["_fp", "encounterclass", "id", "patient", "start", "total_claim_cost"]]
+    assert same_rows(by_month, plain.encounters_by_month())
+    assert same_rows(stored.current_patients(), plain.current_patients())
+
+
 def test_new_rows_prunes_batch_folders(spark, sf001):
     dest = tempfile.mkdtemp(prefix="raw-")
     write_raw(read_raw_table(spark, sf001, "patients"), dest, "patients")
