@@ -116,9 +116,11 @@ def _with_previous_gap(encounters: DataFrame, keys: Sequence[str], time_col: str
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     monthly = monthly.withColumn("_prev_b", F.max("_bmax").over(before)).drop("_bmax")
     renamed = monthly.select(*[F.col(k).alias(f"_m_{k}") for k in keys], F.col("_b").alias("_m_b"), "_prev_b")
-    cond = F.col("_b").eqNullSafe(F.col("_m_b"))
+    # Plain equality lets the join use the window's partitioning.  Rows with a NULL
+    # key or start match nothing, and their gap is NULL anyway.
+    cond = F.col("_b") == F.col("_m_b")
     for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_m_{k}"))
+        cond = cond & (F.col(k) == F.col(f"_m_{k}"))
     joined = staged.join(renamed, cond, "left")
     prev = F.coalesce(F.col("_prev_in"), F.col("_prev_b"))
     valid = _keys_known(keys) & F.col("_t").isNotNull() & prev.isNotNull()

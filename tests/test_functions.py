@@ -128,6 +128,15 @@ def test_encounter_gap_first_and_previous(spark):
                     "i": None, "j": 1, "k": None}
 
 
+def test_previous_gap_shuffles_the_encounters_once(spark):
+    """The rows that the window sorted are joined where they are, also with NULL keys among them."""
+    enc = _encounters(spark, [("e1", "p", "o", "c", _day(0)), ("e2", "p", "o", "c", _day(8)), ("e3", None, "o", "c", _day(8))])
+    out = encounter_gap.with_encounter_gap(enc, "previous")
+    moved = [line for line in out._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert len(moved) == 4 and not any("coalesce(" in line for line in moved)
+    assert {r["encounter_id"]: r["days_between_encounters"] for r in out.collect()} == {"e1": None, "e2": 8.0, "e3": None}
+
+
 def test_previous_gap_crosses_months(spark):
     rows = [("a", "p", "o", "X", dt.datetime(2020, 1, 30)), ("b", "p", "o", "X", dt.datetime(2020, 3, 2)),
             ("c", "p", "o", "X", dt.datetime(2020, 3, 2)), ("d", "p", "o", "X", dt.datetime(2020, 3, 5))]
