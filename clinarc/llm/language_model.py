@@ -18,6 +18,7 @@ word that makes up more than a small share of what is shuffled.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinarc.llm.words import FOLDED, find_words, mix, pieces
-from clinarc.session import new_run_folder
+from clinarc.session import new_run_folder, prepare
 
 CLASS_BITS = 16
 CLASSES = 1 << CLASS_BITS
@@ -197,7 +198,7 @@ class _Predictive:
         self.counts = np.bincount(seating.word, block.values, len(self.words))
         size = STRENGTH + seating.class_sizes
         self.own, self.parent, self.rest, self.unknown = np.zeros(len(self.tokens)), [], [], []
-        for total, (tables, top_tables) in list(zip(totals, seating.sweeps(totals[:-1])))[BURN_IN:]:
+        for total, (tables, top_tables) in islice(zip(totals, seating.sweeps(totals[:-1])), BURN_IN, None):
             self.own[:-1] += (block.values - DISCOUNT * tables) / size[block.classes] / (len(totals) - BURN_IN)
             self.parent.append(np.append(seating.top(tables, top_tables, total), 0) / (len(totals) - BURN_IN))
             self.rest.append((STRENGTH + DISCOUNT * total.tables) / size)
@@ -378,4 +379,5 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     Words are runs of anything but white space, with A-Z in lower case, and an
     end follows the last.  Repeated rows count again.
     """
+    prepare(docs.sparkSession)
     return LanguageModel(docs, max(4, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2))

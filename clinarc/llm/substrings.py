@@ -25,10 +25,11 @@ from pyspark.sql import types as T
 
 from clinarc.llm.hash_filter import build_filter
 from clinarc.llm.words import EXACT, covered, find_words, pieces, sliding_minimum, text_bytes, whole_windows, window_hashes
+from clinarc.session import prepare
 
 GRAM = 8
 FILTER_BITS = 28  # a bitmap of 32 MB
-FLUSH = 1 << 21  # windows gathered before they are sent
+FLUSH = 1 << 19  # windows gathered before they are sent
 
 _FOUND = pa.schema([("part", pa.int32()), ("hashes", pa.binary()), ("doc_ids", pa.binary()), ("keys", pa.binary()),
                     ("counts", pa.binary()), ("starts", pa.binary())])
@@ -212,7 +213,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, gram: int = GRAM) -> DataF
     same result.  Other columns pass through; any named ``n_words`` or
     ``n_removed`` are replaced.
     """
-    spark = docs.sparkSession
+    spark = prepare(docs.sparkSession)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.drop("n_words", "n_removed")
     keyed = docs.select("text", F.coalesce("doc_id", F.lit(-(1 << 63))).cast("long").alias("place"), F.xxhash64("doc_id", "text").alias("key"))

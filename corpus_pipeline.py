@@ -19,7 +19,7 @@ from clinarc.llm.near_copies import group_near_copies
 from clinarc.llm.packing import pack_sequences
 from clinarc.llm.substrings import remove_repeats
 from clinarc.llm.toxicity import fit_toxicity, score_toxicity
-from clinarc.session import build_session, new_run_folder
+from clinarc.session import build_session, new_run_folder, prepare
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -29,6 +29,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model trained on the labelled ones does not find toxic."""
+    prepare(spark)
     model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return score_toxicity(docs, model, docs.columns).where("predicted = 0").select(*docs.columns)
 
