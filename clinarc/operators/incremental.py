@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinarc.functions.columns import FINGERPRINT
-from clinarc.operators.matching import matching, without
+from clinarc.operators.matching import matching, split_repeated, without
 
 EARLIEST_MARK = "1800-01-01 00:00:00"
 
@@ -69,6 +69,16 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: str = "ingested_at
     return ranked.drop("_rn", FINGERPRINT)
 
 
+def latest_versions(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """latest_per_key for delivered versions, most of which are their record's only one.
+
+    Those stay where they are read; only records with several versions are
+    shuffled and compared.
+    """
+    several, single = split_repeated(df, keys)
+    return single.drop(FINGERPRINT).unionByName(latest_per_key(several, keys))
+
+
 def upsert(target: DataFrame | None, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace target rows whose key is in delta, insert new keys, delete nothing.
 
@@ -77,13 +87,7 @@ def upsert(target: DataFrame | None, delta: DataFrame, keys: Sequence[str]) -> D
     """
     if target is None:
         return delta
-    renamed = delta.select(*[F.col(k).alias(f"_upsert_k{i}") for i, k in enumerate(keys)])
-    cond = None
-    for i, k in enumerate(keys):
-        term = F.col(k) == F.col(f"_upsert_k{i}")
-        cond = term if cond is None else cond & term
-    keep = target.join(renamed, on=cond, how="left_anti")
-    return keep.unionByName(delta.select(*target.columns))
+    return without(target, delta, keys, match_nulls=False).unionByName(delta.select(*target.columns))
 
 
 def merge_newest(target: DataFrame | None, delta: DataFrame, keys: Sequence[str],
@@ -93,9 +97,7 @@ def merge_newest(target: DataFrame | None, delta: DataFrame, keys: Sequence[str]
     Unlike upsert, an older or replayed delta row never replaces a newer
     stored one, so applying the same delta twice, or deltas out of order,
     gives the same table.  Only the stored rows whose key occurs in delta
-    take part in the comparison; the rest of the table passes through an
-    anti join, which adaptive execution plans as a broadcast of the delta's
-    keys when they are small, so the stored table is not shuffled.  Rows
+    take part in the comparison; the rest of the table is not shuffled.  Rows
     with a NULL key are versions of one record, as in latest_per_key.
     """
     if target is None:

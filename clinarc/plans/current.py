@@ -24,7 +24,7 @@ from clinarc.functions.columns import (
     title_case,
 )
 from clinarc.operators.enrich import with_birth_date
-from clinarc.operators.incremental import latest_per_key, new_rows, upsert
+from clinarc.operators.incremental import latest_versions, new_rows, upsert
 from clinarc.plans.staging import STAGED_KEYS
 
 ENCOUNTER_COLUMNS = [
@@ -46,7 +46,7 @@ CONDITION_COLUMNS = [
 
 def _refresh(staged: DataFrame, entity: str, target: DataFrame | None) -> DataFrame:
     """Newest version per key among the staged rows above target's mark."""
-    return latest_per_key(new_rows(staged, target), STAGED_KEYS[entity])
+    return latest_versions(new_rows(staged, target), STAGED_KEYS[entity])
 
 
 def current_patients(staged: DataFrame, target: DataFrame | None = None) -> DataFrame:

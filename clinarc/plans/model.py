@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinarc.functions.columns import FINGERPRINT
 from clinarc.plans import current, marts
-from clinarc.operators.incremental import latest_per_key
+from clinarc.operators.incremental import latest_versions
 from clinarc.operators.quality import key_summary
 from clinarc.plans.staging import STAGED_KEYS, stage
 from clinarc.sources.raw import read_raw, read_raw_table, with_fingerprint
@@ -93,7 +93,7 @@ class Model:
 
     def latest(self, entity: str) -> DataFrame:
         """Newest staged version per key, before any enrichment."""
-        return self._get(f"latest_{entity}", lambda: latest_per_key(self.versions(entity), STAGED_KEYS[entity]))
+        return self._get(f"latest_{entity}", lambda: latest_versions(self.versions(entity), STAGED_KEYS[entity]))
 
     # Current tables, in dependency order: patients before any fact.
     def current_patients(self) -> DataFrame:
