@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from clinarc.functions.columns import stamp_instant
 from clinarc.operators.incremental import latest_per_key
+from clinarc.operators.matching import matching, without
 from clinarc.plans import current, refresh
 from clinarc.plans.model import Model, RawReader
 from clinarc.plans.staging import STAGED_KEYS
@@ -35,7 +36,7 @@ def is_late(stamps: Iterable[str]):
 def late_keys(versions: DataFrame, keys: list[str], late) -> DataFrame:
     """Each key that late batches deliver, with its newest late and its newest other stamp."""
     delivered = versions.where(late).select(*keys).distinct()
-    return versions.join(delivered, keys, "left_semi").groupBy(*keys).agg(
+    return matching(versions, delivered, keys, match_nulls=False).groupBy(*keys).agg(
         F.max(F.when(late, F.col("ingested_at"))).alias("late_at"), F.max(F.when(~late, F.col("ingested_at"))).alias("other_at"))
 
 
@@ -70,12 +71,12 @@ def merge_late(spark: SparkSession, raw: RawReader, store: TableStore, stamps: I
         delivered = spark.read.parquet(f"{folder}/{entity}")
         touched = delivered.select(*keys)
         if entity in ENRICH:
-            touched = touched.union(versions.join(moved, "patient_id", "left_semi").select(*keys)).distinct()
+            touched = touched.union(matching(versions, moved, ["patient_id"], match_nulls=False).select(*keys)).distinct()
             touched.write.parquet(f"{folder}/touched-{entity}")
             touched = spark.read.parquet(f"{folder}/touched-{entity}")
-        latest = latest_per_key(versions.join(touched, keys, "left_semi"), keys)
+        latest = latest_per_key(matching(versions, touched, keys, match_nulls=False), keys)
         fresh = ENRICH[entity](latest, tables["patients"]) if entity in ENRICH else latest
-        tables[entity] = store.write(stored.join(touched, keys, "left_anti").select(*stored.columns).unionByName(fresh.select(*stored.columns)), f"current_{entity}")
+        tables[entity] = store.write(without(stored, touched, keys, match_nulls=False).select(*stored.columns).unionByName(fresh.select(*stored.columns)), f"current_{entity}")
         if entity == "patients":
             changed_patients(stored, tables[entity]).write.parquet(f"{folder}/changed-patients")
             moved = spark.read.parquet(f"{folder}/changed-patients")
