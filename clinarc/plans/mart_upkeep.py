@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from clinarc.functions.columns import month_attributes, month_start
 from clinarc.operators.encounter_gap import GROUP_KEYS, with_encounter_gap
-from clinarc.operators.incremental import latest_per_key
+from clinarc.operators.incremental import latest_per_key, latest_versions
 from clinarc.operators.matching import matching, without
 from clinarc.plans.current import enrich_encounters, enrich_medications
 from clinarc.plans.late import changed_patients
@@ -97,7 +97,7 @@ def _write_marts(release: Release, shares: Callable[[Mart], DataFrame]) -> DataF
 def build_marts(spark: SparkSession, raw: RawReader, store: TableStore) -> DataFrame:
     """Store the facts and the three marts over all rows of ``raw``; every figure is a change from NULL."""
     model, release = Model(spark, raw), Release(store, None)
-    patients = release.write(latest_per_key(model.versions("patients"), STAGED_KEYS["patients"]), "current_patients")
+    patients = release.write(latest_versions(model.versions("patients"), STAGED_KEYS["patients"]), "current_patients")
     facts = {e: release.write(enrich(model.latest(e), patients), f"current_{e}") for e, enrich in ENRICH.items()}
     facts["readmissions"] = with_encounter_gap(facts["encounters"])
     return _write_marts(release, lambda mart: _shares(facts[mart.facts], mart, 1))
@@ -122,7 +122,7 @@ def refresh_marts(spark: SparkSession, raw: RawReader, store: TableStore, arrive
     changed = {}
     for entity, enrich in ENRICH.items():
         versions, keys, old = model.versions(entity), STAGED_KEYS[entity], before[entity]
-        touched = versions.where(arrived).select(*keys).union(versions.join(moved, "patient_id", "left_semi").select(*keys)).distinct()
+        touched = versions.where(arrived).select(*keys).union(matching(versions, moved, ["patient_id"], match_nulls=False).select(*keys)).distinct()
         touched = release.write(touched, f"touched_{entity}")
         fresh = enrich(latest_per_key(matching(versions, touched, keys), keys), patients)
         now = release.write(without(old, touched, keys).unionByName(fresh.select(*old.columns)), f"current_{entity}")
