@@ -42,7 +42,7 @@ class FactMerge:
         given = {}
         for entity in ("patients", "encounters"):
             rows = batch.where(F.col("entity") == entity)
-            given[entity] = latest_per_key(stage(with_fingerprint(rows, entity), entity), STAGED_KEYS[entity])
+            given[entity] = release.write(latest_per_key(stage(with_fingerprint(rows, entity), entity), STAGED_KEYS[entity]), f"arrived_{entity}")
         old_patients, old_facts = release.old("fact_patients"), release.old(FACT)
         patients = release.write(merge_newest(old_patients, given["patients"], STAGED_KEYS["patients"]), "fact_patients")
         latest = release.write(merge_newest(release.old("latest_encounters"), given["encounters"], KEYS), "latest_encounters")
@@ -50,7 +50,7 @@ class FactMerge:
             release.write(with_encounter_gap(enrich_encounters(latest, patients)), FACT)
             return
         moved = changed_patients(old_patients, patients)
-        touched = release.write(given["encounters"].select(*KEYS).union(latest.join(moved, "patient_id", "left_semi").select(*KEYS)).distinct(), "touched_encounters")
+        touched = release.write(given["encounters"].select(*KEYS).union(matching(latest, moved, ["patient_id"], match_nulls=False).select(*KEYS)).distinct(), "touched_encounters")
         fresh = enrich_encounters(matching(latest, touched, KEYS), patients).select(*ENCOUNTER_COLUMNS)
         groups = [rows.select(*GROUP_KEYS).dropna() for rows in (matching(old_facts, touched, KEYS), fresh)]
         groups = release.write(reduce(DataFrame.union, groups).distinct(), "touched_encounter_groups")

@@ -48,7 +48,8 @@ class KeyedMerge:
         staged = stage(with_fingerprint(batch, self.entity), self.entity)
         if self.entity == "organizations":
             staged = staged.drop("utilization")
-        self.store.write(merge_newest(self.store.read(table), latest_per_key(staged, keys), keys), table)
+        arrived = self.store.write(latest_per_key(staged, keys), f"arrived_{self.entity}")
+        self.store.write(merge_newest(self.store.read(table), arrived, keys), table)
 
 
 def stored_name(entity: str) -> str:
