@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAP_BITS = 26  # a bitmap of 8 MB, in words of 64 bits
+MAP_BITS = 25  # a bitmap of 4 MB, in words of 64 bits
 
 
 def _place(key_hash: Column) -> tuple[Column, Column]:
