@@ -14,8 +14,9 @@ Which pairs are compared:
 * Between the components found so far the search is complete.  A set needs
   most of its n-grams in another component to have a partner there, and then one
   of its rarest ones is among the partner's rarest.  Sets that share such an n-gram
-  are first compared with one of them, and then all pairs that are still in
-  different components.  A pair whose parities already differ in too many places
+  are first compared with a few of them, then again with a few others as long as
+  that joins components, and at last all pairs that are still in different
+  components.  A pair whose parities already differ in too many places
   is dropped where it meets: large families of texts that are not quite similar
   enough would otherwise be listed pair by pair.
 """
@@ -33,11 +34,13 @@ from pyspark.sql import functions as F
 from clinarc.llm.components import connected_components
 from clinarc.llm.hash_filter import build_filter
 from clinarc.llm.words import FOLDED, find_words, mix, pieces, whole_windows, window_hashes
+from clinarc.operators.matching import may_match
 from clinarc.session import new_run_folder
 
 FRAGMENT_BITS = 2  # leading bits of an n-gram's hash that name its fragment
 FIRST_PART = 5  # sixteenths of all n-grams that decide first whether a document can have a partner
 ORDERS = 4  # orders in which a least n-gram is taken
+TURNS = 2  # times that sets are compared with a few of those that share a rare n-gram, before all pairs are
 PARITIES = 1024  # places into which a set's n-grams are dealt; each keeps whether their number is odd
 SEEN = 1 << 20  # sets a task remembers in order to send equal ones once
 
@@ -130,10 +133,22 @@ def _segments(size: int, percent: int, known):
     return run
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) that are similar enough, by common n-grams counted in each fragment."""
-    one = sets.select(F.col("print").alias("a"), "fragment", F.col("grams").alias("grams_a"), F.col("n").alias("n_a"))
-    two = sets.select(F.col("print").alias("b"), "fragment", F.col("grams").alias("grams_b"), F.col("n").alias("n_b"))
+def _may_be_similar(percent: int):
+    """Whether the parities of two sets leave room for enough common n-grams."""
+    differ = reduce(Column.__add__, [F.bit_count(F.col("parities_a")[i].bitwiseXOR(F.col("parities_b")[i])) for i in range(PARITIES // 64)])
+    return differ * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) that are similar enough, by common n-grams counted in each fragment.
+
+    Parities rule most others out, and n-grams of sets without a pair stay where they are read.
+    """
+    described = sets.where("least IS NOT NULL")
+    for side in "ab":
+        pairs = pairs.join(described.select(F.col("print").alias(side), F.col("n").alias(f"n_{side}"), F.col("parities").alias(f"parities_{side}")), side)
+    pairs = store(pairs.where(_may_be_similar(percent)).select("a", "b", "n_a", "n_b"))
+    one, two = (may_match(sets.select(F.col("print").alias(side), "fragment", F.col("grams").alias(f"grams_{side}")), pairs, [side]) for side in "ab")
     partial = pairs.join(one, "a").join(two, ["b", "fragment"]).select("a", "b", "n_a", "n_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("common"))
     summed = partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("common").alias("common"))
     return summed.where(F.col("common") * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
@@ -175,19 +190,16 @@ def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(groups.select(F.col("node").alias("print"), "component"), "print", "left").withColumn("component", F.coalesce("component", "print"))
 
 
-def _hub_pairs(prefix: DataFrame, percent: int) -> DataFrame:
-    """Each set with the first of those that share one of its n-grams, in a few orders of all sets."""
-    first = [F.min(F.struct(F.xxhash64("print", F.lit(k)), "print", "n")) for k in range(ORDERS)]
+def _hub_pairs(prefix: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Each set with the first of those that share one of its n-grams, in a few orders of all sets, if their components differ.
+
+    Every ``turn`` has other orders.
+    """
+    first = [F.min(F.struct(F.xxhash64("print", F.lit(turn * ORDERS + k)), "print", "n", "component")) for k in range(ORDERS)]
     hubs = prefix.groupBy("gram").agg(F.array(*first).alias("hubs"))
-    pairs = prefix.join(hubs, "gram").select("print", "n", F.explode("hubs").alias("hub")).select(
+    pairs = prefix.join(hubs, "gram").select("print", "n", "component", F.explode("hubs").alias("hub")).where("component != hub.component").select(
         F.col("print").alias("a"), F.col("hub.print").alias("b"), F.col("n").alias("n_a"), F.col("hub.n").alias("n_b"))
-    return pairs.where((F.col("a") != F.col("b")) & _like_sized(percent)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _may_be_similar(percent: int):
-    """Whether the parities of two sets leave room for enough common n-grams."""
-    differ = reduce(Column.__add__, [F.bit_count(F.col("parities_a")[i].bitwiseXOR(F.col("parities_b")[i])) for i in range(PARITIES // 64)])
-    return differ * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
+    return pairs.where(_like_sized(percent)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _pairs_between(prefix: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -230,12 +242,15 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80, filter_bits:
     sets = store(segments.dropDuplicates(["print", "fragment"]))
     known.destroy()
 
-    near = store(_similar(store(_star_pairs(sets, percent)), sets, percent))
+    near = store(_similar(_star_pairs(sets, percent), sets, percent, store))
     stars = near.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
     prefix = store(_outer_prefix(_with_component(sets, stars), percent, store))
-    near = store(near.union(_similar(store(_hub_pairs(prefix, percent)), sets, percent)))
-    groups = store(connected_components(near))
-    rest = store(_similar(store(_pairs_between(_with_component(prefix, groups), sets, percent)), sets, percent))
+    groups = stars
+    for turn in range(TURNS):
+        found = _similar(_hub_pairs(_with_component(prefix, groups), percent, turn), sets, percent, store)
+        near = store(near.union(found))
+        groups = store(connected_components(near))
+    rest = store(_similar(_pairs_between(_with_component(prefix, groups), sets, percent), sets, percent, store))
     named = store(connected_components(near.union(rest))).select(F.col("node").alias("print"), "component")
 
     members = described.groupBy("print").agg(F.min("doc_id").alias("least")).join(named, "print", "left").select("print", "least", F.coalesce("component", "print").alias("component"))

@@ -49,6 +49,11 @@ def _split_by(df: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[Da
     return _split(df, _bitmap(others.select(F.xxhash64(*same_type).alias("_hash"))), keys)
 
 
+def may_match(df: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of df whose key may occur in others: all that do and a few more, picked where they are read."""
+    return _split_by(df, others, keys)[0]
+
+
 def _by_key(df: DataFrame, others: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
     wanted = others.select(*[F.col(k).alias(f"_wanted_{i}") for i, k in enumerate(keys)])
     same = [F.col(k).eqNullSafe(F.col(f"_wanted_{i}")) if match_nulls else F.col(k) == F.col(f"_wanted_{i}") for i, k in enumerate(keys)]
@@ -57,7 +62,7 @@ def _by_key(df: DataFrame, others: DataFrame, keys: Sequence[str], how: str, mat
 
 def matching(df: DataFrame, others: DataFrame, keys: Sequence[str], match_nulls: bool = True) -> DataFrame:
     """Rows of df whose key occurs in others; a NULL is a key like any other unless ``match_nulls`` is off."""
-    return _by_key(_split_by(df, others, keys)[0], others, keys, "left_semi", match_nulls)
+    return _by_key(may_match(df, others, keys), others, keys, "left_semi", match_nulls)
 
 
 def without(df: DataFrame, others: DataFrame, keys: Sequence[str], match_nulls: bool = True) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from clinarc.llm.ngram_join import _parities, join_similar
+from clinarc.llm.ngram_join import _hub_pairs, _parities, join_similar
 from tests.llm.brute import LOWER, words
 
 SCHEMA = "doc_id long, text string, n int"  # the last column clashes with one used inside
@@ -65,6 +65,13 @@ def test_parities_never_differ_more_than_the_sets():
         assert (own + own // 2) * 0.3 < differ <= own + own // 2
 
 
+def test_sets_of_one_component_are_not_compared_again(spark):
+    prefix = spark.createDataFrame([(7, i, 50, i % 2) for i in range(40)], "gram long, print long, n long, component long")
+    for turn in range(2):
+        pairs = _hub_pairs(prefix, 80, turn).collect()
+        assert pairs and all(a % 2 != b % 2 for a, b in pairs)
+
+
 @pytest.mark.parametrize("rows", [[], [(None, "one two", 1), (None, "one two", 1), (4, "one two", 1), (5, None, 1)]])
 def test_empty_tables_and_rows_without_id(spark, rows):
     got = join_similar(spark.createDataFrame(rows, SCHEMA)).collect()

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinarc.operators.incremental import latest_per_key, latest_versions, merge_newest, upsert
-from clinarc.operators.matching import matching, without
+from clinarc.operators.matching import matching, may_match, without
 
 
 @pytest.fixture
@@ -47,3 +47,10 @@ def test_null_keys_and_other_types(spark):
     picked = {(f.__name__, nulls): sorted([r["k"] for r in f(df, others, ["k"], match_nulls=nulls).collect()], key=str)
               for f in (matching, without) for nulls in (True, False)}
     assert picked == {("matching", True): [1, None], ("matching", False): [1], ("without", True): [2], ("without", False): [2, None]}
+
+
+def test_rows_that_may_match_are_picked_where_they_are(numbered):
+    picked = may_match(numbered, numbered.where("id < 20"), ["id"])
+    assert picked.where("id < 20").count() == 20
+    assert picked.count() < 40
+    assert _moved(picked) == 0
