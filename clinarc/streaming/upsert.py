@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from clinarc.operators.incremental import latest_per_key, merge_newest
+from clinarc.operators.incremental import latest_versions, merge_newest
 from clinarc.plans.current import enrich_conditions, enrich_encounters, enrich_medications
 from clinarc.plans.staging import STAGED_KEYS, stage
 from clinarc.sources.raw import raw_schema, with_fingerprint
@@ -48,8 +48,9 @@ class KeyedMerge:
         staged = stage(with_fingerprint(batch, self.entity), self.entity)
         if self.entity == "organizations":
             staged = staged.drop("utilization")
-        arrived = self.store.write(latest_per_key(staged, keys), f"arrived_{self.entity}")
-        self.store.write(merge_newest(self.store.read(table), arrived, keys), table)
+        arrived = self.store.write(latest_versions(staged, keys), f"arrived_{self.entity}")
+        stored = self.store.read(table)
+        self.store.write(arrived if stored is None else merge_newest(stored, arrived, keys), table)
 
 
 def stored_name(entity: str) -> str:

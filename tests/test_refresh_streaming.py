@@ -11,7 +11,7 @@ from clinarc.operators.incremental import new_rows
 from clinarc.plans import jobs, refresh, reports
 from clinarc.plans.model import Model, folder_reader, partitioned_reader
 from clinarc.sources.csv_files import write_raw
-from clinarc.sources.raw import read_raw_table
+from clinarc.sources.raw import RAW_COLUMNS, read_raw_table
 from clinarc.sources.store import TableStore
 from clinarc.streaming import landed_files, upsert
 
@@ -220,3 +220,14 @@ def test_model_stores_only_the_named_relations(spark, odd):
     m.current_conditions().count()
     assert store.versions("current_encounters") and not store.versions("current_patients")
     assert not store.versions("current_conditions")
+
+
+def test_streamed_records_with_one_version_are_not_shuffled(spark):
+    store = TableStore(spark, tempfile.mkdtemp())
+    merge = upsert.KeyedMerge(store, "providers")
+    columns = [F.lit(None).cast("string").alias(c) for c in RAW_COLUMNS["providers"] if c not in ("id", "name")]
+    rows = spark.range(0, 400, 1, 4).select(F.col("id").cast("string"), F.spark_partition_id().cast("string").alias("name"), *columns, F.current_timestamp().alias("ingested_at"))
+    merge(rows, 0)
+    files = store.read("current_providers").groupBy(F.input_file_name().alias("file")).agg(F.count_distinct("name").alias("parts"), F.count("*").alias("n")).collect()
+    assert sum(f["n"] for f in files) == 400
+    assert all(f["parts"] == 1 for f in files)
