@@ -3,7 +3,9 @@
 import os
 import re
 import tempfile
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from clinarc.functions.columns import stamp_instant, stamp_text
@@ -231,3 +233,10 @@ def test_streamed_records_with_one_version_are_not_shuffled(spark):
     files = store.read("current_providers").groupBy(F.input_file_name().alias("file")).agg(F.count_distinct("name").alias("parts"), F.count("*").alias("n")).collect()
     assert sum(f["n"] for f in files) == 400
     assert all(f["parts"] == 1 for f in files)
+
+
+def test_raw_batches_are_stored_compactly(spark):
+    folder = tempfile.mkdtemp()
+    write_raw(spark.range(3).select(F.col("id").cast("string"), F.current_timestamp().alias("ingested_at")), folder, "patients")
+    files = list(Path(folder).rglob("*.parquet"))
+    assert files and all(pq.ParquetFile(f).metadata.row_group(0).column(0).compression == "ZSTD" for f in files)
