@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinarc.llm.components import connected_components
+from clinarc.llm.components import connected_components, join_components
 from clinarc.llm.hash_filter import build_filter
 from clinarc.llm.words import FOLDED, find_words, mix, pieces, whole_windows, window_hashes
 from clinarc.operators.matching import may_match
@@ -148,6 +148,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int, store: Callable[[D
     for side in "ab":
         pairs = pairs.join(described.select(F.col("print").alias(side), F.col("n").alias(f"n_{side}"), F.col("parities").alias(f"parities_{side}")), side)
     pairs = store(pairs.where(_may_be_similar(percent)).select("a", "b", "n_a", "n_b"))
+    if pairs.isEmpty():
+        return pairs.select("a", "b")
     one, two = (may_match(sets.select(F.col("print").alias(side), "fragment", F.col("grams").alias(f"grams_{side}")), pairs, [side]) for side in "ab")
     partial = pairs.join(one, "a").join(two, ["b", "fragment"]).select("a", "b", "n_a", "n_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("common"))
     summed = partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("common").alias("common"))
@@ -245,15 +247,16 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80, filter_bits:
     near = store(_similar(_star_pairs(sets, percent), sets, percent, store))
     stars = near.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
     prefix = store(_outer_prefix(_with_component(sets, stars), percent, store))
-    groups = stars
-    for turn in range(TURNS):
-        found = _similar(_hub_pairs(_with_component(prefix, groups), percent, turn), sets, percent, store)
-        near = store(near.union(found))
-        groups = store(connected_components(near))
-    rest = store(_similar(_pairs_between(_with_component(prefix, groups), sets, percent), sets, percent, store))
-    named = store(connected_components(near.union(rest))).select(F.col("node").alias("print"), "component")
-
-    members = described.groupBy("print").agg(F.min("doc_id").alias("least")).join(named, "print", "left").select("print", "least", F.coalesce("component", "print").alias("component"))
+    found = _similar(_hub_pairs(_with_component(prefix, stars), percent, 0), sets, percent, store)
+    groups = store(connected_components(near.union(found)).where("node != component"))
+    for turn in range(1, TURNS + 1):
+        apart = _with_component(prefix, groups)
+        pairs = _hub_pairs(apart, percent, turn) if turn < TURNS else _pairs_between(apart, sets, percent)
+        found = store(_similar(pairs, sets, percent, store))
+        if not found.isEmpty():
+            groups = store(join_components(groups, found))
+
+    members = _with_component(described.groupBy("print").agg(F.min("doc_id").alias("least")), groups)
     first = members.groupBy("component").agg(F.min("least").alias("component_id"))
     answers = members.join(first, "component").select("print", "component_id")
     return described.join(answers, "print").select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from clinarc.llm import archives, contamination, language_model, near_copies, packing, page_text, quality, queries, substrings, token_counts, toxicity
-from clinarc.llm.components import connected_components
+from clinarc.llm.components import connected_components, join_components
 from clinarc.llm.labelled_pages import labelled_pages
 from clinarc.llm.language_model import train_language_model
 from tests.llm import brute
@@ -112,6 +112,27 @@ def test_components_of_chains_and_stars(spark):
     assert got == {**{i: -5 for i in range(41)}, -5: -5, 200: -5, **{i: 100 for i in range(100, 140)}}
 
 
+def test_settled_links_need_no_round(spark):
+    """Each round leaves plans and generated code on Spark's driver."""
+    context = spark.sparkContext
+    links = spark.createDataFrame([(100, i) for i in range(101, 140)], "a long, b long")
+    context.setJobGroup("settled links", "components of a star")
+    try:
+        groups = connected_components(links)
+        jobs = context.statusTracker().getJobIdsForGroup("settled links")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) <= 5
+    assert groups.count() == 40
+
+
+def test_links_join_components(spark):
+    groups = spark.createDataFrame([(2, 1), (3, 1), (12, 11), (22, 21), (32, 31)], "node long, component long")
+    links = spark.createDataFrame([(12, 3), (22, 40), (40, 5), (2, 3)], "a long, b long")
+    got = sorted(map(tuple, join_components(groups, links).collect()))
+    assert got == [(2, 1), (3, 1), (11, 1), (12, 1), (21, 5), (22, 5), (32, 31), (40, 5)]
+
+
 def test_packing(spark, docs, empty):
     from tokenizers import Tokenizer
 
